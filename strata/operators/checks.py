@@ -12,6 +12,10 @@ from .gold import GOLD_DATASETS, GOLD_KEYS
 SILVER_LINEAGE = ("_pipeline_run_id", "_source_table", "_silver_processed_at")
 
 
+def _is_numeric(dtype: str) -> bool:
+    return dtype in ("tinyint", "smallint", "int", "bigint", "float", "double") or dtype.startswith("decimal")
+
+
 def _stack(agg_row: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
     """Turn one wide row into (label, value) rows, in ``names`` order."""
     return agg_row.select(
@@ -23,17 +27,20 @@ def layer_checks(silver: DataFrame, lineage: tuple[str, ...] = SILVER_LINEAGE) -
     """Rules on a silver snapshot: not empty, lineage columns present, no
     null run id, no negative value or quantity."""
     cols = silver.columns
+    types = dict(silver.dtypes)
     missing = sum(1 for c in lineage if c not in cols)
 
-    def count_if(col: str, cond) -> Column:
-        return F.count_if(cond(F.col(col))) if col in cols else F.lit(0)
+    def count_if(col: str, cond, numeric: bool = False) -> Column:
+        if col not in cols or (numeric and not _is_numeric(types[col])):
+            return F.lit(0)
+        return F.count_if(cond(F.col(col)))
 
     agg = silver.agg(
         F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("not_empty"),
         F.lit(missing).alias("lineage_columns"),
         count_if("_pipeline_run_id", lambda c: c.isNull()).alias("null_run_id"),
-        count_if("value", lambda c: c < 0).alias("negative_value"),
-        count_if("quantity", lambda c: c < 0).alias("negative_quantity"),
+        count_if("value", lambda c: c < 0, numeric=True).alias("negative_value"),
+        count_if("quantity", lambda c: c < 0, numeric=True).alias("negative_quantity"),
     )
     return _stack(agg, ["not_empty", "lineage_columns", "null_run_id", "negative_value", "negative_quantity"], "rule", "violations")
 

@@ -369,3 +369,86 @@ def time_since_last_success(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.run_status_mix(_ledger(spark, tables_dir, "pipeline_runs"))
+
+
+# ---------------------------------------------------------------- pipelines writing a lake
+
+
+def _workspace(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A folder under the shared work root for one job over one input."""
+    import hashlib
+    import os
+
+    from ..context import work_root
+
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{name}-{digest}"
+
+
+def sales_lake(spark: SparkSession, tables_dir: str, name: str = "sales"):
+    from ..sources.lake import Lake
+    from ..sources.serving import ServingStore
+
+    root = _workspace(spark, tables_dir, name)
+    return Lake(spark, f"{root}/lake"), ServingStore(spark, f"{root}/serving")
+
+
+SALES_SOURCE = {"database": "salesdb", "schema": "public", "table": "Demo", "query": None}
+PRICED_SOURCE = {"database": "salesdb", "schema": "public", "table": "sales_orders", "query": None}
+
+
+def _latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest committed source snapshot as an extract: source columns plus
+    the source table and extraction time it was taken with."""
+    rows = latest_bronze(spark, tables_dir)
+    return rows.select(
+        *SALES_SOURCE_COLUMNS, F.col("source_table").alias(SOURCE_TABLE), F.col("extracted_at").alias(EXTRACTED_AT)
+    )
+
+
+def medallion_sales_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole sales job over the latest source snapshot; returns the run's
+    ledger row."""
+    from . import medallion
+
+    ctx = current_context(spark)
+    lake, serving = sales_lake(spark, tables_dir)
+    medallion.run_medallion(_latest_extract(spark, tables_dir), lake, serving, ctx, SALES_SOURCE, "demo")
+    return medallion.ledger_row(serving, ctx.run_id)
+
+
+def priced_sales_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales job on the unit-price table shape; returns its committed
+    daily rollup."""
+    from . import medallion
+
+    ctx = current_context(spark)
+    lake, serving = sales_lake(spark, tables_dir, "priced")
+    extract = read_table(spark, tables_dir, "priced_orders")
+    medallion.run_medallion(extract, lake, serving, ctx, PRICED_SOURCE, "sales_orders")
+    daily = lake.read_run("gold", "gold_daily", ctx.run_id)
+    return daily.drop("snapshot_dt", "run_id")
+
+
+def silver_backfill_for_date(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Rebuild silver from the bronze snapshot of a past date under a new run
+    id; returns the new silver snapshot."""
+    from . import medallion
+
+    ctx = current_context(spark)
+    snaps, mans = sales_tables(spark, tables_dir)
+    day = _date_param(spark, "as_of_date", as_of)
+    rows = snapshots.read_as_of(snaps, mans, day, BRONZE_LAYER, SALES_DATASET)
+    lake, _ = sales_lake(spark, tables_dir, "backfill")
+    return medallion.reprocess(as_bronze(rows), lake, ctx, "demo", SALES_SOURCE)
+
+
+def serving_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the lake with one sales run, then empty and reload the serving
+    tables from its committed latest silver and gold."""
+    from . import medallion
+
+    ctx = current_context(spark)
+    lake, serving = sales_lake(spark, tables_dir)
+    medallion.run_medallion(_latest_extract(spark, tables_dir), lake, serving, ctx, SALES_SOURCE, "demo")
+    return medallion.rebuild_serving(lake, serving, "demo")
