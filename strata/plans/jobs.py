@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import RunContext, current_context
-from ..operators import catalog, checks, gold, lookup, snapshots
+from ..operators import catalog, checks, gold, lookup, snapshots, uploads
 from ..operators.silver import EXTRACTED_AT, RUN_ID, SOURCE_TABLE, to_silver
 from ..sources.tables import SALES_SOURCE_COLUMNS, read_table
 from . import monitoring, reports
@@ -452,3 +452,58 @@ def serving_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, serving = sales_lake(spark, tables_dir)
     medallion.run_medallion(_latest_extract(spark, tables_dir), lake, serving, ctx, SALES_SOURCE, "demo")
     return medallion.rebuild_serving(lake, serving, "demo")
+
+
+# ---------------------------------------------------------------- uploads
+
+
+def _upload_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "upload_objects")
+
+
+def _listed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload objects that the listing accepts (CSV keys), with content."""
+    objects = _upload_objects(spark, tables_dir)
+    return objects.where(F.lower(F.col("source_key")).endswith(".csv"))
+
+
+def upload_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.list_uploads(_upload_objects(spark, tables_dir), uploads.UPLOAD_PREFIX, allow_anywhere=True)
+
+
+def pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.pending_uploads(upload_listing(spark, tables_dir), read_table(spark, tables_dir, "upload_events"))
+
+
+def upload_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.prioritize(pending_uploads(spark, tables_dir))
+
+
+def csv_upload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
+    return uploads.records(files).select("source_key", "etag", "record_number", "header", "cells")
+
+
+def csv_header_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.header_names(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)))
+
+
+def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
+    cell_rows = uploads.cells(uploads.records(files))
+    return uploads.column_types(files, cell_rows).select("source_key", "column_name", "inferred_type")
+
+
+def csv_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, rows, _ = uploads.clean_uploads(_listed_objects(spark, tables_dir))
+    return rows.select("source_key", "source_etag", "row_number", "row_json")
+
+
+def csv_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, metrics = uploads.clean_uploads(_listed_objects(spark, tables_dir))
+    return metrics
+
+
+def phone_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, rows, _ = uploads.clean_uploads(_listed_objects(spark, tables_dir))
+    return uploads.phone_rows(rows, "phone")
