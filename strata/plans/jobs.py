@@ -507,3 +507,25 @@ def csv_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phone_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, rows, _ = uploads.clean_uploads(_listed_objects(spark, tables_dir))
     return uploads.phone_rows(rows, "phone")
+
+
+def csv_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ingest run over every pending upload, against the given upload
+    ledger; returns the upload events the run appended."""
+    from .ingest import ingest_uploads
+
+    ctx = current_context(spark)
+    lake, serving = sales_lake(spark, tables_dir, "uploads")
+    history = read_table(spark, tables_dir, "upload_events")
+    return ingest_uploads(_upload_objects(spark, tables_dir), lake, serving, ctx, history)
+
+
+def raw_sales_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the latest source snapshot as is: CSV copy, manifest and the
+    all-text staging table; returns the staged rows."""
+    from ..sources.archive import archive_raw
+
+    ctx = current_context(spark)
+    extract = latest_bronze(spark, tables_dir).select(*SALES_SOURCE_COLUMNS)
+    root = _workspace(spark, tables_dir, "raw-archive")
+    return archive_raw(extract, root, "demo", ctx, SALES_SOURCE)

@@ -1,0 +1,15 @@
+"""Reference SQL for DuckDB over the input tables (registered as views under
+their table names), one file per query, used to test the jobs."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file in this folder."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

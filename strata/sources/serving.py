@@ -12,6 +12,7 @@ filters.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,66 +36,74 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-SERVING_SPECS: dict[str, TableSpec] = {
-    "silver_demo": TableSpec(
-        _schema(
-            "id bigint, name string, category string, value double, quantity int, order_date date, region string, "
-            "status string, customer_email string, notes string, created_at timestamp, _pipeline_run_id string, "
-            "_source_table string, _silver_processed_at timestamp"
+@functools.cache
+def serving_specs() -> dict[str, TableSpec]:
+    """Schemas and layouts of the serving tables (built on first use, when a
+    session exists to parse the type strings)."""
+    return _build_specs()
+
+
+def _build_specs() -> dict[str, TableSpec]:
+    return {
+        "silver_demo": TableSpec(
+            _schema(
+                "id bigint, name string, category string, value double, quantity int, order_date date, region string, "
+                "status string, customer_email string, notes string, created_at timestamp, _pipeline_run_id string, "
+                "_source_table string, _silver_processed_at timestamp"
+            ),
+            "_pipeline_run_id",
+            ("_silver_processed_at",),
+            (("_pipeline_run_id", ""), ("_source_table", "Demo")),
         ),
-        "_pipeline_run_id",
-        ("_silver_processed_at",),
-        (("_pipeline_run_id", ""), ("_source_table", "Demo")),
-    ),
-    "gold_demo_daily": TableSpec(_schema(f"order_date date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("order_date",)),
-    "gold_demo_weekly": TableSpec(
-        _schema(f"year_week string, week_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_week", "week_start")
-    ),
-    "gold_demo_monthly": TableSpec(
-        _schema(f"year_month string, month_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_month", "month_start")
-    ),
-    "gold_demo_yearly": TableSpec(_schema(f"year int, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year",)),
-    "gold_demo_by_region": TableSpec(
-        _schema(f"region string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("region", "report_date")
-    ),
-    "gold_demo_by_category": TableSpec(
-        _schema(f"category string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("category", "report_date")
-    ),
-    "pipeline_runs": TableSpec(
-        _schema(
-            "run_id string, pipeline_name string, status string, started_at timestamp, ended_at timestamp, "
-            "rows_extracted bigint, rows_silver bigint, rows_gold_daily bigint, rows_gold_region bigint, "
-            "rows_gold_category bigint, error_message string, _created_at timestamp"
+        "gold_demo_daily": TableSpec(_schema(f"order_date date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("order_date",)),
+        "gold_demo_weekly": TableSpec(
+            _schema(f"year_week string, week_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_week", "week_start")
         ),
-        "run_id",
-        ("started_at",),
-    ),
-    "csv_clean_rows": TableSpec(
-        _schema(
-            "pipeline_run_id string, source_key string, source_etag string, source_last_modified timestamp, "
-            "row_number bigint, row_json string, processed_at timestamp"
+        "gold_demo_monthly": TableSpec(
+            _schema(f"year_month string, month_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_month", "month_start")
         ),
-        "pipeline_run_id",
-        ("source_key", "row_number"),
-    ),
-    "csv_quality_metrics": TableSpec(
-        _schema(
-            "pipeline_run_id string, source_key string, source_etag string, raw_rows bigint, cleaned_rows bigint, "
-            "dropped_rows bigint, duplicate_rows bigint, null_cells bigint, processed_at timestamp"
+        "gold_demo_yearly": TableSpec(_schema(f"year int, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year",)),
+        "gold_demo_by_region": TableSpec(
+            _schema(f"region string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("region", "report_date")
         ),
-        "pipeline_run_id",
-        ("processed_at", "source_key"),
-    ),
-    "csv_upload_events": TableSpec(
-        _schema(
-            "source_key string, etag string, source_size bigint, source_last_modified timestamp, status string, "
-            "row_count bigint, duplicate_rows bigint, dropped_rows bigint, processed_at timestamp, "
-            "pipeline_run_id string, error_message string"
+        "gold_demo_by_category": TableSpec(
+            _schema(f"category string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("category", "report_date")
         ),
-        "pipeline_run_id",
-        ("source_key", "etag", "processed_at"),
-    ),
-}
+        "pipeline_runs": TableSpec(
+            _schema(
+                "run_id string, pipeline_name string, status string, started_at timestamp, ended_at timestamp, "
+                "rows_extracted bigint, rows_silver bigint, rows_gold_daily bigint, rows_gold_region bigint, "
+                "rows_gold_category bigint, error_message string, _created_at timestamp"
+            ),
+            "run_id",
+            ("started_at",),
+        ),
+        "csv_clean_rows": TableSpec(
+            _schema(
+                "pipeline_run_id string, source_key string, source_etag string, source_last_modified timestamp, "
+                "row_number bigint, row_json string, processed_at timestamp"
+            ),
+            "pipeline_run_id",
+            ("source_key", "row_number"),
+        ),
+        "csv_quality_metrics": TableSpec(
+            _schema(
+                "pipeline_run_id string, source_key string, source_etag string, raw_rows bigint, cleaned_rows bigint, "
+                "dropped_rows bigint, duplicate_rows bigint, null_cells bigint, processed_at timestamp"
+            ),
+            "pipeline_run_id",
+            ("processed_at", "source_key"),
+        ),
+        "csv_upload_events": TableSpec(
+            _schema(
+                "source_key string, etag string, source_size bigint, source_last_modified timestamp, status string, "
+                "row_count bigint, duplicate_rows bigint, dropped_rows bigint, processed_at timestamp, "
+                "pipeline_run_id string, error_message string"
+            ),
+            "pipeline_run_id",
+            ("source_key", "etag", "processed_at"),
+        ),
+    }
 
 # Serving table fed by each lake dataset of the sales pipeline.
 SALES_SERVING = {
@@ -140,7 +149,7 @@ class ServingStore:
     def __init__(self, spark: SparkSession, root: str, specs: dict[str, TableSpec] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.specs = dict(specs or SERVING_SPECS)
+        self.specs = dict(specs or serving_specs())
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
