@@ -17,10 +17,21 @@ from .compare import same_rows
 CASES = sorted(reference_sql().items())
 
 
+DATASETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=DATASETS)
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(tables):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(tables, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     con.execute("SET TimeZone = 'UTC'")
@@ -28,8 +39,8 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, name, sql):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, tables, duck, name, sql):
+    df = getattr(jobs, name)(spark, tables)
     got = [tuple(r) for r in df.collect()]
     expected = duck.execute(sql).fetchall()
     cols = [d[0] for d in duck.description]
