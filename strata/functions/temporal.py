@@ -11,7 +11,8 @@ from .text import strip
 _ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 # An ISO timestamp: date, optional time, optional zone.
 _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-_HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A zone suffix counts only after a time of day ('2024-01-05' has none).
+_HAS_ZONE = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 _HAS_TIME = r"[T ][0-9]{2}:[0-9]{2}"
 
 

@@ -65,7 +65,7 @@ def _order_date(col: str) -> str:
 def _created_at(col: str) -> str:
     s = _strip(col)
     pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
-    zone = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    zone = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
     return (
         f"(CASE WHEN NOT regexp_full_match({s}, '{pattern}') THEN NULL "
         f"WHEN regexp_matches({s}, '{zone}') THEN TRY_CAST({s} AS TIMESTAMPTZ) "
