@@ -124,20 +124,30 @@ def parse_files(objects: DataFrame) -> DataFrame:
     )
 
 
-def materialize(files: DataFrame) -> DataFrame:
-    """Write parsed files once to the session's reliable checkpoint folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame once to the session's reliable checkpoint folder.
 
-    Header, records and checks all derive from one parse; without this the
-    optimizer pushes filters on them below the projection and inlines the
-    whole parse into each predicate. The checkpoint also cuts lineage, so a
-    lost executor does not re-read the uploads.
+    Parsed files feed several branches (header, records, checks); without
+    this the optimizer pushes filters on them below the projection and
+    inlines the whole parse into each predicate. The checkpoint also cuts
+    lineage, so a lost executor does not re-read the uploads.
     """
-    checkpoint_dir(files.sparkSession)
-    return files.checkpoint(eager=True)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(objects: DataFrame) -> DataFrame:
+    """Hash-distribute files over at least the cluster's default parallelism
+    when the input arrives in fewer partitions (one small listing file would
+    otherwise be parsed by one task)."""
+    target = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= target:
+        return objects
+    return objects.repartition(target, "source_key")
 
 
 def parse_and_materialize(objects: DataFrame) -> DataFrame:
-    return materialize(parse_files(objects))
+    return materialize(parse_files(spread(objects)))
 
 
 def parseable(files: DataFrame) -> DataFrame:
@@ -320,19 +330,22 @@ def clean(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop all-null records, keep the first of exact duplicates, number the
     kept rows 1..n per file in file order.
 
-    Returns ``(rows, per_file_counts)``: rows are ``source_key,
+    One grouping on the typed row (all-null records included, flagged)
+    yields every count; it is checkpointed so numbering and counting read it
+    once. Returns ``(rows, per_file_counts)``: rows are ``source_key,
     source_etag, source_last_modified, row_number, row_json``; counts are per
     file ``raw_rows, dropped_rows, duplicate_rows, cleaned_rows,
     null_cells``.
     """
-    kept = typed.where(~F.col("all_null"))
-    groups = kept.groupBy("source_key", "etag", "row_json").agg(
+    groups = typed.groupBy("source_key", "etag", "row_json", "all_null").agg(
         F.min("record_number").alias("first_record"),
         F.count(F.lit(1)).alias("_copies"),
         F.first("null_cells").alias("null_cells"),
         F.first("source_last_modified").alias("source_last_modified"),
     )
-    numbered = dense_number_within(groups, ["source_key", "etag"], "first_record", "row_number")
+    groups = materialize(groups)
+    kept = groups.where(~F.col("all_null"))
+    numbered = dense_number_within(kept, ["source_key", "etag"], "first_record", "row_number")
     rows = numbered.select(
         "source_key",
         F.col("etag").alias("source_etag"),
@@ -340,15 +353,14 @@ def clean(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "row_number",
         "row_json",
     )
-    raw = typed.groupBy("source_key", "etag").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("all_null")).alias("dropped_rows")
-    )
-    kept_stats = groups.groupBy("source_key", "etag").agg(
-        F.count(F.lit(1)).alias("cleaned_rows"),
-        F.sum(F.col("_copies") - 1).alias("duplicate_rows"),
-        F.sum("null_cells").alias("null_cells"),
+    empty, copies = F.col("all_null"), F.col("_copies")
+    counts = groups.groupBy("source_key", "etag").agg(
+        F.sum(copies).alias("raw_rows"),
+        F.sum(F.when(empty, copies).otherwise(0)).alias("dropped_rows"),
+        F.sum(F.when(~empty, copies - 1).otherwise(0)).alias("duplicate_rows"),
+        F.count_if(~empty).alias("cleaned_rows"),
+        F.sum(F.when(~empty, F.col("null_cells")).otherwise(0)).alias("null_cells"),
     )
-    counts = raw.join(kept_stats, ["source_key", "etag"], "left")
     return rows, counts
 
 
