@@ -366,6 +366,10 @@ LEFT JOIN (SELECT region_code, max(region_name) AS region_name FROM region_codes
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every job whose result SQL can state."""
+    return {**_read_only_sql(), **PIPELINE_SQL}
+
+
+def _read_only_sql() -> dict[str, str]:
     return {
         "silver_sales_clean": SILVER_SALES_CLEAN_SQL,
         "gold_daily": GOLD_DAILY_SQL,
@@ -426,3 +430,47 @@ def reference_sql() -> dict[str, str]:
         "upload_priority": UPLOAD_PRIORITY_SQL,
         "region_code_enrich": REGION_CODE_ENRICH_SQL,
     }
+
+
+# Pipelines whose returned rows SQL can state.
+SILVER_BACKFILL_FOR_DATE_SQL = silver_of(SNAPSHOT_AS_OF_DATE_SQL)
+
+SERVING_REBUILD_SQL = f"""WITH silver AS ({SILVER_SALES_CLEAN_SQL})
+SELECT 'silver_demo' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver
+UNION ALL SELECT 'gold_demo_daily', CAST(count(DISTINCT order_date) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold_demo_weekly', CAST(count(DISTINCT printf('%04d-W%02d', isoyear(order_date), week(order_date))) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold_demo_monthly', CAST(count(DISTINCT strftime(order_date, '%Y-%m')) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold_demo_yearly', CAST(count(DISTINCT year(order_date)) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold_demo_by_region', CAST(count(DISTINCT region) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold_demo_by_category', CAST(count(DISTINCT category) AS BIGINT) FROM silver"""
+
+_PRICED_SILVER = f"""
+SELECT order_date, {_title('category')} AS category, {_title('region')} AS region,
+       CASE WHEN quantity >= 0 THEN quantity END AS quantity, unit_price
+FROM (SELECT DISTINCT * FROM priced_orders) p"""
+PRICED_SALES_RUN_SQL = f"""WITH silver AS ({_PRICED_SILVER})
+SELECT order_date, CAST(count(*) AS BIGINT) AS order_count,
+  sum(coalesce(CAST(unit_price AS DOUBLE), 0) * coalesce(CAST(quantity AS DOUBLE), 0)) AS total_revenue,
+  sum(coalesce(CAST(unit_price AS DOUBLE), 0) * coalesce(CAST(quantity AS DOUBLE), 0)) / count(*) AS avg_order_value,
+  CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, CAST(0 AS BIGINT) AS unique_customers,
+  CAST(count(DISTINCT region) AS BIGINT) AS unique_regions, CAST(count(DISTINCT category) AS BIGINT) AS unique_categories,
+  {_STAMP}
+FROM silver WHERE order_date IS NOT NULL GROUP BY order_date"""
+
+
+def _text_or_null(col: str) -> str:
+    return f"CASE WHEN CAST({col} AS VARCHAR) <> '' THEN CAST({col} AS VARCHAR) END AS {col}"
+
+
+RAW_SALES_ARCHIVE_SQL = f"""SELECT {', '.join(_text_or_null(c) for c in (
+    'id', 'name', 'category', 'value', 'quantity', 'order_date', 'region', 'status', 'customer_email', 'notes', 'created_at'))},
+  {NOW} AS ingested_at
+FROM ({LATEST_SNAPSHOT_SQL}) s"""
+
+
+PIPELINE_SQL = {
+    "silver_backfill_for_date": SILVER_BACKFILL_FOR_DATE_SQL,
+    "serving_rebuild": SERVING_REBUILD_SQL,
+    "priced_sales_run": PRICED_SALES_RUN_SQL,
+    "raw_sales_archive": RAW_SALES_ARCHIVE_SQL,
+}

@@ -47,3 +47,14 @@ def test_job_matches_reference_sql(spark, tables, duck, name, sql):
     assert df.columns == cols, f"columns differ: {df.columns} != {cols}"
     ok, why = same_rows(got, expected)
     assert ok, why
+
+
+def test_approx_unique_customers_within_tolerance(spark, tables, duck):
+    from strata.plans.reference_sql import APPROX_MONTHLY_UNIQUE_CUSTOMERS_EXACT_SQL
+
+    got = {r.year_month: r.unique_customers_estimate for r in jobs.approx_monthly_unique_customers(spark, tables).collect()}
+    exact = dict(duck.execute(APPROX_MONTHLY_UNIQUE_CUSTOMERS_EXACT_SQL).fetchall())
+    assert set(got) == set(exact)
+    for month, n in exact.items():
+        allowed = 2 if n < 40 else 0.05 * n
+        assert abs(got[month] - n) <= allowed, (month, got[month], n)
