@@ -41,6 +41,9 @@ def title_case(c: Column | str) -> Column:
     '4k-tv'; here it becomes '4K-Tv'.
     """
     s = clean_text(c)
+    # Plain ASCII words separated by spaces: initcap gives the same result
+    # and stays in generated code; other text takes the general path.
+    simple = s.rlike(r"^[A-Za-z ]*$")
     runs = F.regexp_extract_all(s, F.lit(r"(?U)\p{L}+|\P{L}+"), 0)
     cased = F.transform(
         runs,
@@ -48,7 +51,7 @@ def title_case(c: Column | str) -> Column:
             t.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
         ).otherwise(t),
     )
-    return F.when(s.isNotNull(), F.array_join(cased, ""))
+    return F.when(simple, F.initcap(s)).when(s.isNotNull(), F.array_join(cased, ""))
 
 
 def lower_text(c: Column | str) -> Column:

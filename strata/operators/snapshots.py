@@ -123,9 +123,15 @@ def committed_rows(snapshots: DataFrame, manifests: DataFrame, layer: str = "bro
 
 def new_rows(new: DataFrame, old: DataFrame, key: str = "id") -> DataFrame:
     """Rows of ``new`` whose key is not among ``old``'s non-null keys; null
-    keys always count as new."""
+    keys always count as new.
+
+    Null-key rows bypass the join: they can never match, and shuffled by key
+    they would all land in the one partition that null hashes to.
+    """
     old_keys = old.select(F.col(key).alias("_old_key")).where(F.col("_old_key").isNotNull())
-    return new.join(old_keys, new[key] == old_keys["_old_key"], "left_anti")
+    keyed = new.where(F.col(key).isNotNull())
+    unmatched = keyed.join(old_keys, keyed[key] == old_keys["_old_key"], "left_anti")
+    return unmatched.unionByName(new.where(F.col(key).isNull()))
 
 
 def snapshot_new_rows(snapshots: DataFrame, manifests: DataFrame, layer: str = "bronze", dataset: str = "demo", key: str = "id") -> DataFrame:

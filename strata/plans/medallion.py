@@ -151,15 +151,11 @@ def _serving_sources(dataset: str) -> dict[str, tuple[str, str]]:
     return {t: (layer, dataset if layer == "silver" else ds) for t, (layer, ds) in SALES_SERVING.items()}
 
 
-def load_serving(lake: Lake, serving: ServingStore, run_id: str, dataset: str = "demo") -> dict[str, int]:
+def load_serving(lake: Lake, serving: ServingStore, run_id: str, dataset: str = "demo") -> None:
     """Append one committed run's silver and gold datasets to the serving
-    tables, creating missing tables. Returns rows loaded per table."""
-    counts = {}
+    tables, creating missing tables."""
     for table, (layer, ds) in _serving_sources(dataset).items():
-        rows = lake.read_run(layer, ds, run_id)
-        serving.append(table, rows)
-        counts[table] = serving.read(table).where(F.col(serving.specs[table].run_col) == run_id).count()
-    return counts
+        serving.append(table, lake.read_run(layer, ds, run_id))
 
 
 def rebuild_serving(lake: Lake, serving: ServingStore, dataset: str = "demo") -> DataFrame:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with
-# partition coalescing and skew-join splitting, Arrow for pandas transfers.
+# partition coalescing toward 128 MB shuffle partitions and skew-join
+# splitting, 256 MB scan splits, Arrow for pandas transfers. The shuffle
+# partition count itself is left to the cluster's configuration.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -25,6 +25,11 @@ def test_title_case_starts_words_after_any_non_letter(spark):
     assert got == ["O'Neil", "4K-Tv", "Home & Garden", "Đà Nẵng", "Electronics", None, None]
 
 
+def test_title_case_plain_words(spark):
+    got = one_col(spark, ["kitchen", "OFFICE SUPPLIES", "north  east", "", "x"], S.title_case)
+    assert got == ["Kitchen", "Office Supplies", "North  East", None, "X"]
+
+
 def test_lower_status(spark):
     assert one_col(spark, [" Pending", "COMPLETED ", ""], S.lower_text) == ["pending", "completed", None]
 
