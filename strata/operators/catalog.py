@@ -3,6 +3,8 @@ listing (``bucket_name, object_key, object_size_bytes, last_modified``)."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,7 @@ def catalog_listing(listing: DataFrame) -> DataFrame:
         "object_size_bytes",
         F.col("last_modified").alias("event_time"),
         _partition_map(key).alias("partition_values"),
+        *(["checksum_sha256"] if "checksum_sha256" in listing.columns else []),
     )
 
 
@@ -67,7 +70,8 @@ def list_lake_objects(spark: SparkSession, lake_root: str, layers: tuple[str, ..
             files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
         except Exception:  # a layer folder that does not exist yet
             continue
-        rel = F.regexp_replace(F.col("path"), r"^.*?/" + layer + "/", "")
+        local = base.split("://", 1)[-1]
+        rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(local) + "/", "")
         frames.append(
             files.select(
                 F.lit(layer).alias("bucket_name"),
@@ -114,3 +118,9 @@ def layer_inventory(listing: DataFrame, expected: tuple[tuple[str, str], ...] =
         F.coalesce(F.col("total_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.coalesce(F.col("run_count"), F.lit(0)).cast("bigint").alias("run_count"),
     )
+
+
+def catalog_objects(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Catalogue of a lake folder: one row per file with dataset, layer,
+    format, size, time, partition values and the SHA-256 of its bytes."""
+    return catalog_listing(list_lake_objects(spark, lake_root))

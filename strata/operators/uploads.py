@@ -326,7 +326,7 @@ def typed_records(recs: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
-def clean(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean(typed: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFrame]:
     """Drop all-null records, keep the first of exact duplicates, number the
     kept rows 1..n per file in file order.
 
@@ -337,6 +337,10 @@ def clean(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     file ``raw_rows, dropped_rows, duplicate_rows, cleaned_rows,
     null_cells``.
     """
+    if not drop_empty:
+        # Keep all-null records as data; they then count as duplicates of
+        # each other instead of as dropped rows.
+        typed = typed.withColumn("all_null", F.lit(False))
     groups = typed.groupBy("source_key", "etag", "row_json", "all_null").agg(
         F.min("record_number").alias("first_record"),
         F.count(F.lit(1)).alias("_copies"),
@@ -384,18 +388,19 @@ def quality_metrics(files: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def clean_uploads(objects: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_uploads(objects: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse and clean uploads of any schema in one plan.
 
     Returns ``(files, rows, metrics)``: the parsed files, the cleaned rows
-    (with ``row_json``) and one metrics row per parseable file.
+    (with ``row_json``) and one metrics row per parseable file. With
+    ``drop_empty`` false all-null records are kept as rows.
     """
     files = parse_and_materialize(objects)
     recs = records(files)
     cell_rows = cells(recs)
     schemas = file_schemas(files, cell_rows)
     typed = typed_records(recs, schemas)
-    rows, counts = clean(typed)
+    rows, counts = clean(typed, drop_empty)
     return files, rows, quality_metrics(files, counts)
 
 

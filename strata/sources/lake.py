@@ -147,6 +147,26 @@ class Lake:
         runs = [snap.RunRef(r["dt"], r["run_id"]) for r in rows]
         return self.read_runs(layer, dataset, runs) or self._empty()
 
+    def read_all_gold(self, datasets: tuple[str, ...] = (
+        "gold_daily", "gold_weekly", "gold_monthly", "gold_yearly", "gold_by_region", "gold_by_category",
+    )) -> dict[str, DataFrame]:
+        """The six gold rollups of one committed run: the newest run that has
+        all of them, so a reader never mixes datasets from different runs."""
+        runs = snap.committed_runs(self.manifests(), "gold")
+        complete = (
+            runs.where(F.col("dataset").isin(*datasets))
+            .groupBy("dt", "run_id")
+            .agg(F.count_distinct("dataset").alias("_n"), F.max("exported_at").alias("exported_at"))
+            .where(F.col("_n") == len(datasets))
+            .orderBy(F.col("dt").desc(), F.col("exported_at").desc(), F.col("run_id").desc())
+            .limit(1)
+            .collect()
+        )
+        if not complete:
+            return {}
+        ref = [snap.RunRef(complete[0]["dt"], complete[0]["run_id"])]
+        return {name: self.read_runs("gold", name, ref) for name in datasets}
+
     def partitions(self, layer: str, dataset: str) -> DataFrame:
         return snap.partition_dates(self.manifests(), layer, dataset)
 

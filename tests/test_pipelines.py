@@ -181,3 +181,23 @@ def test_safe_identifiers():
     names = [safe_identifier(n) for n in ["A  B", "2024 Sales", "%%", "a", "a_2", "A"]]
     assert names == ["a__b", "_2024_sales", "column", "a", "a_2", "a"]
     assert unique_identifiers(names) == ["a__b", "_2024_sales", "column", "a", "a_2", "a_3"]
+
+
+def test_read_all_gold_takes_one_complete_run(spark, scratch):
+    _, lake, _ = run(spark, scratch)
+    later = RunContext.of("run-d", "2024-04-03T00:00:00+00:00", "2024-04-03")
+    lake.write_snapshot(lake.read_run("gold", "gold_daily", "run-a").drop("snapshot_dt", "run_id"), "gold", "gold_daily", later)
+    lake.commit("gold", "gold_daily", later, None, 2)
+    bundle = lake.read_all_gold()
+    assert len(bundle) == 6
+    assert all({r.run_id for r in df.select("run_id").distinct().collect()} == {"run-a"} for df in bundle.values())
+
+
+def test_catalog_objects_of_a_lake_folder(spark, scratch):
+    from strata.operators.catalog import catalog_objects
+
+    _, lake, _ = run(spark, scratch)
+    cat = catalog_objects(spark, lake.root)
+    rows = cat.where("storage_layer = 'gold' AND object_format = 'parquet'").collect()
+    assert rows and all(r.dataset_name.startswith("gold_") and len(r.checksum_sha256) == 64 for r in rows)
+    assert all(r.partition_values["run_id"] == "run-a" for r in rows)

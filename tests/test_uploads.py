@@ -233,3 +233,13 @@ def test_phone_rows(spark):
     _, rows, _ = uploads.clean_uploads(objs)
     got = sorted((r.row_number, r.phone_raw, r.phone) for r in uploads.phone_rows(rows).collect())
     assert got == [(1, "+84 (90) 123-0042", "+84901230042"), (2, None, None), (3, None, None)]
+
+
+def test_keeping_empty_rows_counts_them_as_duplicates(spark):
+    objs = spark.createDataFrame(
+        [("csv_upload/a.csv", "e", 1, T0, "a,b\n1,x\n1, x \n,\n,\n2,\n")],
+        "source_key string, etag string, source_size bigint, source_last_modified timestamp, content string",
+    )
+    _, _, metrics = uploads.clean_uploads(objs, drop_empty=False)
+    m = metrics.first()
+    assert (m.raw_rows, m.dropped_rows, m.duplicate_rows, m.cleaned_rows, m.null_cells) == (5, 0, 2, 3, 3)
