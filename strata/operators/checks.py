@@ -45,6 +45,37 @@ def layer_checks(silver: DataFrame, lineage: tuple[str, ...] = SILVER_LINEAGE) -
     return _stack(agg, ["not_empty", "lineage_columns", "null_run_id", "negative_value", "negative_quantity"], "rule", "violations")
 
 
+def layer_check_metrics(df: DataFrame, lineage: tuple[str, ...] = SILVER_LINEAGE) -> tuple[int, dict[str, Column]]:
+    """The rules of :func:`layer_checks` as aggregate expressions that can be
+    observed while the snapshot is written (no separate pass). Returns the
+    count of missing lineage columns (known from the schema) and the
+    row-level rules."""
+    cols, types = df.columns, dict(df.dtypes)
+    missing = sum(1 for c in lineage if c not in cols)
+    rules: dict[str, Column] = {}
+    if "_pipeline_run_id" in cols:
+        rules["null_run_id"] = F.count_if(F.col("_pipeline_run_id").isNull())
+    for name, col in (("negative_value", "value"), ("negative_quantity", "quantity")):
+        if col in cols and _is_numeric(types[col]):
+            rules[name] = F.count_if(F.col(col) < 0)
+    return missing, rules
+
+
+def gold_check_metrics(name: str, df: DataFrame) -> dict[str, Column]:
+    """Row-level rules of :func:`gold_checks` for one rollup, as aggregate
+    expressions to observe while it is written."""
+    cols = df.columns
+    if name == "gold_weekly" and {"week_start", "year_week"} <= set(cols):
+        ws, yw = F.col("week_start"), F.col("year_week")
+        return {"week_start_monday": F.count_if((F.dayofweek(ws) != 2) | ~F.equal_null(iso_year_week(ws), yw) | ws.isNull())}
+    if name == "gold_monthly" and {"month_start", "year_month"} <= set(cols):
+        ms, ym = F.col("month_start"), F.col("year_month")
+        return {"month_start_first": F.count_if((F.dayofmonth(ms) != 1) | ~F.equal_null(F.date_format(ms, "yyyy-MM"), ym) | ms.isNull())}
+    if name == "gold_yearly" and "year" in cols:
+        return {"year_not_null": F.count_if(F.col("year").isNull())}
+    return {}
+
+
 def gold_checks(bundle: dict[str, DataFrame], spark: SparkSession) -> DataFrame:
     """Rules on the six rollups of one run: all present with their key
     columns; weekly ``week_start`` is the Monday of ``year_week``; monthly

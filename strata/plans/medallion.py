@@ -4,8 +4,9 @@ serving tables, with a run ledger row for every run.
 Each layer is written to the lake and read back from Parquet before the next
 step, which cuts lineage (a lost executor recomputes from the last written
 layer, not from the source) and means the cleaning plan runs once even though
-six rollups consume it. Checks run on the written snapshot before its
-manifest is committed, so a failed check leaves the run invisible to readers.
+six rollups consume it. Checks are observed as aggregates during each write
+(no extra pass) and decided before the snapshot's manifest is committed, so a
+failed check leaves the run invisible to readers.
 """
 
 from __future__ import annotations
@@ -62,16 +63,10 @@ def log_pipeline_run(serving: ServingStore, record: RunRecord, ctx: RunContext)
     serving.append("pipeline_runs", df)
 
 
-def _fail_on_violations(result: DataFrame, what: str) -> None:
-    bad = [(r["rule"], r["violations"]) for r in result.where(F.col("violations") > 0).collect()]
+def _fail_on(violations: dict[str, int], what: str) -> None:
+    bad = {k: v for k, v in violations.items() if v}
     if bad:
-        raise CheckFailed(f"{what} checks failed: " + ", ".join(f"{k}={v}" for k, v in bad))
-
-
-def check_bronze(df: DataFrame) -> None:
-    """A bronze snapshot must have rows and its lineage columns."""
-    _fail_on_violations(checks.layer_checks(df, (RUN_ID, SOURCE_TABLE, EXTRACTED_AT)).where(
-        F.col("rule").isin("not_empty", "lineage_columns", "null_run_id")), "bronze")
+        raise CheckFailed(f"{what} checks failed: " + ", ".join(f"{k}={v}" for k, v in bad.items()))
 
 
 def stamp_extract(extract: DataFrame, ctx: RunContext, source_table: str) -> DataFrame:
@@ -110,25 +105,33 @@ def run_medallion(
     source_table = ".".join(p for p in (source.get("schema"), source.get("table")) if p) or "query"
     try:
         bronze = stamp_extract(extract, ctx, source_table)
-        record.counts["rows_extracted"] = lake.write_snapshot(bronze, "bronze", dataset, ctx)
+        counts = lake.write_observed(bronze, "bronze", dataset, ctx)
+        record.counts["rows_extracted"] = counts["rows"]
+        missing = [c for c in (RUN_ID, SOURCE_TABLE, EXTRACTED_AT) if c not in bronze.columns]
+        _fail_on({"not_empty": int(counts["rows"] == 0), "lineage_columns": len(missing)}, "bronze")
         written = lake.read_uncommitted_run("bronze", dataset, ctx)
-        check_bronze(written)
-        lake.commit("bronze", dataset, ctx, written.columns, record.counts["rows_extracted"], source)
+        lake.commit("bronze", dataset, ctx, written.columns, counts["rows"], source)
 
         silver = to_silver(written, ctx)
         for t in transforms:
             silver = silver.transform(t)
-        record.counts["rows_silver"] = lake.write_snapshot(silver, "silver", dataset, ctx)
+        missing_lineage, rules = checks.layer_check_metrics(silver)
+        counts = lake.write_observed(silver, "silver", dataset, ctx, rules)
+        record.counts["rows_silver"] = counts["rows"]
+        _fail_on({"not_empty": int(counts["rows"] == 0), "lineage_columns": missing_lineage,
+                  **{k: counts[k] for k in rules}}, "silver")
         silver_back = lake.read_uncommitted_run("silver", dataset, ctx)
-        _fail_on_violations(checks.layer_checks(silver_back), "silver")
-        lake.commit("silver", dataset, ctx, silver_back.columns, record.counts["rows_silver"], source)
+        lake.commit("silver", dataset, ctx, silver_back.columns, counts["rows"], source)
 
         bundle = gold.build_gold(silver_back, ctx)
-        gold_rows = {name: lake.write_snapshot(df, "gold", name, ctx) for name, df in bundle.items()}
-        written_gold = {name: lake.read_uncommitted_run("gold", name, ctx) for name in bundle}
-        _fail_on_violations(checks.gold_checks(written_gold, spark), "gold")
-        for name in bundle:
-            lake.commit("gold", name, ctx, None, gold_rows[name], source)
+        gold_rows, violations = {}, {}
+        for name, df in bundle.items():
+            rules = checks.gold_check_metrics(name, df)
+            got = lake.write_observed(df, "gold", name, ctx, rules)
+            gold_rows[name] = got["rows"]
+            violations.update({k: got[k] for k in rules})
+        _fail_on(violations, "gold")
+        lake.commit_many("gold", {name: (None, n) for name, n in gold_rows.items()}, ctx, source)
         record.counts["rows_gold_daily"] = gold_rows["gold_daily"]
         record.counts["rows_gold_region"] = gold_rows["gold_by_region"]
         record.counts["rows_gold_category"] = gold_rows["gold_by_category"]
@@ -173,10 +176,11 @@ def reprocess(bronze_rows: DataFrame, lake: Lake, ctx: RunContext, dataset: str
     context's run id and date. Earlier silver snapshots are untouched.
     Returns the new committed silver snapshot."""
     silver = to_silver(bronze_rows, ctx)
-    n = lake.write_snapshot(silver, "silver", dataset, ctx)
-    written = lake.read_uncommitted_run("silver", dataset, ctx)
-    _fail_on_violations(checks.layer_checks(written), "silver")
-    lake.commit("silver", dataset, ctx, written.columns, n, source)
+    missing_lineage, rules = checks.layer_check_metrics(silver)
+    counts = lake.write_observed(silver, "silver", dataset, ctx, rules)
+    _fail_on({"not_empty": int(counts["rows"] == 0), "lineage_columns": missing_lineage,
+              **{k: counts[k] for k in rules}}, "silver")
+    lake.commit("silver", dataset, ctx, silver.columns, counts["rows"], source)
     return lake.read_run("silver", dataset, ctx.run_id).drop("snapshot_dt", "run_id")
 
 

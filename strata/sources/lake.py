@@ -4,7 +4,7 @@ dataset, each committed by a manifest written last.
 Layout under one root (any Hadoop-compatible file system)::
 
     <root>/<layer>/<dataset>/dt=<date>/run_id=<run>/part-*.parquet
-    <root>/_manifests/<layer>/<dataset>/dt=<date>/run_id=<run>/part-*.json
+    <root>/_manifests/m_layer=<layer>/m_dataset=<dataset>/m_dt=<date>/m_run=<run>/part-*.json
 
 A snapshot is written straight into its run folder with ``overwrite``, so a
 retried run replaces its own files and never touches other runs. Readers only
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,37 +64,53 @@ class Lake:
     def run_path(self, layer: str, dataset: str, day: dt.date, run_id: str) -> str:
         return f"{self.dataset_path(layer, dataset)}/dt={day.isoformat()}/run_id={run_id}"
 
-    def manifest_path(self, layer: str, dataset: str, day: dt.date, run_id: str) -> str:
-        return f"{self.root}/_manifests/{layer}/{dataset}/dt={day.isoformat()}/run_id={run_id}"
-
     # -------------------------------------------------------------- writes
 
     def write_snapshot(self, df: DataFrame, layer: str, dataset: str, ctx: RunContext) -> int:
         """Write ``df`` as the context run's snapshot and return its row
         count, observed during the write (no second pass)."""
-        obs = Observation(f"rows_{layer}_{dataset}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.run_path(layer, dataset, ctx.run_date, ctx.run_id)
-        )
-        return int(obs.get.get("rows", 0))
+        return self.write_observed(df, layer, dataset, ctx)["rows"]
+
+    def write_observed(self, df: DataFrame, layer: str, dataset: str, ctx: RunContext,
+                       metrics: dict[str, Column] | None = None) -> dict[str, int]:
+        """Write the run's snapshot and return ``rows`` plus the given
+        aggregate ``metrics`` (for example check violations), all observed
+        in the same pass as the write."""
+        obs = Observation(f"{layer}_{dataset}")
+        exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in (metrics or {}).items()]
+        df.observe(obs, *exprs).write.mode("overwrite").parquet(self.run_path(layer, dataset, ctx.run_date, ctx.run_id))
+        got = obs.get
+        return {k: int(got.get(k) or 0) for k in ["rows", *(metrics or {})]}
 
     def commit(self, layer: str, dataset: str, ctx: RunContext, columns: list[str] | None, row_count: int,
                source: dict | None = None, destinations: list[str] | None = None) -> None:
         """Write the manifest that makes the run's snapshot visible."""
+        self.commit_many(layer, {dataset: (columns, row_count)}, ctx, source)
+
+    def commit_many(self, layer: str, datasets: dict[str, tuple[list[str] | None, int]], ctx: RunContext,
+                    source: dict | None = None) -> None:
+        """Write the manifests of several datasets of one run in one job;
+        each lands in its own manifest folder."""
         src = source or {}
-        row = (
-            layer,
-            dataset,
-            ctx.run_date,
-            ctx.run_id,
-            (src.get("database"), src.get("schema"), src.get("table"), src.get("query")),
-            columns,
-            int(row_count),
-            ctx.now,
-            destinations or [self.run_path(layer, dataset, ctx.run_date, ctx.run_id)],
+        rows = [
+            (
+                layer, dataset, ctx.run_date, ctx.run_id,
+                (src.get("database"), src.get("schema"), src.get("table"), src.get("query")),
+                columns, int(count), ctx.now, [self.run_path(layer, dataset, ctx.run_date, ctx.run_id)],
+            )
+            for dataset, (columns, count) in datasets.items()
+        ]
+        frame = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        # Folder columns duplicate the fields, which stay inside each record.
+        folders = frame.withColumns({"m_layer": F.col("layer"), "m_dataset": F.col("dataset"), "m_dt": F.col("dt").cast("string"),
+                                     "m_run": F.col("run_id")})
+        (
+            folders.repartition(len(rows), "m_dataset")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("m_layer", "m_dataset", "m_dt", "m_run")
+            .json(f"{self.root}/_manifests")
         )
-        frame = self.spark.createDataFrame([row], MANIFEST_SCHEMA)
-        frame.coalesce(1).write.mode("overwrite").json(self.manifest_path(layer, dataset, ctx.run_date, ctx.run_id))
 
     # -------------------------------------------------------------- reads
 
