@@ -529,3 +529,15 @@ def raw_sales_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract = latest_bronze(spark, tables_dir).select(*SALES_SOURCE_COLUMNS)
     root = _workspace(spark, tables_dir, "raw-archive")
     return archive_raw(extract, root, "demo", ctx, SALES_SOURCE)
+
+
+def upload_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.upload_failure_reasons(_ledger(spark, tables_dir, "upload_events"))
+
+
+def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.run_duration_stats(_ledger(spark, tables_dir, "pipeline_runs"))
+
+
+def daily_run_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.daily_run_volume(_ledger(spark, tables_dir, "pipeline_runs"))

@@ -167,3 +167,41 @@ def time_since_last_success(runs: DataFrame, now: dt.datetime) -> DataFrame:
 def run_status_mix(runs: DataFrame) -> DataFrame:
     """Runs per status."""
     return runs.groupBy("status").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def upload_failure_reasons(events: DataFrame) -> DataFrame:
+    """Failed upload events per ISO week of processing and error text (blank
+    or missing text as '(no message)'): attempts and distinct files, to triage
+    recurring bad uploads."""
+    failed = events.where(F.col("status") == "failed")
+    text = F.coalesce(F.when(F.trim(F.col("error_message")) != "", F.col("error_message")), F.lit("(no message)"))
+    day = F.to_date(F.col("processed_at"))
+    week = F.format_string("%04d-W%02d", F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day))
+    return failed.groupBy(week.alias("year_week"), text.alias("error_message")).agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("source_key").alias("files")
+    )
+
+
+def run_duration_stats(runs: DataFrame) -> DataFrame:
+    """Per pipeline: finished runs and their duration (whole seconds)
+    median, 95th percentile and maximum, from mergeable quantile sketches."""
+    done = runs.where(F.col("ended_at").isNotNull())
+    dur = duration_seconds(F.col("started_at"), F.col("ended_at"))
+    return done.groupBy("pipeline_name").agg(
+        F.count(F.lit(1)).alias("finished_runs"),
+        F.percentile_approx(dur, 0.5, 10000).cast("bigint").alias("median_sec"),
+        F.percentile_approx(dur, 0.95, 10000).cast("bigint").alias("p95_sec"),
+        F.max(dur).alias("max_sec"),
+    )
+
+
+def daily_run_volume(runs: DataFrame) -> DataFrame:
+    """Per UTC start date and pipeline: runs, successes, failures and the
+    rows extracted and written to silver."""
+    return runs.groupBy(F.to_date(F.col("started_at")).alias("run_date"), "pipeline_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == "success").alias("successes"),
+        F.count_if(F.col("status") == "failed").alias("failures"),
+        F.sum("rows_extracted").alias("rows_extracted"),
+        F.sum("rows_silver").alias("rows_silver"),
+    )

@@ -429,6 +429,8 @@ def _read_only_sql() -> dict[str, str]:
         "pending_uploads": PENDING_UPLOADS_SQL,
         "upload_priority": UPLOAD_PRIORITY_SQL,
         "region_code_enrich": REGION_CODE_ENRICH_SQL,
+        "upload_failure_reasons": UPLOAD_FAILURE_REASONS_SQL,
+        "daily_run_volume": DAILY_RUN_VOLUME_SQL,
     }
 
 
@@ -468,6 +470,15 @@ RAW_SALES_ARCHIVE_SQL = f"""SELECT {', '.join(_text_or_null(c) for c in (
 FROM ({LATEST_SNAPSHOT_SQL}) s"""
 
 
+UPLOAD_FAILURE_REASONS_SQL = """SELECT printf('%04d-W%02d', isoyear(CAST(processed_at AS DATE)), week(CAST(processed_at AS DATE))) AS year_week,
+  coalesce(CASE WHEN trim(error_message) <> '' THEN error_message END, '(no message)') AS error_message,
+  CAST(count(*) AS BIGINT) AS failures, CAST(count(DISTINCT source_key) AS BIGINT) AS files
+FROM upload_events WHERE status = 'failed' GROUP BY 1, 2"""
+DAILY_RUN_VOLUME_SQL = """SELECT CAST(started_at AS DATE) AS run_date, pipeline_name, CAST(count(*) AS BIGINT) AS runs,
+  CAST(count_if(status = 'success') AS BIGINT) AS successes, CAST(count_if(status = 'failed') AS BIGINT) AS failures,
+  CAST(sum(rows_extracted) AS BIGINT) AS rows_extracted, CAST(sum(rows_silver) AS BIGINT) AS rows_silver
+FROM pipeline_runs GROUP BY 1, 2"""
+
 PIPELINE_SQL = {
     "silver_backfill_for_date": SILVER_BACKFILL_FOR_DATE_SQL,
     "serving_rebuild": SERVING_REBUILD_SQL,

@@ -58,3 +58,22 @@ def test_approx_unique_customers_within_tolerance(spark, tables, duck):
     for month, n in exact.items():
         allowed = 2 if n < 40 else 0.05 * n
         assert abs(got[month] - n) <= allowed, (month, got[month], n)
+
+
+def test_run_duration_stats_against_brute_force(spark, tables, duck):
+    import math
+
+    rows = duck.execute(
+        "SELECT pipeline_name, CAST(floor(epoch(ended_at)) - floor(epoch(started_at)) AS BIGINT) FROM pipeline_runs WHERE ended_at IS NOT NULL"
+    ).fetchall()
+    by = {}
+    for name, d in rows:
+        by.setdefault(name, []).append(d)
+    got = {r.pipeline_name: r for r in jobs.run_duration_stats(spark, tables).collect()}
+    assert set(got) == set(by)
+    for name, ds in by.items():
+        ds.sort()
+        r = got[name]
+        assert r.finished_runs == len(ds) and r.max_sec == ds[-1]
+        assert r.median_sec == ds[max(0, math.ceil(0.5 * len(ds)) - 1)]
+        assert r.p95_sec == ds[max(0, math.ceil(0.95 * len(ds)) - 1)]
