@@ -1,7 +1,7 @@
 """Column rules: ``Column -> Column`` expressions built from Spark's own
 functions, so they stay inside whole-stage code generation."""
 
-from .numbers import non_negative_double, non_negative_whole, parse_double, whole_number
+from .numbers import exact_sum, non_negative_double, non_negative_whole, parse_double, whole_number
 from .temporal import (
     as_date,
     as_timestamp,
@@ -21,6 +21,7 @@ __all__ = [
     "clean_text",
     "digits_and_plus",
     "epoch_seconds",
+    "exact_sum",
     "iso_date",
     "iso_timestamp_utc",
     "iso_year_week",

@@ -54,3 +54,16 @@ def non_negative_whole(c: Column | str) -> Column:
     """:func:`whole_number` with negatives as null."""
     n = whole_number(c)
     return F.when(n >= 0, n)
+
+
+def exact_sum(c: Column | str, scale: int = 6) -> Column:
+    """Sum of a double column that does not depend on row order or
+    partitioning: values are added as ``decimal(38, scale)`` and the exact
+    total is converted to double once. If any value is infinite, NaN or too
+    large for that decimal, or the total overflows, the plain double sum is
+    used instead (so infinity still propagates)."""
+    col = F.col(c) if isinstance(c, str) else c
+    dec = col.try_cast(f"decimal(38,{scale})")
+    unexact = F.count_if(col.isNotNull() & dec.isNull())
+    total = F.try_sum(dec)
+    return F.when((unexact == 0) & total.isNotNull(), total.cast("double")).otherwise(F.sum(col).cast("double"))

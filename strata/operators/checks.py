@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import iso_year_week
+from ..functions import exact_sum, iso_year_week
 from .gold import GOLD_DATASETS, GOLD_KEYS
 
 SILVER_LINEAGE = ("_pipeline_run_id", "_source_table", "_silver_processed_at")
@@ -144,8 +144,8 @@ def region_value_stats(silver: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(
             F.count("id").alias("id_count"),
-            F.sum("value").alias("value_sum"),
-            F.avg("value").alias("value_mean"),
+            exact_sum(F.col("value")).alias("value_sum"),
+            (exact_sum(F.col("value")) / F.count("value")).alias("value_mean"),
             F.min("value").alias("value_min"),
             F.max("value").alias("value_max"),
         )

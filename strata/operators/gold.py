@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..context import RunContext
-from ..functions import iso_year_week, month_start, week_start, year_month
+from ..functions import exact_sum, iso_year_week, month_start, week_start, year_month
 
 RUN_ID = "_pipeline_run_id"
 GOLD_PROCESSED_AT = "_gold_processed_at"
@@ -68,10 +68,11 @@ def with_measures(silver: DataFrame, ctx: RunContext) -> DataFrame:
 
 def _base(count_col: Column | None = None) -> list[Column]:
     n = F.count(F.lit(1))
+    revenue = exact_sum(F.col(_REVENUE))
     return [
         (count_col if count_col is not None else n).alias("order_count"),
-        F.sum(_REVENUE).alias("total_revenue"),
-        (F.sum(_REVENUE) / n).alias("avg_order_value"),
+        revenue.alias("total_revenue"),
+        (revenue / n).alias("avg_order_value"),
         F.sum(_QTY).cast("bigint").alias("total_quantity"),
     ]
 

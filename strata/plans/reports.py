@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import exact_sum
+
 
 def kpi_total_revenue(daily: DataFrame) -> DataFrame:
     """Sum of ``total_revenue`` over the daily rollup."""
-    return daily.agg(F.sum("total_revenue").cast("double").alias("total_revenue"))
+    return daily.agg(exact_sum("total_revenue").alias("total_revenue"))
 
 
 def kpi_total_orders(daily: DataFrame) -> DataFrame:
@@ -26,12 +28,12 @@ def kpi_total_orders(daily: DataFrame) -> DataFrame:
 
 def kpi_avg_order_value(daily: DataFrame) -> DataFrame:
     """Unweighted mean of the daily averages: every day weighs the same."""
-    return daily.agg(F.avg("avg_order_value").cast("double").alias("avg_order_value"))
+    return daily.agg((exact_sum("avg_order_value", scale=12) / F.count("avg_order_value")).alias("avg_order_value"))
 
 
 def revenue_by_category(by_category: DataFrame, n: int = 50) -> DataFrame:
     """Revenue per (report date, category), largest first, top ``n``."""
-    agg = by_category.groupBy("report_date", "category").agg(F.sum("total_revenue").alias("revenue"))
+    agg = by_category.groupBy("report_date", "category").agg(exact_sum("total_revenue").alias("revenue"))
     return agg.orderBy(F.col("revenue").desc(), F.col("category").asc(), F.col("report_date").desc()).limit(n)
 
 
@@ -43,13 +45,13 @@ def orders_by_region(by_region: DataFrame, n: int = 20) -> DataFrame:
 
 def revenue_by_region(by_region: DataFrame, n: int = 20) -> DataFrame:
     """Revenue per (report date, region), largest first, top ``n``."""
-    agg = by_region.groupBy("report_date", "region").agg(F.sum("total_revenue").alias("revenue"))
+    agg = by_region.groupBy("report_date", "region").agg(exact_sum("total_revenue").alias("revenue"))
     return agg.orderBy(F.col("revenue").desc(), F.col("region").asc(), F.col("report_date").desc()).limit(n)
 
 
 def daily_revenue_trend(daily: DataFrame, n: int = 500) -> DataFrame:
     """Revenue per order date for the latest ``n`` dates, oldest first."""
-    agg = daily.groupBy("order_date").agg(F.sum("total_revenue").alias("revenue"))
+    agg = daily.groupBy("order_date").agg(exact_sum("total_revenue").alias("revenue"))
     return agg.orderBy(F.col("order_date").desc()).limit(n).orderBy("order_date")
 
 
@@ -86,7 +88,7 @@ def yearly_revenue(yearly: DataFrame) -> DataFrame:
 
 def top_categories(by_category: DataFrame) -> DataFrame:
     """Revenue per category across report dates, largest first."""
-    agg = by_category.groupBy("category").agg(F.sum("total_revenue").alias("revenue"))
+    agg = by_category.groupBy("category").agg(exact_sum("total_revenue").alias("revenue"))
     return agg.orderBy(F.col("revenue").desc(), F.col("category").asc())
 
 
@@ -100,7 +102,7 @@ def kpis_over_runs(daily_by_run: DataFrame, runs: int) -> DataFrame:
     present in k runs counts k times)."""
     return daily_by_run.agg(
         F.lit(runs).cast("bigint").alias("runs"),
-        F.sum("total_revenue").cast("double").alias("total_revenue"),
+        exact_sum("total_revenue").alias("total_revenue"),
         F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("total_orders"),
     )
 
@@ -114,7 +116,7 @@ def grain_totals(bundle: dict[str, DataFrame]) -> DataFrame:
             bundle[name].agg(
                 F.lit(grain).alias("grain"),
                 F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
-                F.coalesce(F.sum("total_revenue"), F.lit(0.0)).cast("double").alias("total_revenue"),
+                F.coalesce(exact_sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
                 F.coalesce(F.sum("total_quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
             )
         )
