@@ -55,12 +55,6 @@ class RunContext:
             run_date = dt.date.fromisoformat(run_date)
         return RunContext(run_id, now, run_date)
 
-    @property
-    def now_naive_utc(self) -> dt.datetime:
-        """``now`` as a naive UTC datetime, the form Spark literals expect
-        when the session time zone is UTC."""
-        return self.now.astimezone(UTC).replace(tzinfo=None)
-
     def now_literal(self):
         """A timestamp literal for ``now`` that is independent of the session
         time zone."""

@@ -79,6 +79,15 @@ def _email(col: str) -> str:
     return rf"(CASE WHEN regexp_full_match({s}, '[^@\s]+@[^@\s]+\.[^@\s]+') THEN {s} END)"
 
 
+def _xsum(expr: str, scale: int = 6) -> str:
+    """Exact sum of a double expression as DECIMAL(38, scale), converted to
+    double once; the plain double sum when a value is not finite or does not
+    fit."""
+    d = f"TRY_CAST(({expr}) AS DECIMAL(38,{scale}))"
+    return (f"(CASE WHEN count_if({d} IS NULL AND ({expr}) IS NOT NULL) = 0 AND sum({d}) IS NOT NULL "
+            f"THEN CAST(sum({d}) AS DOUBLE) ELSE sum({expr}) END)")
+
+
 COMMITTED_RUNS_SQL = """
 SELECT layer, dataset, dt, run_id, max(exported_at) AS exported_at
 FROM snapshot_manifests GROUP BY layer, dataset, dt, run_id
@@ -124,10 +133,11 @@ FROM (SELECT DISTINCT {extra}id, name, category, value, quantity, order_date, re
 
 SILVER_SALES_CLEAN_SQL = silver_of(LATEST_SNAPSHOT_SQL)
 
-_MEASURES = """
+_REVENUE = _xsum("coalesce(value, 0)")
+_MEASURES = f"""
   CAST(count(*) AS BIGINT) AS order_count,
-  sum(coalesce(value, 0)) AS total_revenue,
-  sum(coalesce(value, 0)) / count(*) AS avg_order_value,
+  {_REVENUE} AS total_revenue,
+  {_REVENUE} / count(*) AS avg_order_value,
   CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity"""
 _DISTINCT = """
   CAST(count(DISTINCT customer_email) AS BIGINT) AS unique_customers,
@@ -153,7 +163,7 @@ FROM silver WHERE order_date IS NOT NULL GROUP BY 1"""
 GOLD_BY_REGION_BODY = f"""SELECT region, {_MEASURES}, {RUN_DATE} AS report_date, {_STAMP}
 FROM silver WHERE region IS NOT NULL GROUP BY region"""
 GOLD_BY_CATEGORY_BODY = f"""SELECT category, CAST(count(id) AS BIGINT) AS order_count,
-  sum(coalesce(value, 0)) AS total_revenue, sum(coalesce(value, 0)) / count(*) AS avg_order_value,
+  {_REVENUE} AS total_revenue, {_REVENUE} / count(*) AS avg_order_value,
   CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, {RUN_DATE} AS report_date, {_STAMP}
 FROM silver WHERE category IS NOT NULL GROUP BY category"""
 
@@ -169,12 +179,14 @@ def _report(gold_body: str, select: str) -> str:
     return f"WITH silver AS ({SILVER_SALES_CLEAN_SQL}), g AS ({gold_body})\n{select}"
 
 
-KPI_TOTAL_REVENUE_SQL = _report(GOLD_DAILY_BODY, "SELECT sum(total_revenue) AS total_revenue FROM g")
+KPI_TOTAL_REVENUE_SQL = _report(GOLD_DAILY_BODY, f"SELECT {_xsum('total_revenue')} AS total_revenue FROM g")
 KPI_TOTAL_ORDERS_SQL = _report(GOLD_DAILY_BODY, "SELECT CAST(sum(order_count) AS BIGINT) AS total_orders FROM g")
-KPI_AVG_ORDER_VALUE_SQL = _report(GOLD_DAILY_BODY, "SELECT avg(avg_order_value) AS avg_order_value FROM g")
+KPI_AVG_ORDER_VALUE_SQL = _report(
+    GOLD_DAILY_BODY, f"SELECT {_xsum('avg_order_value', 12)} / count(avg_order_value) AS avg_order_value FROM g"
+)
 REVENUE_BY_CATEGORY_CHART_SQL = _report(
     GOLD_BY_CATEGORY_BODY,
-    "SELECT report_date, category, sum(total_revenue) AS revenue FROM g GROUP BY 1, 2 "
+    f"SELECT report_date, category, {_xsum('total_revenue')} AS revenue FROM g GROUP BY 1, 2 "
     "ORDER BY revenue DESC, category ASC, report_date DESC LIMIT 50",
 )
 ORDERS_BY_REGION_CHART_SQL = _report(
@@ -183,12 +195,12 @@ ORDERS_BY_REGION_CHART_SQL = _report(
 )
 REVENUE_BY_REGION_CHART_SQL = _report(
     GOLD_BY_REGION_BODY,
-    "SELECT report_date, region, sum(total_revenue) AS revenue FROM g GROUP BY 1, 2 "
+    f"SELECT report_date, region, {_xsum('total_revenue')} AS revenue FROM g GROUP BY 1, 2 "
     "ORDER BY revenue DESC, region ASC, report_date DESC LIMIT 20",
 )
 DAILY_REVENUE_TREND_SQL = _report(
     GOLD_DAILY_BODY,
-    "SELECT order_date, sum(total_revenue) AS revenue FROM g GROUP BY 1 ORDER BY order_date DESC LIMIT 500",
+    f"SELECT order_date, {_xsum('total_revenue')} AS revenue FROM g GROUP BY 1 ORDER BY order_date DESC LIMIT 500",
 )
 DAILY_SALES_TABLE_SQL = _report(
     GOLD_DAILY_BODY,
@@ -211,16 +223,16 @@ YEARLY_REVENUE_SQL = _report(
 )
 TOP_CATEGORIES_SQL = _report(
     GOLD_BY_CATEGORY_BODY,
-    "SELECT category, sum(total_revenue) AS revenue FROM g GROUP BY 1 ORDER BY revenue DESC, category ASC",
+    f"SELECT category, {_xsum('total_revenue')} AS revenue FROM g GROUP BY 1 ORDER BY revenue DESC, category ASC",
 )
 ORDER_STATUS_MIX_SQL = _with_silver("SELECT status, CAST(count(*) AS BIGINT) AS orders FROM silver GROUP BY status")
 ROLLUP_GRAIN_CONSISTENCY_SQL = f"""WITH silver AS ({SILVER_SALES_CLEAN_SQL}),
 d AS ({GOLD_DAILY_BODY}), w AS ({GOLD_WEEKLY_BODY}), m AS ({GOLD_MONTHLY_BODY}), y AS ({GOLD_YEARLY_BODY})
-SELECT 'daily' AS grain, CAST(sum(order_count) AS BIGINT) AS order_count, sum(total_revenue) AS total_revenue,
+SELECT 'daily' AS grain, CAST(sum(order_count) AS BIGINT) AS order_count, {_xsum('total_revenue')} AS total_revenue,
        CAST(sum(total_quantity) AS BIGINT) AS total_quantity FROM d
-UNION ALL SELECT 'weekly', CAST(sum(order_count) AS BIGINT), sum(total_revenue), CAST(sum(total_quantity) AS BIGINT) FROM w
-UNION ALL SELECT 'monthly', CAST(sum(order_count) AS BIGINT), sum(total_revenue), CAST(sum(total_quantity) AS BIGINT) FROM m
-UNION ALL SELECT 'yearly', CAST(sum(order_count) AS BIGINT), sum(total_revenue), CAST(sum(total_quantity) AS BIGINT) FROM y"""
+UNION ALL SELECT 'weekly', CAST(sum(order_count) AS BIGINT), {_xsum('total_revenue')}, CAST(sum(total_quantity) AS BIGINT) FROM w
+UNION ALL SELECT 'monthly', CAST(sum(order_count) AS BIGINT), {_xsum('total_revenue')}, CAST(sum(total_quantity) AS BIGINT) FROM m
+UNION ALL SELECT 'yearly', CAST(sum(order_count) AS BIGINT), {_xsum('total_revenue')}, CAST(sum(total_quantity) AS BIGINT) FROM y"""
 
 NULL_PROFILE_SQL = _with_silver(
     """SELECT field, null_count, negative_count, row_count FROM (
@@ -237,7 +249,8 @@ NULL_PROFILE_SQL = _with_silver(
 ) p"""
 )
 REGION_VALUE_STATS_SQL = _with_silver(
-    """SELECT region, CAST(count(id) AS BIGINT) AS id_count, sum(value) AS value_sum, avg(value) AS value_mean,
+    f"""SELECT region, CAST(count(id) AS BIGINT) AS id_count, {_xsum('value')} AS value_sum,
+       {_xsum('value')} / count(value) AS value_mean,
        min(value) AS value_min, max(value) AS value_max
 FROM silver WHERE region IS NOT NULL GROUP BY region"""
 )
@@ -259,13 +272,13 @@ _HISTORY_SILVER = silver_of(
     keep="run_id, snapshot_dt",
 )
 SNAPSHOT_HISTORY_DAILY_REVENUE_SQL = f"""WITH silver AS ({_HISTORY_SILVER})
-SELECT run_id, snapshot_dt, order_date, CAST(count(*) AS BIGINT) AS order_count, sum(coalesce(value, 0)) AS total_revenue
+SELECT run_id, snapshot_dt, order_date, CAST(count(*) AS BIGINT) AS order_count, {_REVENUE} AS total_revenue
 FROM silver WHERE order_date IS NOT NULL GROUP BY 1, 2, 3"""
 KPIS_ALL_RUNS_SQL = f"""WITH silver AS ({_HISTORY_SILVER}),
-daily AS (SELECT run_id, order_date, count(*) AS order_count, sum(coalesce(value, 0)) AS total_revenue
+daily AS (SELECT run_id, order_date, count(*) AS order_count, {_REVENUE} AS total_revenue
           FROM silver WHERE order_date IS NOT NULL GROUP BY 1, 2)
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({COMMITTED_RUNS_SQL}) c WHERE layer = 'bronze' AND dataset = 'demo') AS runs,
-       sum(total_revenue) AS total_revenue, CAST(sum(order_count) AS BIGINT) AS total_orders FROM daily"""
+       {_xsum('total_revenue')} AS total_revenue, CAST(sum(order_count) AS BIGINT) AS total_orders FROM daily"""
 
 # Snapshot reads.
 LATEST_SNAPSHOT_READ_SQL = LATEST_SNAPSHOT_SQL
@@ -452,8 +465,8 @@ SELECT order_date, {_title('category')} AS category, {_title('region')} AS regio
 FROM (SELECT DISTINCT * FROM priced_orders) p"""
 PRICED_SALES_RUN_SQL = f"""WITH silver AS ({_PRICED_SILVER})
 SELECT order_date, CAST(count(*) AS BIGINT) AS order_count,
-  sum(coalesce(CAST(unit_price AS DOUBLE), 0) * coalesce(CAST(quantity AS DOUBLE), 0)) AS total_revenue,
-  sum(coalesce(CAST(unit_price AS DOUBLE), 0) * coalesce(CAST(quantity AS DOUBLE), 0)) / count(*) AS avg_order_value,
+  {_xsum('coalesce(CAST(unit_price AS DOUBLE), 0) * coalesce(CAST(quantity AS DOUBLE), 0)')} AS total_revenue,
+  {_xsum('coalesce(CAST(unit_price AS DOUBLE), 0) * coalesce(CAST(quantity AS DOUBLE), 0)')} / count(*) AS avg_order_value,
   CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, CAST(0 AS BIGINT) AS unique_customers,
   CAST(count(DISTINCT region) AS BIGINT) AS unique_regions, CAST(count(DISTINCT category) AS BIGINT) AS unique_categories,
   {_STAMP}

@@ -15,7 +15,6 @@ so no listing of the whole dataset is needed.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -191,16 +190,3 @@ class Lake:
         checks that guard the commit)."""
         return self.spark.read.parquet(self.run_path(layer, dataset, ctx.run_date, ctx.run_id))
 
-
-def manifest_json(source: dict, row_count: int, columns: list[str], exported_at: dt.datetime, destinations: dict) -> str:
-    """A manifest document for files written outside the lake tables."""
-    return json.dumps(
-        {
-            "source": source,
-            "row_count": row_count,
-            "columns": columns,
-            "exported_at_utc": exported_at.isoformat(),
-            "destinations": destinations,
-        },
-        ensure_ascii=False,
-    )

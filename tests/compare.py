@@ -48,7 +48,7 @@ def _close(a, b, rel=1e-9) -> bool:
             return math.isnan(x) and math.isnan(y)
         if math.isinf(x) or math.isinf(y):
             return x == y
-        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
     if a[0] == "l":
         return len(a[1]) == len(b[1]) and all(_close(p, q, rel) for p, q in zip(a[1], b[1]))
     return a == b
