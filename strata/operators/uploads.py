@@ -12,6 +12,8 @@ over many tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,36 +103,68 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote)
 
 
-def parse_files(objects: DataFrame) -> DataFrame:
-    """One row per file: its records parsed into fields.
+# Columns that identify and describe one uploaded file version.
+FILE_COLUMNS = ("source_key", "etag", "source_size", "source_last_modified")
+
+# Parsed files are joined to their records by broadcast up to this many
+# files; beyond it the join shuffles and adaptive execution splits a file
+# that holds an outsized share of the records.
+FILE_BROADCAST_LIMIT = 100_000
+
+
+@dataclass(frozen=True)
+class ParsedUploads:
+    """Parsed uploads: ``files`` has one row per file version (its header,
+    data record count and width check), ``lines`` one row per CSV record."""
+
+    files: DataFrame
+    lines: DataFrame
+    file_count: int
+
+    @property
+    def small(self) -> bool:
+        """Whether the per-file tables are small enough to broadcast."""
+        return self.file_count <= FILE_BROADCAST_LIMIT
+
 
-    Columns: the object's key, etag, size and time, ``header`` (null when the
-    file has no header line), ``records`` (data records, each an array of
-    field texts) and ``too_wide`` (a record has more fields than the
-    header).
+def split_records(objects: DataFrame) -> DataFrame:
+    """One row per CSV record of every file, in file order.
+
+    ``line`` 0 is the header line and 1..n the data records; ``fields`` are
+    the record's field texts. A file without any record (empty or blank
+    lines only) keeps one row with null ``line`` and ``fields``, so it is
+    still seen. The file text is split right away, so everything after this
+    step works on records, not on whole files.
     """
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
-    parsed = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields)
-    files = objects.select(
-        "source_key", "etag", "source_size", "source_last_modified", parsed.alias("_parsed")
-    )
-    header = F.when(F.size("_parsed") > 0, F.element_at("_parsed", 1))
-    records = F.when(F.size("_parsed") > 1, F.slice("_parsed", 2, F.size("_parsed") - 1)).otherwise(
-        F.array().cast("array<array<string>>")
+    exploded = objects.select(
+        *FILE_COLUMNS, F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_pos", "_text")
     )
-    out = files.select("source_key", "etag", "source_size", "source_last_modified", header.alias("header"), records.alias("records"))
-    return out.withColumn(
-        "too_wide", F.coalesce(F.exists("records", lambda r: F.size(r) > F.size(F.col("header"))), F.lit(False))
+    return exploded.select(*FILE_COLUMNS, F.col("_pos").cast("bigint").alias("line"), _fields(F.col("_text")).alias("fields"))
+
+
+def summarize_files(lines: DataFrame) -> DataFrame:
+    """One row per file: ``header`` (null when the file has no header line),
+    ``data_records`` and ``too_wide`` (a record has more fields than the
+    header). A partial aggregation, so a file with many records is combined
+    map-side."""
+    data = F.col("line") > 0
+    agg = lines.groupBy(*FILE_COLUMNS).agg(
+        F.first(F.when(F.col("line") == 0, F.col("fields")), ignorenulls=True).alias("header"),
+        F.count_if(data).alias("data_records"),
+        F.max(F.when(data, F.size("fields"))).alias("_widest"),
     )
+    too_wide = F.coalesce(F.col("_widest") > F.size("header"), F.lit(False))
+    return agg.select(*FILE_COLUMNS, "header", "data_records", too_wide.alias("too_wide"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame once to the session's reliable checkpoint folder.
 
-    Parsed files feed several branches (header, records, checks); without
-    this the optimizer pushes filters on them below the projection and
-    inlines the whole parse into each predicate. The checkpoint also cuts
-    lineage, so a lost executor does not re-read the uploads.
+    Parsed records feed several branches (headers, typing, cleaning, checks);
+    without this every branch would re-run the regular-expression split. The
+    checkpoint also cuts lineage, so a lost executor does not re-read the
+    uploads.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -146,8 +180,13 @@ def spread(objects: DataFrame) -> DataFrame:
     return objects.repartition(target, "source_key")
 
 
-def parse_and_materialize(objects: DataFrame) -> DataFrame:
-    return materialize(parse_files(spread(objects)))
+def parse_and_materialize(objects: DataFrame) -> ParsedUploads:
+    """Split every file into records and checkpoint them, spread by file and
+    record number so later steps are balanced even when one file holds a
+    large share of all records; then checkpoint the per-file summary."""
+    lines = materialize(split_records(spread(objects)).repartition("source_key", "line"))
+    files = materialize(summarize_files(lines))
+    return ParsedUploads(files, lines, files.count())
 
 
 def parseable(files: DataFrame) -> DataFrame:
@@ -155,21 +194,26 @@ def parseable(files: DataFrame) -> DataFrame:
     return files.where(F.col("header").isNotNull() & ~F.col("too_wide"))
 
 
-def records(files: DataFrame) -> DataFrame:
-    """One row per data record of parseable files: ``record_number`` 1..n in
-    file order and ``cells`` padded with nulls to the header's width."""
-    ok = parseable(files)
-    exploded = ok.select(
-        "source_key", "etag", "source_last_modified", "header", F.posexplode("records").alias("_pos", "_cells")
-    )
-    pad = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("_cells"))
-    return exploded.select(
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` marked for broadcast when ``small`` (a checked size bound)."""
+    return F.broadcast(df) if small else df
+
+
+def records(parsed: ParsedUploads, files: DataFrame | None = None) -> DataFrame:
+    """One row per data record of parseable files (of ``files`` if given, a
+    subset of the parsed files): ``record_number`` 1..n in file order and
+    ``cells`` padded with nulls to the header's width."""
+    ok = parseable(parsed.files if files is None else files).select("source_key", "etag", "header")
+    data = parsed.lines.where(F.col("line") > 0)
+    joined = data.join(broadcast_when(ok, parsed.small), ["source_key", "etag"], "inner")
+    pad = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("fields"))
+    return joined.select(
         "source_key",
         "etag",
         "source_last_modified",
         "header",
-        (F.col("_pos") + 1).cast("bigint").alias("record_number"),
-        F.concat(F.col("_cells"), pad).alias("cells"),
+        F.col("line").alias("record_number"),
+        F.concat(F.col("fields"), pad).alias("cells"),
     )
 
 
@@ -301,10 +345,12 @@ def _json_value(value: Column, kind: Column) -> Column:
     return F.coalesce(F.when(value.isNotNull(), typed), F.lit("null"))
 
 
-def typed_records(recs: DataFrame, schemas: DataFrame) -> DataFrame:
+def typed_records(recs: DataFrame, schemas: DataFrame, small: bool = False) -> DataFrame:
     """Records with ``row_json`` (typed values by column name, in header
-    order, explicit nulls), ``null_cells`` and ``all_null``."""
-    joined = recs.join(schemas, "source_key", "inner")
+    order, explicit nulls), ``null_cells`` and ``all_null``. With ``small``
+    (few files) the per-file schemas are broadcast, so records are not
+    shuffled by file."""
+    joined = recs.join(broadcast_when(schemas, small), "source_key", "inner")
     stripped = F.transform("cells", lambda c: F.when(~null_cell(strip(c)), strip(c)))
     joined = joined.withColumn("_vals", stripped)
 
@@ -395,13 +441,13 @@ def clean_uploads(objects: DataFrame, drop_empty: bool = True) -> tuple[DataFram
     (with ``row_json``) and one metrics row per parseable file. With
     ``drop_empty`` false all-null records are kept as rows.
     """
-    files = parse_and_materialize(objects)
-    recs = records(files)
+    parsed = parse_and_materialize(objects)
+    recs = records(parsed)
     cell_rows = cells(recs)
-    schemas = file_schemas(files, cell_rows)
-    typed = typed_records(recs, schemas)
+    schemas = file_schemas(parsed.files, cell_rows)
+    typed = typed_records(recs, schemas, parsed.small)
     rows, counts = clean(typed, drop_empty)
-    return files, rows, quality_metrics(files, counts)
+    return parsed.files, rows, quality_metrics(parsed.files, counts)
 
 
 def phone_rows(rows: DataFrame, column: str = "phone") -> DataFrame:

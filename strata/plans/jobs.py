@@ -480,18 +480,18 @@ def upload_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_upload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
-    return uploads.records(files).select("source_key", "etag", "record_number", "header", "cells")
+    parsed = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
+    return uploads.records(parsed).select("source_key", "etag", "record_number", "header", "cells")
 
 
 def csv_header_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.header_names(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)))
+    return uploads.header_names(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)).files)
 
 
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
-    cell_rows = uploads.cells(uploads.records(files))
-    return uploads.column_types(files, cell_rows).select("source_key", "column_name", "inferred_type")
+    parsed = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
+    cell_rows = uploads.cells(uploads.records(parsed))
+    return uploads.column_types(parsed.files, cell_rows).select("source_key", "column_name", "inferred_type")
 
 
 def csv_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,9 +112,9 @@ def objects(spark):
 
 
 def test_parse_matches_csv_module(spark, objects):
-    files = uploads.parse_and_materialize(objects)
+    parsed = uploads.parse_and_materialize(objects)
     got = {}
-    for r in uploads.records(files).collect():
+    for r in uploads.records(parsed).collect():
         got.setdefault(r.source_key, []).append((r.record_number, list(r.header), list(r.cells)))
     for key, text in FILES.items():
         header, recs = py_parse(text)
@@ -126,7 +126,7 @@ def test_parse_matches_csv_module(spark, objects):
 
 
 def test_header_names_match_rule(spark, objects):
-    files = uploads.parse_and_materialize(objects)
+    files = uploads.parse_and_materialize(objects).files
     got = {}
     for r in uploads.header_names(files).orderBy("source_key", "position").collect():
         got.setdefault(r.source_key, []).append(r.column_name)
@@ -161,8 +161,8 @@ def test_clean_rows_types_and_metrics_match(spark, objects):
 
 
 def test_type_inference(spark, objects):
-    files = uploads.parse_and_materialize(objects)
-    types = uploads.column_types(files, uploads.cells(uploads.records(files)))
+    parsed = uploads.parse_and_materialize(objects)
+    types = uploads.column_types(parsed.files, uploads.cells(uploads.records(parsed)))
     got = {(r.source_key, r.column_name): r.inferred_type for r in types.collect()}
     assert [got[("csv_upload/types.csv", c)] for c in "nfbse"] == ["bigint", "double", "boolean", "string", "double"]
     assert got[("csv_upload/header_only.csv", "order_id")] == "double"
