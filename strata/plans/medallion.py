@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ..operators import checks, gold
 from ..operators.silver import EXTRACTED_AT, RUN_ID, SOURCE_TABLE, to_silver
 from ..sources.lake import Lake
 from ..sources.serving import SALES_SERVING, ServingStore
+from .parallel import run_all
 
 SALES_PIPELINE = "etl_sales_to_lake"
 
@@ -124,10 +126,13 @@ def run_medallion(
         lake.commit("silver", dataset, ctx, silver_back.columns, counts["rows"], source)
 
         bundle = gold.build_gold(silver_back, ctx)
-        gold_rows, violations = {}, {}
-        for name, df in bundle.items():
+
+        def write_gold(name: str, df: DataFrame):
             rules = checks.gold_check_metrics(name, df)
-            got = lake.write_observed(df, "gold", name, ctx, rules)
+            return name, rules, lake.write_observed(df, "gold", name, ctx, rules)
+
+        gold_rows, violations = {}, {}
+        for name, rules, got in run_all([partial(write_gold, n, df) for n, df in bundle.items()]):
             gold_rows[name] = got["rows"]
             violations.update({k: got[k] for k in rules})
         _fail_on(violations, "gold")
@@ -157,17 +162,20 @@ def _serving_sources(dataset: str) -> dict[str, tuple[str, str]]:
 def load_serving(lake: Lake, serving: ServingStore, run_id: str, dataset: str = "demo") -> None:
     """Append one committed run's silver and gold datasets to the serving
     tables, creating missing tables."""
-    for table, (layer, ds) in _serving_sources(dataset).items():
-        serving.append(table, lake.read_run(layer, ds, run_id))
+    run_all([
+        partial(lambda t, layer, ds: serving.append(t, lake.read_run(layer, ds, run_id)), table, layer, ds)
+        for table, (layer, ds) in _serving_sources(dataset).items()
+    ])
 
 
 def rebuild_serving(lake: Lake, serving: ServingStore, dataset: str = "demo") -> DataFrame:
     """Empty the serving tables and reload each from the lake's latest
     committed run of its dataset. Returns ``(table_name, row_count)``."""
-    counts = []
-    for table, (layer, ds) in _serving_sources(dataset).items():
+    def reload(table: str, layer: str, ds: str) -> tuple[str, int]:
         serving.replace_all(table, lake.read_latest(layer, ds))
-        counts.append((table, serving.read(table).count()))
+        return table, serving.read(table).count()
+
+    counts = run_all([partial(reload, table, layer, ds) for table, (layer, ds) in _serving_sources(dataset).items()])
     return serving.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
