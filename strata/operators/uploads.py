@@ -12,6 +12,7 @@ over many tasks.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +31,10 @@ NA_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan
 # One CSV record: runs of unquoted text and complete quoted sections, up to a
 # line end outside quotes. Empty lines produce no match.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
-# One field, preceded by a comma (a comma is prepended to every record): a
-# complete quoted field ending at a comma or the end, else raw text.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# One field, preceded by the separator (a separator is prepended to every
+# record): a complete quoted field ending at a separator or the end, else raw
+# text. ``{s}`` is the escaped separator.
+_FIELD = r'{s}("[^"]*+(?:""[^"]*+)*+"(?={s}|\z)|[^{s}]*+)'
 
 
 # ------------------------------------------------------------------ listing
@@ -49,10 +51,11 @@ def list_uploads(objects: DataFrame, prefix: str = UPLOAD_PREFIX, allow_anywhere
     return listed.select("source_key", "etag", "source_size", "source_last_modified", in_prefix.alias("in_prefix"))
 
 
-def objects_from_files(files: DataFrame, root: str) -> DataFrame:
+def objects_from_files(files: DataFrame, root: str, encoding: str = "UTF-8") -> DataFrame:
     """Upload rows from a ``binaryFile`` scan of an upload folder: key
     relative to ``root``, MD5 etag of the bytes, size, modified time and the
-    text decoded as UTF-8."""
+    text decoded with ``encoding`` (a charset Spark's ``decode`` knows, such
+    as UTF-8, ISO-8859-1 or UTF-16)."""
     base = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), "^.*?" + _escape_regex(base.split("://")[-1]), "")
     return files.select(
@@ -60,7 +63,7 @@ def objects_from_files(files: DataFrame, root: str) -> DataFrame:
         F.md5(F.col("content")).alias("etag"),
         F.col("length").alias("source_size"),
         F.col("modificationTime").alias("source_last_modified"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.decode(F.col("content"), encoding).alias("content"),
     )
 
 
@@ -99,8 +102,14 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote)
+def _field_pattern(sep: str) -> str:
+    if len(sep) != 1 or sep in '"\r\n':
+        raise ValueError(f"separator must be one character other than a quote or line end: {sep!r}")
+    return _FIELD.format(s=re.escape(sep))
+
+
+def _fields(record: Column, sep: str = ",") -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(_field_pattern(sep)), 1), _unquote)
 
 
 # Columns that identify and describe one uploaded file version.
@@ -127,20 +136,21 @@ class ParsedUploads:
         return self.file_count <= FILE_BROADCAST_LIMIT
 
 
-def split_records(objects: DataFrame) -> DataFrame:
+def split_records(objects: DataFrame, sep: str = ",") -> DataFrame:
     """One row per CSV record of every file, in file order.
 
     ``line`` 0 is the header line and 1..n the data records; ``fields`` are
     the record's field texts. A file without any record (empty or blank
     lines only) keeps one row with null ``line`` and ``fields``, so it is
     still seen. The file text is split right away, so everything after this
-    step works on records, not on whole files.
+    step works on records, not on whole files. ``sep`` is the field
+    separator (one character).
     """
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     exploded = objects.select(
         *FILE_COLUMNS, F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_pos", "_text")
     )
-    return exploded.select(*FILE_COLUMNS, F.col("_pos").cast("bigint").alias("line"), _fields(F.col("_text")).alias("fields"))
+    return exploded.select(*FILE_COLUMNS, F.col("_pos").cast("bigint").alias("line"), _fields(F.col("_text"), sep).alias("fields"))
 
 
 def summarize_files(lines: DataFrame) -> DataFrame:
@@ -180,11 +190,11 @@ def spread(objects: DataFrame) -> DataFrame:
     return objects.repartition(target, "source_key")
 
 
-def parse_and_materialize(objects: DataFrame) -> ParsedUploads:
+def parse_and_materialize(objects: DataFrame, sep: str = ",") -> ParsedUploads:
     """Split every file into records and checkpoint them, spread by file and
     record number so later steps are balanced even when one file holds a
     large share of all records; then checkpoint the per-file summary."""
-    lines = materialize(split_records(spread(objects)).repartition("source_key", "line"))
+    lines = materialize(split_records(spread(objects), sep).repartition("source_key", "line"))
     files = materialize(summarize_files(lines))
     return ParsedUploads(files, lines, files.count())
 
@@ -434,14 +444,14 @@ def quality_metrics(files: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def clean_uploads(objects: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_uploads(objects: DataFrame, drop_empty: bool = True, sep: str = ",") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse and clean uploads of any schema in one plan.
 
     Returns ``(files, rows, metrics)``: the parsed files, the cleaned rows
     (with ``row_json``) and one metrics row per parseable file. With
     ``drop_empty`` false all-null records are kept as rows.
     """
-    parsed = parse_and_materialize(objects)
+    parsed = parse_and_materialize(objects, sep)
     recs = records(parsed)
     cell_rows = cells(recs)
     schemas = file_schemas(parsed.files, cell_rows)

@@ -243,3 +243,48 @@ def test_keeping_empty_rows_counts_them_as_duplicates(spark):
     _, _, metrics = uploads.clean_uploads(objs, drop_empty=False)
     m = metrics.first()
     assert (m.raw_rows, m.dropped_rows, m.duplicate_rows, m.cleaned_rows, m.null_cells) == (5, 0, 2, 3, 3)
+
+
+@pytest.mark.parametrize("sep", [";", "\t", "|"])
+def test_other_separators_match_csv_module(spark, sep):
+    # Made-up files: the comma test files rewritten with another separator.
+    texts = {
+        "csv_upload/semi.csv": f'id{sep}note{sep}amount\n1{sep}"a{sep}b, c"{sep}3,5\n2{sep}"say ""hi"""{sep}\n\n3{sep}{sep}NA\n',
+        "csv_upload/ragged.csv": f"a{sep}b{sep}c\n1{sep}2\n{sep}{sep}\n",
+    }
+    rows = [(k, f"e{i}", len(v), T0, v) for i, (k, v) in enumerate(texts.items())]
+    objs = spark.createDataFrame(rows, "source_key string, etag string, source_size bigint, source_last_modified timestamp, content string")
+    parsed = uploads.parse_and_materialize(objs, sep)
+    got = {}
+    for r in uploads.records(parsed).collect():
+        got.setdefault(r.source_key, []).append((r.record_number, list(r.header), list(r.cells)))
+    for key, text in texts.items():
+        recs = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=sep) if r != []]
+        header = recs[0]
+        want = [(i + 1, header, r + [None] * (len(header) - len(r))) for i, r in enumerate(recs[1:])]
+        assert sorted(got[key]) == want, key
+
+
+def test_separator_must_be_one_plain_character(spark, objects):
+    for bad in ("", ";;", '"', "\n"):
+        with pytest.raises(ValueError):
+            uploads.split_records(objects, bad)
+
+
+def test_objects_from_files_decodes_the_given_charset(spark, scratch):
+    import hashlib
+    import os
+
+    # Made-up upload in Latin-1 with non-ASCII names.
+    data = "name,city\nJosé,Málaga\n".encode("iso-8859-1")
+    folder = os.path.join(scratch, "uploads", "csv_upload")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "latin.csv"), "wb") as fh:
+        fh.write(data)
+    root = os.path.join(scratch, "uploads")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    row = uploads.objects_from_files(files, root, "ISO-8859-1").first()
+    assert row.source_key == "csv_upload/latin.csv"
+    assert row.etag == hashlib.md5(data).hexdigest()
+    assert row.source_size == len(data)
+    assert row.content == "name,city\nJosé,Málaga\n"
