@@ -541,3 +541,15 @@ def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_run_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.daily_run_volume(_ledger(spark, tables_dir, "pipeline_runs"))
+
+
+def serving_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest run and its age for each serving ledger and each committed
+    lake dataset."""
+    return monitoring.serving_freshness(
+        _ledger(spark, tables_dir, "pipeline_runs"),
+        _ledger(spark, tables_dir, "quality_metrics"),
+        _ledger(spark, tables_dir, "upload_events"),
+        read_table(spark, tables_dir, "snapshot_manifests"),
+        current_context(spark).now,
+    )

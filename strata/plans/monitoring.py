@@ -205,3 +205,38 @@ def daily_run_volume(runs: DataFrame) -> DataFrame:
         F.sum("rows_extracted").alias("rows_extracted"),
         F.sum("rows_silver").alias("rows_silver"),
     )
+
+
+def _latest_load(df: DataFrame, table: str, layer: str, at: str, run: str) -> DataFrame:
+    # max over (time, run id) picks the newest load, ties by greatest run id,
+    # in one partial aggregation.
+    newest = F.max(F.when(F.col(at).isNotNull(), F.struct(F.col(at).alias("at"), F.col(run).alias("run"))))
+    return df.agg(newest.alias("_n")).select(
+        F.lit(table).alias("table_name"), F.lit(layer).alias("layer"),
+        F.col("_n.run").alias("latest_run_id"), F.col("_n.at").alias("latest_at"),
+    )
+
+
+def serving_freshness(runs: DataFrame, quality: DataFrame, events: DataFrame, manifests: DataFrame,
+                      now: dt.datetime) -> DataFrame:
+    """How current each table is: for the three serving ledgers
+    (``pipeline_runs`` by run start, ``csv_quality_metrics`` and
+    ``csv_upload_events`` by processing time) and for every committed lake
+    dataset (by manifest export time), the newest run id, its time and its
+    age in whole seconds at ``now``. An empty ledger has a null run and
+    age, so a table that stopped loading stands out against the lake."""
+    ledgers = [
+        _latest_load(runs, "pipeline_runs", "serving", "started_at", "run_id"),
+        _latest_load(quality, "csv_quality_metrics", "serving", "processed_at", "pipeline_run_id"),
+        _latest_load(events, "csv_upload_events", "serving", "processed_at", "pipeline_run_id"),
+    ]
+    committed = manifests.where(F.col("exported_at").isNotNull()).groupBy("layer", "dataset").agg(
+        F.max(F.struct(F.col("exported_at").alias("at"), F.col("run_id").alias("run"))).alias("_n")
+    )
+    lake = committed.select(
+        F.col("dataset").alias("table_name"), "layer", F.col("_n.run").alias("latest_run_id"), F.col("_n.at").alias("latest_at")
+    )
+    out = ledgers[0]
+    for part in [*ledgers[1:], lake]:
+        out = out.unionByName(part)
+    return out.withColumn("age_seconds", duration_seconds(F.col("latest_at"), _ts(now)))

@@ -444,6 +444,7 @@ def _read_only_sql() -> dict[str, str]:
         "region_code_enrich": REGION_CODE_ENRICH_SQL,
         "upload_failure_reasons": UPLOAD_FAILURE_REASONS_SQL,
         "daily_run_volume": DAILY_RUN_VOLUME_SQL,
+        "serving_freshness": SERVING_FRESHNESS_SQL,
     }
 
 
@@ -492,6 +493,23 @@ DAILY_RUN_VOLUME_SQL = """SELECT CAST(started_at AS DATE) AS run_date, pipeline_
   CAST(sum(rows_extracted) AS BIGINT) AS rows_extracted, CAST(sum(rows_silver) AS BIGINT) AS rows_silver
 FROM pipeline_runs GROUP BY 1, 2"""
 
+# Newest load per serving ledger and per committed lake dataset; ties on
+# time go to the greatest run id.
+SERVING_FRESHNESS_SQL = f"""WITH loads AS (
+  SELECT 'pipeline_runs' AS table_name, 'serving' AS layer, run_id AS load_run, started_at AS load_at FROM pipeline_runs
+  UNION ALL SELECT 'csv_quality_metrics', 'serving', pipeline_run_id, processed_at FROM quality_metrics
+  UNION ALL SELECT 'csv_upload_events', 'serving', pipeline_run_id, processed_at FROM upload_events
+  UNION ALL SELECT dataset, layer, run_id, exported_at FROM snapshot_manifests),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, layer ORDER BY load_at DESC, load_run DESC) AS rn
+  FROM loads WHERE load_at IS NOT NULL),
+expected(table_name, layer) AS (VALUES ('pipeline_runs', 'serving'), ('csv_quality_metrics', 'serving'),
+  ('csv_upload_events', 'serving'))
+SELECT k.table_name, k.layer, r.load_run AS latest_run_id, r.load_at AS latest_at,
+  CAST(floor(epoch({NOW})) - floor(epoch(r.load_at)) AS BIGINT) AS age_seconds
+FROM (SELECT * FROM expected UNION SELECT DISTINCT dataset, layer FROM snapshot_manifests WHERE exported_at IS NOT NULL) k
+LEFT JOIN ranked r ON r.table_name = k.table_name AND r.layer = k.layer AND r.rn = 1"""
+
 PIPELINE_SQL = {
     "silver_backfill_for_date": SILVER_BACKFILL_FOR_DATE_SQL,
     "serving_rebuild": SERVING_REBUILD_SQL,
