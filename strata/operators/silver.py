@@ -68,7 +68,7 @@ def _rule(name: str, dtype: str) -> Column:
     return c
 
 
-def to_silver(bronze: DataFrame, ctx: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
+def to_silver(bronze: DataFrame, ctx: RunContext, keep: tuple[str, ...] = (), rename: dict[str, str] | None = None) -> DataFrame:
     """Clean a bronze extract into typed silver rows.
 
     Exact duplicate rows (nulls equal) are kept once, before any cleaning, so
@@ -77,8 +77,13 @@ def to_silver(bronze: DataFrame, ctx: RunContext, keep: tuple[str, ...] = ()) ->
     becomes the context's and ``_silver_processed_at`` is stamped. Columns in
     ``keep`` (for example a snapshot's ``run_id``) pass through and take part
     in deduplication, which then happens within each of their groups.
+    ``rename`` maps source column names onto the names the rules know (for
+    example ``customer`` to ``customer_email``), so a differently named
+    source gets the same cleaning.
     """
     deduped = bronze.dropDuplicates()
+    if rename:
+        deduped = deduped.withColumnsRenamed(rename)
     types = dict(deduped.dtypes)
     data_cols = [c for c in deduped.columns if c not in LINEAGE and c not in keep and c != SILVER_PROCESSED_AT]
     cols = [F.col(k) for k in keep]

@@ -93,13 +93,16 @@ def run_medallion(
     dataset: str = "demo",
     transforms: tuple = (),
     pipeline_name: str = SALES_PIPELINE,
+    rename: dict[str, str] | None = None,
 ) -> RunRecord:
     """Run the whole sales job for one extract and return its ledger record.
 
     ``source`` names the extract's origin (database, schema, table, query)
     for the manifests; ``transforms`` are extra ``DataFrame -> DataFrame``
-    steps applied to silver before the rollups. The ledger row is written
-    whatever happens, with status ``failed`` and the error on failure.
+    steps applied to silver before the rollups; ``rename`` maps source
+    column names onto the ones the cleaning rules know (bronze keeps the
+    source's names). The ledger row is written whatever happens, with status
+    ``failed`` and the error on failure.
     """
     spark = lake.spark
     record = RunRecord(ctx.run_id, pipeline_name, ctx.now)
@@ -114,7 +117,7 @@ def run_medallion(
         written = lake.read_uncommitted_run("bronze", dataset, ctx)
         lake.commit("bronze", dataset, ctx, written.columns, counts["rows"], source)
 
-        silver = to_silver(written, ctx)
+        silver = to_silver(written, ctx, rename=rename)
         for t in transforms:
             silver = silver.transform(t)
         missing_lineage, rules = checks.layer_check_metrics(silver)

@@ -201,3 +201,18 @@ def test_catalog_objects_of_a_lake_folder(spark, scratch):
     rows = cat.where("storage_layer = 'gold' AND object_format = 'parquet'").collect()
     assert rows and all(r.dataset_name.startswith("gold_") and len(r.checksum_sha256) == 64 for r in rows)
     assert all(r.partition_values["run_id"] == "run-a" for r in rows)
+
+
+def test_renamed_source_columns_get_the_same_cleaning(spark, scratch):
+    # Made-up rows of a source that names its columns differently.
+    rows = [(1, " lamp ", "home", "10", "2024-01-01", " a@x.io "), (2, "desk", "home", "5", "2024-01-01", "not-an-email")]
+    extract = spark.createDataFrame(rows, "id bigint, product_name string, category string, value string, order_date string, customer string")
+    lake, serving = Lake(spark, f"{scratch}/lake"), ServingStore(spark, f"{scratch}/serving")
+    rename = {"product_name": "name", "customer": "customer_email"}
+    record = medallion.run_medallion(extract, lake, serving, CTX, SOURCE, rename=rename)
+    assert record.status == "success"
+    assert set(lake.read_latest("bronze", "demo").columns) >= {"product_name", "customer"}
+    silver = {r.id: (r.name, r.customer_email) for r in lake.read_latest("silver", "demo").collect()}
+    assert silver == {1: ("lamp", "a@x.io"), 2: ("desk", None)}
+    daily = lake.read_latest("gold", "gold_daily").first()
+    assert (daily.order_count, daily.unique_customers, daily.total_revenue) == (2, 1, 15.0)
