@@ -51,16 +51,28 @@ def list_uploads(objects: DataFrame, prefix: str = UPLOAD_PREFIX, allow_anywhere
     return listed.select("source_key", "etag", "source_size", "source_last_modified", in_prefix.alias("in_prefix"))
 
 
-def objects_from_files(files: DataFrame, root: str, encoding: str = "UTF-8") -> DataFrame:
+def objects_from_files(files: DataFrame, root: str, encoding: str = "UTF-8", fingerprint: str = "md5") -> DataFrame:
     """Upload rows from a ``binaryFile`` scan of an upload folder: key
-    relative to ``root``, MD5 etag of the bytes, size, modified time and the
-    text decoded with ``encoding`` (a charset Spark's ``decode`` knows, such
-    as UTF-8, ISO-8859-1 or UTF-16)."""
+    relative to ``root``, etag, size, modified time and the text decoded
+    with ``encoding`` (a charset Spark's ``decode`` knows, such as UTF-8,
+    ISO-8859-1 or UTF-16).
+
+    ``fingerprint`` picks the etag: ``"md5"`` of the bytes (exact, reads
+    every byte twice) or ``"size_mtime"``, the MD5 of size and modification
+    time in milliseconds (cheap, but a rewrite with the same size within the
+    same millisecond looks unchanged)."""
+    if fingerprint == "md5":
+        etag = F.md5(F.col("content"))
+    elif fingerprint == "size_mtime":
+        millis = F.unix_millis(F.col("modificationTime"))
+        etag = F.md5(F.concat_ws(":", F.col("length").cast("string"), millis.cast("string")))
+    else:
+        raise ValueError(f"unknown fingerprint {fingerprint!r}; use 'md5' or 'size_mtime'")
     base = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), "^.*?" + _escape_regex(base.split("://")[-1]), "")
     return files.select(
         rel.alias("source_key"),
-        F.md5(F.col("content")).alias("etag"),
+        etag.alias("etag"),
         F.col("length").alias("source_size"),
         F.col("modificationTime").alias("source_last_modified"),
         F.decode(F.col("content"), encoding).alias("content"),

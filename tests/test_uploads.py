@@ -288,3 +288,8 @@ def test_objects_from_files_decodes_the_given_charset(spark, scratch):
     assert row.etag == hashlib.md5(data).hexdigest()
     assert row.source_size == len(data)
     assert row.content == "name,city\nJosé,Málaga\n"
+    cheap = uploads.objects_from_files(files, root, "ISO-8859-1", fingerprint="size_mtime").first()
+    millis = int(os.path.getmtime(os.path.join(folder, "latin.csv")) * 1000)
+    assert cheap.etag == hashlib.md5(f"{len(data)}:{millis}".encode()).hexdigest()
+    with pytest.raises(ValueError):
+        uploads.objects_from_files(files, root, fingerprint="crc")
