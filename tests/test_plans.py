@@ -49,3 +49,17 @@ def test_lookup_is_broadcast_after_size_check(spark, sf001):
 def test_null_ids_bypass_the_anti_join(spark, sf001):
     text = plan_text(jobs.snapshot_new_rows(spark, sf001))
     assert "Union" in text and "LeftAnti" in text
+
+
+def test_upload_records_meet_small_file_tables_by_broadcast(spark, sf001):
+    from strata.operators import uploads
+
+    parsed = uploads.parse_and_materialize(jobs._listed_objects(spark, sf001))
+    assert parsed.small
+    recs = uploads.records(parsed)
+    schemas = uploads.file_schemas(parsed.files, uploads.cells(recs))
+    text = plan_text(uploads.typed_records(recs, schemas, parsed.small))
+    # Records meet the file headers and the file schemas without a shuffle;
+    # only per-file tables (names and inferred types) may be sort-merged.
+    assert text.count("BroadcastHashJoin Inner") >= 2
+    assert "SortMergeJoin Inner" not in text

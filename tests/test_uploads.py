@@ -293,3 +293,34 @@ def test_objects_from_files_decodes_the_given_charset(spark, scratch):
     assert cheap.etag == hashlib.md5(f"{len(data)}:{millis}".encode()).hexdigest()
     with pytest.raises(ValueError):
         uploads.objects_from_files(files, root, fingerprint="crc")
+
+
+def test_shuffled_file_joins_give_the_same_rows(spark, objects, monkeypatch):
+    def snapshot(result):
+        _, rows, metrics = result
+        return sorted(map(tuple, rows.drop("source_last_modified").collect())), sorted(map(tuple, metrics.collect()))
+
+    broadcast = snapshot(uploads.clean_uploads(objects))
+    monkeypatch.setattr(uploads, "FILE_BROADCAST_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not uploads.parse_and_materialize(objects).small
+        shuffled = snapshot(uploads.clean_uploads(objects))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == broadcast
+
+
+def test_one_large_file_is_cleaned_whole(spark):
+    # Made-up upload: one file far larger than the others, with repeats and
+    # empty rows, against the brute-force cleaner.
+    body = "".join(f"{i % 997},name {i % 1013},{(i * 7) % 50}.5\n" if i % 211 else ",,\n" for i in range(20000))
+    big = "id,name,amount\n" + body
+    rows = [("csv_upload/big.csv", "e-big", len(big), T0, big), ("csv_upload/small.csv", "e-small", 9, T0, "a\n1\n2\n1\n")]
+    objs = spark.createDataFrame(rows, "source_key string, etag string, source_size bigint, source_last_modified timestamp, content string")
+    _, out, metrics = uploads.clean_uploads(objs)
+    got = {r.source_key: (r.raw_rows, r.cleaned_rows, r.dropped_rows, r.duplicate_rows, r.null_cells) for r in metrics.collect()}
+    assert got["csv_upload/big.csv"] == py_clean(big)["metrics"]
+    assert got["csv_upload/small.csv"] == py_clean("a\n1\n2\n1\n")["metrics"]
+    numbers = sorted(r.row_number for r in out.where("source_key = 'csv_upload/big.csv'").select("row_number").collect())
+    assert numbers == list(range(1, py_clean(big)["metrics"][1] + 1))
