@@ -165,3 +165,74 @@ def snapshot_delta(snapshots: DataFrame, manifests: DataFrame, layer: str = "bro
         F.col("old_rows").cast("bigint").alias("old_rows"),
         (F.col("new_rows") - F.col("old_rows")).cast("bigint").alias("difference"),
     )
+
+
+# Committed runs above this count are not broadcast to the row scan.
+RUN_BROADCAST_LIMIT = 100_000
+
+
+def run_sequence(manifests: DataFrame, layer: str = "bronze", dataset: str = "demo") -> list[RunRef]:
+    """Every committed run, oldest first (date, then export time with
+    missing times first, then run id). Reads manifests only."""
+    runs = committed_runs(manifests, layer, dataset)
+    order = [F.col("dt").asc(), F.col("exported_at").asc_nulls_first(), F.col("run_id").asc()]
+    return [RunRef(r["dt"], r["run_id"], r["exported_at"]) for r in runs.orderBy(*order).collect()]
+
+
+def snapshot_changes(snapshots: DataFrame, manifests: DataFrame, columns: tuple[str, ...], layer: str = "bronze",
+                     dataset: str = "demo", key: str = "id") -> DataFrame:
+    """Per committed run: how its rows changed against the run before it.
+
+    A key's rows in a run are compared as a multiset of row versions (the
+    ``columns`` of each row, lineage excluded): ``added_ids`` are keys only
+    in the run, ``removed_ids`` only in the previous run, ``changed_ids`` in
+    both with different versions or copies, ``unchanged_ids`` in both alike.
+    Rows with a null key are counted apart. The oldest run has no previous
+    run, so all its keys are added.
+
+    Each row is read once and cast into two roles, "new" for its own run and
+    "old" for the next one; three aggregations (per key version, per key,
+    per run) then give every count, so no two snapshots are joined and a key
+    with many rows is combined map-side.
+    """
+    spark = snapshots.sparkSession
+    runs = run_sequence(manifests, layer, dataset)
+    seq_rows = [
+        (i + 1, r.dt, r.run_id, runs[i - 1].run_id if i > 0 else None) for i, r in enumerate(runs)
+    ]
+    seq = spark.createDataFrame(seq_rows, "seq int, snapshot_dt date, run_id string, previous_run_id string")
+    seq_side = F.broadcast(seq) if len(seq_rows) <= RUN_BROADCAST_LIMIT else seq
+    on = (F.col(SNAPSHOT_DATE) == F.col("_s_dt")) & (F.col(SNAPSHOT_RUN) == F.col("_s_run"))
+    tagged = snapshots.join(
+        seq_side.select(F.col("seq"), F.col("snapshot_dt").alias("_s_dt"), F.col("run_id").alias("_s_run")), on, "inner"
+    )
+    cols = [c for c in columns if c in snapshots.columns]
+    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    roles = F.array(
+        F.struct(F.col("seq").alias("pair"), F.lit(1).alias("new"), F.lit(0).alias("old")),
+        F.struct((F.col("seq") + 1).alias("pair"), F.lit(0).alias("new"), F.lit(1).alias("old")),
+    )
+    cast = tagged.select(F.col(key).alias("_key"), version.alias("_v"), F.inline(roles))
+    per_version = cast.groupBy("pair", "_key", "_v").agg(F.sum("new").alias("n_new"), F.sum("old").alias("n_old"))
+    per_key = per_version.groupBy("pair", "_key").agg(
+        F.sum("n_new").alias("rows"),
+        F.max(F.col("n_new") > 0).alias("has_new"),
+        F.max(F.col("n_old") > 0).alias("has_old"),
+        F.max(F.col("n_new") != F.col("n_old")).alias("differs"),
+    )
+    keyed = F.col("_key").isNotNull()
+    new, old, differs = F.col("has_new"), F.col("has_old"), F.col("differs")
+    per_run = per_key.groupBy("pair").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(~keyed, F.col("rows")).otherwise(0)).alias("null_key_rows"),
+        F.count_if(keyed & new & ~old).alias("added_ids"),
+        F.count_if(keyed & old & ~new).alias("removed_ids"),
+        F.count_if(keyed & new & old & differs).alias("changed_ids"),
+        F.count_if(keyed & new & old & ~differs).alias("unchanged_ids"),
+    )
+    counts = ["row_count", "null_key_rows", "added_ids", "removed_ids", "changed_ids", "unchanged_ids"]
+    joined = seq_side.join(per_run, seq_side["seq"] == per_run["pair"], "left")
+    return joined.select(
+        "run_id", "snapshot_dt", "previous_run_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )

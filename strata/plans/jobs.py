@@ -225,6 +225,13 @@ def snapshot_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_new_rows(snaps, mans, BRONZE_LAYER, SALES_DATASET)
 
 
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed bronze snapshot: ids added, removed, changed and
+    unchanged against the snapshot before it."""
+    snaps, mans = sales_tables(spark, tables_dir)
+    return snapshots.snapshot_changes(snaps, mans, SALES_SOURCE_COLUMNS, BRONZE_LAYER, SALES_DATASET)
+
+
 def snapshot_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, mans = sales_tables(spark, tables_dir)
     return snapshots.snapshot_delta(snaps, mans, BRONZE_LAYER, SALES_DATASET)

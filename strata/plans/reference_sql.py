@@ -445,6 +445,7 @@ def _read_only_sql() -> dict[str, str]:
         "upload_failure_reasons": UPLOAD_FAILURE_REASONS_SQL,
         "daily_run_volume": DAILY_RUN_VOLUME_SQL,
         "serving_freshness": SERVING_FRESHNESS_SQL,
+        "snapshot_changes": SNAPSHOT_CHANGES_SQL,
     }
 
 
@@ -510,6 +511,34 @@ SELECT k.table_name, k.layer, r.load_run AS latest_run_id, r.load_at AS latest_a
 FROM (SELECT * FROM expected UNION SELECT DISTINCT dataset, layer FROM snapshot_manifests WHERE exported_at IS NOT NULL) k
 LEFT JOIN ranked r ON r.table_name = k.table_name AND r.layer = k.layer AND r.rn = 1"""
 
+# Per committed bronze run against the run before it: each id's rows are
+# compared as a multiset of row values (lineage columns excluded).
+_ROW_COLS = "id, name, category, value, quantity, order_date, region, status, customer_email, notes, created_at"
+SNAPSHOT_CHANGES_SQL = f"""WITH runs AS (
+  SELECT dt, run_id, max(exported_at) AS exported_at FROM snapshot_manifests
+  WHERE layer = 'bronze' AND dataset = 'demo' GROUP BY dt, run_id),
+seq AS (SELECT dt, run_id, row_number() OVER (ORDER BY dt, exported_at NULLS FIRST, run_id) AS seq FROM runs),
+seqp AS (SELECT s.*, p.run_id AS previous_run_id FROM seq s LEFT JOIN seq p ON p.seq = s.seq - 1),
+snap_rows AS (SELECT q.seq, {_ROW_COLS} FROM sales_snapshots s JOIN seq q ON s.snapshot_dt = q.dt AND s.run_id = q.run_id),
+versions AS (
+  SELECT seq AS pair, {_ROW_COLS}, count(*) AS n_new, 0 AS n_old FROM snap_rows GROUP BY seq, {_ROW_COLS}
+  UNION ALL
+  SELECT seq + 1 AS pair, {_ROW_COLS}, 0 AS n_new, count(*) AS n_old FROM snap_rows GROUP BY seq, {_ROW_COLS}),
+per_version AS (SELECT pair, id, sum(n_new) AS n_new, sum(n_old) AS n_old FROM versions GROUP BY pair, {_ROW_COLS}),
+per_key AS (SELECT pair, id, sum(n_new) AS n_rows, bool_or(n_new > 0) AS has_new, bool_or(n_old > 0) AS has_old,
+  bool_or(n_new <> n_old) AS differs FROM per_version GROUP BY pair, id),
+per_run AS (SELECT pair, sum(n_rows) AS row_count, sum(n_rows) FILTER (WHERE id IS NULL) AS null_key_rows,
+  count(*) FILTER (WHERE id IS NOT NULL AND has_new AND NOT has_old) AS added_ids,
+  count(*) FILTER (WHERE id IS NOT NULL AND has_old AND NOT has_new) AS removed_ids,
+  count(*) FILTER (WHERE id IS NOT NULL AND has_new AND has_old AND differs) AS changed_ids,
+  count(*) FILTER (WHERE id IS NOT NULL AND has_new AND has_old AND NOT differs) AS unchanged_ids
+  FROM per_key GROUP BY pair)
+SELECT s.run_id, s.dt AS snapshot_dt, s.previous_run_id,
+  CAST(coalesce(p.row_count, 0) AS BIGINT) AS row_count, CAST(coalesce(p.null_key_rows, 0) AS BIGINT) AS null_key_rows,
+  CAST(coalesce(p.added_ids, 0) AS BIGINT) AS added_ids, CAST(coalesce(p.removed_ids, 0) AS BIGINT) AS removed_ids,
+  CAST(coalesce(p.changed_ids, 0) AS BIGINT) AS changed_ids, CAST(coalesce(p.unchanged_ids, 0) AS BIGINT) AS unchanged_ids
+FROM seqp s LEFT JOIN per_run p ON p.pair = s.seq"""
+
 PIPELINE_SQL = {
     "silver_backfill_for_date": SILVER_BACKFILL_FOR_DATE_SQL,
     "serving_rebuild": SERVING_REBUILD_SQL,
