@@ -70,3 +70,50 @@ def test_empty_dataset(spark):
     assert S.partition_dates(mans, "bronze", "demo").count() == 0
     d = S.snapshot_delta(snaps, mans).first()
     assert (d.new_rows, d.old_rows, d.difference) == (0, 0, 0)
+
+
+def _brute_changes(snaps, order):
+    """Per run in ``order``: (previous run, rows, null-key rows, added,
+    removed, changed, unchanged), comparing each key's rows as multisets."""
+    from collections import Counter
+
+    def by_key(run):
+        out = {}
+        for d, r, k, v in snaps:
+            if r == run and k is not None:
+                out.setdefault(k, Counter())[v] += 1
+        return out
+
+    result, prev = {}, None
+    for run in order:
+        new, old = by_key(run), by_key(prev) if prev else {}
+        rows = sum(1 for s in snaps if s[1] == run)
+        nulls = sum(1 for s in snaps if s[1] == run and s[2] is None)
+        both = new.keys() & old.keys()
+        result[run] = (prev, rows, nulls, len(new.keys() - old.keys()), len(old.keys() - new.keys()),
+                       sum(1 for k in both if new[k] != old[k]), sum(1 for k in both if new[k] == old[k]))
+        prev = run
+    return result
+
+
+def test_snapshot_changes_against_brute_force(spark):
+    # Made-up snapshots: a key with many repeated rows, null keys, a changed
+    # copy count, an empty committed run and an uncommitted newer run.
+    snaps = (
+        [(D1, "r1", 1, "a")] * 50 + [(D1, "r1", 2, "b"), (D1, "r1", 3, "c"), (D1, "r1", None, "n"), (D1, "r1", None, "n")]
+        + [(D2, "r2", 1, "a")] * 49 + [(D2, "r2", 2, "b2"), (D2, "r2", 4, "d"), (D2, "r2", None, "n")]
+        + [(D2, "r4", 1, "a")] * 49 + [(D2, "r4", 2, "b2"), (D2, "r4", 4, "d"), (D2, "r4", 5, None)]
+        + [(D2, "r9", 7, "x")]
+    )
+    mans = spark.createDataFrame(
+        [("bronze", "demo", D1, "r1", ts(1)), ("bronze", "demo", D2, "r2", ts(2)), ("bronze", "demo", D2, "r3", ts(3)),
+         ("bronze", "demo", D2, "r4", ts(4)), ("silver", "demo", D2, "r9", ts(9))],
+        MAN,
+    )
+    frame = spark.createDataFrame(snaps, "snapshot_dt date, run_id string, id bigint, v string")
+    got = {r.run_id: (r.previous_run_id, r.row_count, r.null_key_rows, r.added_ids, r.removed_ids, r.changed_ids, r.unchanged_ids)
+           for r in S.snapshot_changes(frame, mans, ("id", "v")).collect()}
+    want = _brute_changes(snaps, ["r1", "r2", "r3", "r4"])
+    assert got == want
+    assert got["r2"] == ("r1", 52, 1, 1, 1, 2, 0)
+    assert got["r3"] == ("r2", 0, 0, 0, 3, 0, 0)
