@@ -560,3 +560,9 @@ def serving_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "snapshot_manifests"),
         current_context(spark).now,
     )
+
+
+def upload_file_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload key: versions, attempts, outcomes, rows loaded and the
+    latest attempt's status and error."""
+    return monitoring.upload_file_history(_ledger(spark, tables_dir, "upload_events"))

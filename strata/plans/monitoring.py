@@ -240,3 +240,32 @@ def serving_freshness(runs: DataFrame, quality: DataFrame, events: DataFrame, ma
     for part in [*ledgers[1:], lake]:
         out = out.unionByName(part)
     return out.withColumn("age_seconds", duration_seconds(F.col("latest_at"), _ts(now)))
+
+
+def upload_file_history(events: DataFrame) -> DataFrame:
+    """Per upload key: distinct versions (etags) seen, attempts, successes,
+    failures, rows loaded by successful attempts, first and last processing
+    time, and the status and error text of the latest attempt (latest
+    processing time, then greatest run id, etag, status and error, with
+    missing values lowest). One partial aggregation, so a key with a very
+    long history is combined map-side."""
+    latest = F.max(F.struct("processed_at", "pipeline_run_id", "etag", "status", "error_message"))
+    ok = F.col("status") == "success"
+    agg = events.groupBy("source_key").agg(
+        F.count_distinct("etag").alias("versions"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(ok).alias("successes"),
+        F.count_if(F.col("status") == "failed").alias("failures"),
+        F.sum(F.when(ok, F.col("row_count"))).alias("rows_loaded"),
+        F.min("processed_at").alias("first_processed_at"),
+        F.max("processed_at").alias("last_processed_at"),
+        latest.alias("_last"),
+    )
+    return agg.select(
+        "source_key",
+        *[F.col(c).cast("bigint").alias(c) for c in ("versions", "attempts", "successes", "failures", "rows_loaded")],
+        "first_processed_at",
+        "last_processed_at",
+        F.col("_last.status").alias("last_status"),
+        F.col("_last.error_message").alias("last_error"),
+    )

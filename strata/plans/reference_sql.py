@@ -446,6 +446,7 @@ def _read_only_sql() -> dict[str, str]:
         "daily_run_volume": DAILY_RUN_VOLUME_SQL,
         "serving_freshness": SERVING_FRESHNESS_SQL,
         "snapshot_changes": SNAPSHOT_CHANGES_SQL,
+        "upload_file_history": UPLOAD_FILE_HISTORY_SQL,
     }
 
 
@@ -539,6 +540,19 @@ SELECT s.run_id, s.dt AS snapshot_dt, s.previous_run_id,
   CAST(coalesce(p.changed_ids, 0) AS BIGINT) AS changed_ids, CAST(coalesce(p.unchanged_ids, 0) AS BIGINT) AS unchanged_ids
 FROM seqp s LEFT JOIN per_run p ON p.pair = s.seq"""
 
+# Per upload key over the event ledger; the latest attempt is the greatest
+# (processed_at, run id, etag, status, error), missing values lowest.
+UPLOAD_FILE_HISTORY_SQL = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_key ORDER BY processed_at DESC NULLS LAST,
+    pipeline_run_id DESC NULLS LAST, etag DESC NULLS LAST, status DESC NULLS LAST, error_message DESC NULLS LAST) AS rn
+  FROM upload_events)
+SELECT source_key, CAST(count(DISTINCT etag) AS BIGINT) AS versions, CAST(count(*) AS BIGINT) AS attempts,
+  CAST(count_if(status = 'success') AS BIGINT) AS successes, CAST(count_if(status = 'failed') AS BIGINT) AS failures,
+  CAST(sum(row_count) FILTER (WHERE status = 'success') AS BIGINT) AS rows_loaded,
+  min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at,
+  max(status) FILTER (WHERE rn = 1) AS last_status, max(error_message) FILTER (WHERE rn = 1) AS last_error
+FROM ranked GROUP BY source_key"""
+
 PIPELINE_SQL = {
     "silver_backfill_for_date": SILVER_BACKFILL_FOR_DATE_SQL,
     "serving_rebuild": SERVING_REBUILD_SQL,
