@@ -333,18 +333,20 @@ def infer_types(cell_rows: DataFrame) -> DataFrame:
     return agg.select("source_key", "position", kind.alias("inferred_type"))
 
 
-def column_types(files: DataFrame, cell_rows: DataFrame) -> DataFrame:
-    """Per parseable file and column: position, name and inferred type."""
+def column_types(files: DataFrame, cell_rows: DataFrame, small: bool = False) -> DataFrame:
+    """Per parseable file and column: position, name and inferred type.
+    With ``small`` (few files) the inferred types are broadcast to the
+    header names instead of both being shuffled."""
     names = header_names(parseable(files)).select("source_key", "position", "column_name")
-    types = infer_types(cell_rows)
+    types = broadcast_when(infer_types(cell_rows), small)
     return names.join(types, ["source_key", "position"], "left").withColumn(
         "inferred_type", F.coalesce(F.col("inferred_type"), F.lit("double"))
     )
 
 
-def file_schemas(files: DataFrame, cell_rows: DataFrame) -> DataFrame:
+def file_schemas(files: DataFrame, cell_rows: DataFrame, small: bool = False) -> DataFrame:
     """Per parseable file: ordered column names and inferred types."""
-    cols = column_types(files, cell_rows)
+    cols = column_types(files, cell_rows, small)
     return cols.groupBy("source_key").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("columns")
     )
@@ -466,7 +468,7 @@ def clean_uploads(objects: DataFrame, drop_empty: bool = True, sep: str = ",") -
     parsed = parse_and_materialize(objects, sep)
     recs = records(parsed)
     cell_rows = cells(recs)
-    schemas = file_schemas(parsed.files, cell_rows)
+    schemas = file_schemas(parsed.files, cell_rows, parsed.small)
     typed = typed_records(recs, schemas, parsed.small)
     rows, counts = clean(typed, drop_empty)
     return parsed.files, rows, quality_metrics(parsed.files, counts)

@@ -498,7 +498,7 @@ def csv_header_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
     cell_rows = uploads.cells(uploads.records(parsed))
-    return uploads.column_types(parsed.files, cell_rows).select("source_key", "column_name", "inferred_type")
+    return uploads.column_types(parsed.files, cell_rows, parsed.small).select("source_key", "column_name", "inferred_type")
 
 
 def csv_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def test_upload_records_meet_small_file_tables_by_broadcast(spark, sf001):
     parsed = uploads.parse_and_materialize(jobs._listed_objects(spark, sf001))
     assert parsed.small
     recs = uploads.records(parsed)
-    schemas = uploads.file_schemas(parsed.files, uploads.cells(recs))
+    schemas = uploads.file_schemas(parsed.files, uploads.cells(recs), parsed.small)
     text = plan_text(uploads.typed_records(recs, schemas, parsed.small))
-    # Records meet the file headers and the file schemas without a shuffle;
-    # only per-file tables (names and inferred types) may be sort-merged.
-    assert text.count("BroadcastHashJoin Inner") >= 2
-    assert "SortMergeJoin Inner" not in text
+    # Records meet the file headers and the file schemas without a shuffle,
+    # and header names meet inferred types the same way.
+    assert text.count("BroadcastHashJoin") >= 3
+    assert "SortMergeJoin" not in text
