@@ -126,9 +126,11 @@ def new_rows(new: DataFrame, old: DataFrame, key: str = "id") -> DataFrame:
     keys always count as new.
 
     Null-key rows bypass the join: they can never match, and shuffled by key
-    they would all land in the one partition that null hashes to.
+    they would all land in the one partition that null hashes to. The old
+    side is reduced to distinct keys (combined map-side) first, so a key
+    with very many old rows sends one row to the join, not all of them.
     """
-    old_keys = old.select(F.col(key).alias("_old_key")).where(F.col("_old_key").isNotNull())
+    old_keys = old.select(F.col(key).alias("_old_key")).where(F.col("_old_key").isNotNull()).distinct()
     keyed = new.where(F.col(key).isNotNull())
     unmatched = keyed.join(old_keys, keyed[key] == old_keys["_old_key"], "left_anti")
     return unmatched.unionByName(new.where(F.col(key).isNull()))
