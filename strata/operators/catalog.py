@@ -60,9 +60,12 @@ def catalog_listing(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_lake_objects(spark: SparkSession, lake_root: str, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
+def list_lake_objects(spark: SparkSession, lake_root: str, layers: tuple[str, ...] = ("bronze", "silver", "gold"),
+                      checksums: bool = True) -> DataFrame:
     """Listing of a lake folder with one subfolder per layer, plus the
-    SHA-256 of each file's bytes."""
+    SHA-256 of each file's bytes. With ``checksums`` false the checksum is
+    null and only file metadata is read (the scan prunes the bytes), which
+    keeps a catalogue of a very large lake cheap."""
     frames = []
     for layer in layers:
         base = f"{lake_root.rstrip('/')}/{layer}"
@@ -78,7 +81,7 @@ def list_lake_objects(spark: SparkSession, lake_root: str, layers: tuple[str, ..
                 rel.alias("object_key"),
                 F.col("length").alias("object_size_bytes"),
                 F.col("modificationTime").alias("last_modified"),
-                F.sha2(F.col("content"), 256).alias("checksum_sha256"),
+                (F.sha2(F.col("content"), 256) if checksums else F.lit(None).cast("string")).alias("checksum_sha256"),
             )
         )
     if not frames:
@@ -120,7 +123,8 @@ def layer_inventory(listing: DataFrame, expected: tuple[tuple[str, str], ...] =
     )
 
 
-def catalog_objects(spark: SparkSession, lake_root: str) -> DataFrame:
+def catalog_objects(spark: SparkSession, lake_root: str, checksums: bool = True) -> DataFrame:
     """Catalogue of a lake folder: one row per file with dataset, layer,
-    format, size, time, partition values and the SHA-256 of its bytes."""
-    return catalog_listing(list_lake_objects(spark, lake_root))
+    format, size, time, partition values and the SHA-256 of its bytes (null
+    with ``checksums`` false)."""
+    return catalog_listing(list_lake_objects(spark, lake_root, checksums=checksums))

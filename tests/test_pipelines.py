@@ -4,8 +4,10 @@ surviving a restart."""
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import datetime as dt
+import io
 import glob
 import os
 
@@ -201,6 +203,16 @@ def test_catalog_objects_of_a_lake_folder(spark, scratch):
     rows = cat.where("storage_layer = 'gold' AND object_format = 'parquet'").collect()
     assert rows and all(r.dataset_name.startswith("gold_") and len(r.checksum_sha256) == 64 for r in rows)
     assert all(r.partition_values["run_id"] == "run-a" for r in rows)
+    cheap = catalog_objects(spark, lake.root, checksums=False)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        cheap.explain()
+    plan = buf.getvalue()
+    assert "ReadSchema" in plan and "content" not in plan
+    by_key = {r.object_key: r for r in cheap.where("storage_layer = 'gold' AND object_format = 'parquet'").collect()}
+    assert set(by_key) == {r.object_key for r in rows}
+    assert all(by_key[r.object_key].object_size_bytes == r.object_size_bytes and by_key[r.object_key].checksum_sha256 is None
+               for r in rows)
 
 
 def test_renamed_source_columns_get_the_same_cleaning(spark, scratch):
