@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 _BASE = "order_count bigint, total_revenue double, avg_order_value double, total_quantity bigint"
 _DISTINCT = "unique_customers bigint, unique_regions bigint, unique_categories bigint"
@@ -154,15 +155,16 @@ class ServingStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _hadoop_path(self, table: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf), p
-
     def exists(self, table: str) -> bool:
-        fs, p = self._hadoop_path(table)
-        return bool(fs.exists(p))
+        """Whether the table's folder exists. Opening a Parquet source
+        checks its path at once, so a missing folder fails right here."""
+        try:
+            self.spark.read.schema(self.specs[table].schema).parquet(self.path(table))
+        except AnalysisException as exc:
+            if (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                return False
+            raise
+        return True
 
     def create_if_missing(self, table: str) -> None:
         """Create an empty table with its serving schema."""
