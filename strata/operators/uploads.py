@@ -474,6 +474,38 @@ def clean_uploads(objects: DataFrame, drop_empty: bool = True, sep: str = ",") -
     return parsed.files, rows, quality_metrics(parsed.files, counts)
 
 
+def column_profile(parsed: ParsedUploads, relative_error: float = 0.02) -> DataFrame:
+    """Per parseable file and column: name, inferred type, cells, null cells
+    (empty or NA tokens after stripping), an estimate of distinct non-null
+    values (HyperLogLog++, ``relative_error``) and the shortest and longest
+    stripped value. All raw records count, before empty rows or duplicates
+    are dropped. One partial aggregation per (file, column), so a huge file
+    or column is combined map-side."""
+    cell_rows = cells(records(parsed))
+    v = F.col("value")
+    stats = cell_rows.groupBy("source_key", "position").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(v.isNull()).alias("null_cells"),
+        F.approx_count_distinct(v, relative_error).alias("distinct_estimate"),
+        F.min(F.length(v)).alias("min_length"),
+        F.max(F.length(v)).alias("max_length"),
+    )
+    cols = column_types(parsed.files, cell_rows, parsed.small)
+    joined = cols.join(broadcast_when(stats, parsed.small), ["source_key", "position"], "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "source_key",
+        "position",
+        "column_name",
+        "inferred_type",
+        F.coalesce(F.col("cells"), zero).cast("bigint").alias("cells"),
+        F.coalesce(F.col("null_cells"), zero).cast("bigint").alias("null_cells"),
+        F.coalesce(F.col("distinct_estimate"), zero).cast("bigint").alias("distinct_estimate"),
+        F.col("min_length").cast("int").alias("min_length"),
+        F.col("max_length").cast("int").alias("max_length"),
+    )
+
+
 def phone_rows(rows: DataFrame, column: str = "phone") -> DataFrame:
     """Cleaned rows of files with a ``phone`` column: the value as text and
     with only digits and '+' kept."""

@@ -566,3 +566,9 @@ def upload_file_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload key: versions, attempts, outcomes, rows loaded and the
     latest attempt's status and error."""
     return monitoring.upload_file_history(_ledger(spark, tables_dir, "upload_events"))
+
+
+def csv_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file and column: name, inferred type, cells, nulls,
+    estimated distinct values and value lengths."""
+    return uploads.column_profile(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)))

@@ -324,3 +324,22 @@ def test_one_large_file_is_cleaned_whole(spark):
     assert got["csv_upload/small.csv"] == py_clean("a\n1\n2\n1\n")["metrics"]
     numbers = sorted(r.row_number for r in out.where("source_key = 'csv_upload/big.csv'").select("row_number").collect())
     assert numbers == list(range(1, py_clean(big)["metrics"][1] + 1))
+
+
+def test_column_profile_matches_brute_force(spark, objects):
+    got = {(r.source_key, r.position): r for r in uploads.column_profile(uploads.parse_and_materialize(objects)).collect()}
+    for key, text in FILES.items():
+        header, recs = py_parse(text)
+        if header is None or any(len(x) > len(header) for x in recs):
+            assert not any(k == key for k, _ in got), key
+            continue
+        names, kinds = py_clean(text)["names"], py_clean(text)["kinds"]
+        for i, name in enumerate(names):
+            values = [py_cell(r[i] if i < len(r) else None) for r in recs]
+            present = [v for v in values if v is not None]
+            r = got[(key, i)]
+            assert (r.column_name, r.inferred_type) == (name, kinds[i]), (key, i)
+            assert (r.cells, r.null_cells) == (len(values), len(values) - len(present)), (key, i)
+            assert r.distinct_estimate == len(set(present)), (key, i)
+            assert r.min_length == (min(map(len, present)) if present else None), (key, i)
+            assert r.max_length == (max(map(len, present)) if present else None), (key, i)
