@@ -140,7 +140,7 @@ class Lake:
         return self.spark.createDataFrame([], "snapshot_dt date, run_id string")
 
     def read_latest(self, layer: str, dataset: str) -> DataFrame:
-        """The newest committed run of a dataset (W2), or an empty frame."""
+        """The newest committed run of a dataset, or an empty frame."""
         runs = snap.newest_runs(self.manifests(), layer, dataset, 1)
         return self.read_runs(layer, dataset, runs) or self._empty()
 

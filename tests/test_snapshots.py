@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from strata.operators import snapshots as S
 
 UTC = dt.timezone.utc
@@ -117,3 +120,21 @@ def test_snapshot_changes_against_brute_force(spark):
     assert got == want
     assert got["r2"] == ("r1", 52, 1, 1, 1, 2, 0)
     assert got["r3"] == ("r2", 0, 0, 0, 3, 0, 0)
+
+
+# Generated snapshots: up to four runs over a few ids (null included) and
+# values, with only some runs committed.
+_snap_row = st.tuples(st.sampled_from(["r1", "r2", "r3", "r4"]), st.sampled_from([1, 2, 3, None]), st.sampled_from(["a", "b", None]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_snap_row, max_size=30), committed=st.sets(st.sampled_from(["r1", "r2", "r3", "r4"]), min_size=1))
+def test_snapshot_changes_property(spark, rows, committed):
+    day = {"r1": D1, "r2": D1, "r3": D2, "r4": D2}
+    snaps = [(day[r], r, k, v) for r, k, v in rows]
+    order = sorted(committed, key=lambda r: (day[r], r))
+    mans = spark.createDataFrame([("bronze", "demo", day[r], r, ts(1)) for r in order], MAN)
+    frame = spark.createDataFrame(snaps, "snapshot_dt date, run_id string, id bigint, v string")
+    got = {r.run_id: (r.previous_run_id, r.row_count, r.null_key_rows, r.added_ids, r.removed_ids, r.changed_ids, r.unchanged_ids)
+           for r in S.snapshot_changes(frame, mans, ("id", "v")).collect()}
+    assert got == _brute_changes(snaps, order)
