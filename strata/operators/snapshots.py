@@ -16,6 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Committed runs above this count are not broadcast to the row scan.
+RUN_BROADCAST_LIMIT = 100_000
+
 # Column names of the snapshot tables as stored (date and run of each row).
 SNAPSHOT_DATE = "snapshot_dt"
 SNAPSHOT_RUN = "run_id"
@@ -112,11 +115,15 @@ def read_run(snapshots: DataFrame, manifests: DataFrame, run_id: str | None, lay
 
 def committed_rows(snapshots: DataFrame, manifests: DataFrame, layer: str = "bronze", dataset: str = "demo",
                    date_col: str = SNAPSHOT_DATE, run_col: str = SNAPSHOT_RUN) -> DataFrame:
-    """Rows of every committed run. A semi join against the committed runs;
-    the planner broadcasts that side only when its statistics are small."""
+    """Rows of every committed run. A semi join against the committed runs,
+    which are counted first and broadcast up to ``RUN_BROADCAST_LIMIT``: every
+    run is a heavy key of the snapshot table, so a shuffled join would put a
+    whole run into one task."""
     runs = committed_runs(manifests, layer, dataset).select(
         F.col("dt").alias("_m_dt"), F.col("run_id").alias("_m_run")
     )
+    if runs.count() <= RUN_BROADCAST_LIMIT:
+        runs = F.broadcast(runs)
     cond = (F.col(date_col) == F.col("_m_dt")) & (F.col(run_col) == F.col("_m_run"))
     return snapshots.join(runs, cond, "left_semi")
 
@@ -169,9 +176,6 @@ def snapshot_delta(snapshots: DataFrame, manifests: DataFrame, layer: str = "bro
     )
 
 
-# Committed runs above this count are not broadcast to the row scan.
-RUN_BROADCAST_LIMIT = 100_000
-
 
 def run_sequence(manifests: DataFrame, layer: str = "bronze", dataset: str = "demo") -> list[RunRef]:
     """Every committed run, oldest first (date, then export time with
