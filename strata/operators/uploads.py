@@ -148,21 +148,33 @@ class ParsedUploads:
         return self.file_count <= FILE_BROADCAST_LIMIT
 
 
-def split_records(objects: DataFrame, sep: str = ",") -> DataFrame:
-    """One row per CSV record of every file, in file order.
-
-    ``line`` 0 is the header line and 1..n the data records; ``fields`` are
-    the record's field texts. A file without any record (empty or blank
-    lines only) keeps one row with null ``line`` and ``fields``, so it is
-    still seen. The file text is split right away, so everything after this
-    step works on records, not on whole files. ``sep`` is the field
-    separator (one character).
+def split_text(objects: DataFrame) -> DataFrame:
+    """One row per CSV record text of every file, in file order.
+
+    ``line`` 0 is the header line and 1..n the data records; ``record`` is
+    the record's raw text. A file without any record (empty or blank lines
+    only) keeps one row with null ``line`` and ``record``, so it is still
+    seen. Finding record boundaries needs the quote state from the start of
+    the file, so this step is one task per file; everything after it works
+    on records.
     """
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     exploded = objects.select(
-        *FILE_COLUMNS, F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_pos", "_text")
+        *FILE_COLUMNS, F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_pos", "record")
     )
-    return exploded.select(*FILE_COLUMNS, F.col("_pos").cast("bigint").alias("line"), _fields(F.col("_text"), sep).alias("fields"))
+    return exploded.select(*FILE_COLUMNS, F.col("_pos").cast("bigint").alias("line"), "record")
+
+
+def parse_fields(records: DataFrame, sep: str = ",") -> DataFrame:
+    """Record texts (from :func:`split_text`) split into ``fields`` at
+    ``sep`` (one character), quotes removed and doubled quotes undone."""
+    return records.select(*FILE_COLUMNS, "line", _fields(F.col("record"), sep).alias("fields"))
+
+
+def split_records(objects: DataFrame, sep: str = ",") -> DataFrame:
+    """One row per CSV record of every file with its ``fields``: the two
+    steps above in one pass."""
+    return parse_fields(split_text(objects), sep)
 
 
 def summarize_files(lines: DataFrame) -> DataFrame:
@@ -203,10 +215,11 @@ def spread(objects: DataFrame) -> DataFrame:
 
 
 def parse_and_materialize(objects: DataFrame, sep: str = ",") -> ParsedUploads:
-    """Split every file into records and checkpoint them, spread by file and
-    record number so later steps are balanced even when one file holds a
-    large share of all records; then checkpoint the per-file summary."""
-    lines = materialize(split_records(spread(objects), sep).repartition("source_key", "line"))
+    """Split every file into record texts, spread them by file and record
+    number, split the fields there (in parallel even when one file holds a
+    large share of all records) and checkpoint the records; then checkpoint
+    the per-file summary."""
+    lines = materialize(parse_fields(split_text(spread(objects)).repartition("source_key", "line"), sep))
     files = materialize(summarize_files(lines))
     return ParsedUploads(files, lines, files.count())
 
