@@ -372,7 +372,9 @@ def _json_value(value: Column, kind: Column) -> Column:
     """JSON text of one typed cell; null cells give 'null'."""
     as_double = value.try_cast("double")
     double_text = F.when(~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf"))), as_double.cast("string"))
-    string_json = F.regexp_extract(F.to_json(F.array(value)), r'^\[(.*)\]$', 1)
+    # JSON string literal of the text: the one element of a JSON array.
+    wrapped = F.to_json(F.array(value))
+    string_json = wrapped.substr(F.lit(2), F.length(wrapped) - 2)
     typed = (
         F.when(kind == "bigint", value.try_cast("bigint").cast("string"))
         .when(kind == "double", double_text)
@@ -388,7 +390,7 @@ def typed_records(recs: DataFrame, schemas: DataFrame, small: bool = False) -> D
     (few files) the per-file schemas are broadcast, so records are not
     shuffled by file."""
     joined = recs.join(broadcast_when(schemas, small), "source_key", "inner")
-    stripped = F.transform("cells", lambda c: F.when(~null_cell(strip(c)), strip(c)))
+    stripped = F.transform(F.transform("cells", strip), lambda c: F.when(~null_cell(c), c))
     joined = joined.withColumn("_vals", stripped)
 
     def entry(col: Column, i: Column) -> Column:
