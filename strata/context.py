@@ -13,7 +13,8 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = dt.timezone.utc
 
@@ -119,3 +120,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or os.path.join(work_root(spark), "checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's reliable checkpoint folder and
+    return the checkpointed frame, cutting its lineage so a lost executor
+    does not recompute it. Writing the checkpoint runs the last stage again
+    unless its output is kept, so it is kept (spilling to disk) until the
+    checkpoint is written."""
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

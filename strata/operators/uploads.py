@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ..functions.text import strip
-from ..context import checkpoint_dir
+from ..context import reliable_checkpoint
 from .sequence import dense_number_within, global_row_number
 
 UPLOAD_PREFIX = "csv_upload/"
@@ -200,8 +200,7 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint also cuts lineage, so a lost executor does not re-read the
     uploads.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def spread(objects: DataFrame) -> DataFrame:
