@@ -63,3 +63,16 @@ def test_upload_records_meet_small_file_tables_by_broadcast(spark, sf001):
     # and header names meet inferred types the same way.
     assert text.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in text
+
+
+def test_reliable_checkpoint_keeps_rows_and_cuts_lineage(spark):
+    from pyspark.sql import functions as F
+
+    from strata.context import reliable_checkpoint
+
+    source = spark.range(0, 10_000, numPartitions=4).groupBy((F.col("id") % 7).alias("k")).agg(F.count("id").alias("n"))
+    done = reliable_checkpoint(source)
+    assert sorted(map(tuple, done.collect())) == sorted(map(tuple, source.collect()))
+    text = plan_text(done)
+    assert "Range" not in text and "HashAggregate" not in text
+    assert not done.is_cached
