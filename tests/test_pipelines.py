@@ -228,3 +228,13 @@ def test_renamed_source_columns_get_the_same_cleaning(spark, scratch):
     assert silver == {1: ("lamp", "a@x.io"), 2: ("desk", None)}
     daily = lake.read_latest("gold", "gold_daily").first()
     assert (daily.order_count, daily.unique_customers, daily.total_revenue) == (2, 1, 15.0)
+
+
+def test_serving_store_sees_missing_and_created_tables(spark, scratch):
+    serving = ServingStore(spark, f"{scratch}/serving")
+    assert not serving.exists("pipeline_runs")
+    assert serving.read("pipeline_runs").count() == 0
+    serving.create_if_missing("pipeline_runs")
+    assert serving.exists("pipeline_runs")
+    assert serving.read("pipeline_runs").count() == 0
+    assert set(serving.catalog()) == {"pipeline_runs"}
