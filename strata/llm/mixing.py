@@ -7,10 +7,10 @@ play for their joint probability mass until one of them is settled at none or
 one; the other goes on with what is left. Every document keeps its expected
 copies, yet the sum stays put.
 
-Opponents have similar sizes, so words stay near the target as well. Documents
-play inside bounded groups of one source and size class first; the one
-unsettled document of each group moves up, to the size class and then to the
-source.
+Opponents have similar sizes, so words stay near the target as well. Large
+sources play in bounded groups of similar documents; the one document that each
+group leaves unsettled moves up and plays for its whole source. Every round is
+drawn many times, and the draw that comes nearest to the wanted words counts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ GROUP_ROWS = 50_000
 # Source tables up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_SOURCES = 100_000
 
+# Draws of each round.
+DRAWS = 64
+
 _SETTLED = 1e-9
 
 
@@ -63,12 +66,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     )
 
 
-def settle(group: pd.DataFrame) -> pd.DataFrame:
-    """Play the documents of a group against each other, largest first. All
-    but at most one end with ``chance`` 0 or 1."""
-    group = group.sort_values(["size", "doc_id", "draw"], ascending=False, ignore_index=True)
-    chance, draws = group["chance"].to_numpy(float).copy(), group["draw"].to_numpy(float)
-    champion = -1
+def play(chance: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Play documents against each other in their order. All chances but at
+    most one end as 0 or 1."""
+    chance, champion = chance.copy(), -1
     for i, p in enumerate(chance):
         if not _SETTLED < p < 1 - _SETTLED:
             continue
@@ -77,19 +78,32 @@ def settle(group: pd.DataFrame) -> pd.DataFrame:
             continue
         q = chance[champion]
         if p + q < 1:  # one gets all of it, the other none
-            stays, settled, left = p + q, 0.0, q / (p + q)
+            stays, settled, goes_on = p + q, 0.0, q / (p + q)
         else:  # one gets a whole copy, the other the rest
-            stays, settled, left = p + q - 1, 1.0, (1 - q) / (2 - p - q)
-        winner, loser = (champion, i) if draws[i] < left else (i, champion)
+            stays, settled, goes_on = p + q - 1, 1.0, (1 - q) / (2 - p - q)
+        winner, loser = (champion, i) if draws[i] < goes_on else (i, champion)
         chance[loser], chance[winner] = settled, stays
         champion = winner if _SETTLED < stays < 1 - _SETTLED else -1
-    return group.assign(chance=np.where(np.abs(chance - chance.round()) <= _SETTLED, chance.round(), chance))
+    return np.where(np.abs(chance - chance.round()) <= _SETTLED, chance.round(), chance)
 
 
-def _draw(step: int):
-    """An even draw from [0, 1) that a document gets in each rerun again."""
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", "size", "source", F.lit(step)), 11)
-    return bits / F.lit(float(1 << 53))
+def settle(group: pd.DataFrame, last: bool = False) -> pd.DataFrame:
+    """Settle the documents of a group, largest first, so that they bring
+    about ``owed`` words beyond their whole copies. One may stay unsettled,
+    except in the last round."""
+    group = group.sort_values(["size", "doc_id", "draw"], ascending=False, ignore_index=True)
+    chance, draws, sizes = (group[c].to_numpy(float) for c in ("chance", "draw", "size"))
+    owed = group["owed"].iloc[0] if last else sizes @ chance
+    best, least = chance, np.inf
+    for turn in range(DRAWS):
+        drawn = (draws * (turn + 1)) % 1
+        result = play(chance, drawn)
+        if last:
+            result = np.where(drawn < result, 1.0, 0.0)
+        off = abs(result @ sizes - owed) + sizes @ (result * (1 - result))  # a large open document is a risk
+        if off < least:
+            best, least = result, off
+    return group.assign(chance=best)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -102,36 +116,39 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     a source without words has target 0 and no copies.
     """
     sized = reliable_checkpoint(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
-    # Eight size classes for each doubling.
-    sized = sized.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
+    # Two size classes for each doubling.
+    sized = sized.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 2).cast("int"))
     classes = reliable_checkpoint(
         sized.groupBy("source", "size_class").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")))
     targets = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
+    # Neighbouring classes share a group while they fit; a full class is split.
+    larger = Window.partitionBy("source").orderBy(F.desc("size_class"))
     plan = reliable_checkpoint(
-        classes.alias("c").join(targets.alias("t"), F.expr("c.source <=> t.source"))
-        .select("c.source", "size_class", "source_size", "target",
-                F.ceil(F.col("rows") / group_rows).alias("groups")))
+        classes.withColumn("band", F.floor((F.sum("rows").over(larger) - F.col("rows")) / group_rows)).alias("c")
+        .join(targets.alias("t"), F.expr("c.source <=> t.source"))
+        .select("c.source", "size_class", "source_size", "target", "band",
+                F.ceil(F.col("rows") / group_rows).alias("parts")))
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     players = (
         sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source AND d.size_class = p.size_class"))
-        .select("doc_id", "d.source", "size", "source_size", "target", "d.size_class",
-                F.pmod(F.xxhash64("doc_id", "size"), "groups").alias("part"),
+        .select("doc_id", "d.source", "size", "source_size", "target", "band",
+                F.pmod(F.xxhash64("doc_id", "size"), "parts").alias("part"),
                 F.floor(factor).cast("int").alias("whole"), (factor - F.floor(factor)).alias("chance")))
-    done, still_open = [], players
-    for step, keys in enumerate((["source", "size_class", "part"], ["source", "size_class"], ["source"])):
-        drawn = still_open.withColumn("draw", _draw(step))
-        played = reliable_checkpoint(drawn.groupBy(*keys).applyInPandas(settle, drawn.schema)).drop("draw")
-        unsettled = (F.col("chance") > 0) & (F.col("chance") < 1)
-        done.append(played.where(~unsettled))
-        still_open = played.where(unsettled)
-    # At most one document of each source is left, and its chance decides.
-    last = still_open.withColumn("chance", F.when(_draw(len(done)) < F.col("chance"), 1.0).otherwise(0.0))
-    for settled in done:
-        last = last.union(settled)
-    return last.select("doc_id", "source", "size", "source_size", "target",
-                       (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
+    # An even draw from [0, 1) that a document gets again in every rerun.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "size", "source"), 11) / F.lit(float(1 << 53))
+    players = players.withColumn("draw", draw)
+    played = reliable_checkpoint(
+        players.groupBy("source", "band", "part").applyInPandas(lambda group: settle(group), players.schema))
+    unsettled = (F.col("chance") > 0) & (F.col("chance") < 1)
+    # What the settled copies and all whole copies leave to the last round.
+    fixed = F.col("whole") + F.when(unsettled, 0.0).otherwise(F.col("chance"))
+    owed = played.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * fixed)).alias("owed"))
+    last = played.where(unsettled).alias("l").join(owed.alias("o"), F.expr("l.source <=> o.source")).select("l.*", "owed")
+    last = last.groupBy("source").applyInPandas(lambda group: settle(group, last=True), last.schema).drop("owed")
+    return played.where(~unsettled).union(last).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
