@@ -7,10 +7,10 @@ play for their joint probability mass until one of them is settled at none or
 one; the other goes on with what is left. Every document keeps its expected
 copies, yet the sum stays put.
 
-Opponents have similar sizes, so words stay near the target as well. Large
-sources play in bounded groups of similar documents; the one document that each
-group leaves unsettled moves up and plays for its whole source. Every round is
-drawn many times, and the draw that comes nearest to the wanted words counts.
+Large sources play in bounded groups of documents of similar size; the one
+document that each group leaves unsettled moves up and plays for its whole
+source. Every round is drawn many times, and the draw that comes nearest to the
+wanted words counts.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3.0
 
 # Documents that play in one group, about.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 5_000
 
 # Source tables up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_SOURCES = 100_000
@@ -88,16 +88,21 @@ def play(chance: np.ndarray, draws: np.ndarray) -> np.ndarray:
 
 
 def settle(group: pd.DataFrame, last: bool = False) -> pd.DataFrame:
-    """Settle the documents of a group, largest first, so that they bring
-    about ``owed`` words beyond their whole copies. One may stay unsettled,
-    except in the last round."""
+    """Settle the documents of a group so that they bring about
+    ``owed`` words beyond their whole copies. One may stay unsettled, except in
+    the last round."""
     group = group.sort_values(["size", "doc_id", "draw"], ascending=False, ignore_index=True)
     chance, draws, sizes = (group[c].to_numpy(float) for c in ("chance", "draw", "size"))
     owed = group["owed"].iloc[0] if last else sizes @ chance
     best, least = chance, np.inf
     for turn in range(DRAWS):
         drawn = (draws * (turn + 1)) % 1
-        result = play(chance, drawn)
+        if turn % 2:  # in random order, so that small documents can make up for a large one
+            order = np.argsort(drawn, kind="stable")
+            result = np.empty_like(chance)
+            result[order] = play(chance[order], drawn[order[::-1]])
+        else:
+            result = play(chance, drawn)
         if last:
             result = np.where(drawn < result, 1.0, 0.0)
         off = abs(result @ sizes - owed) + sizes @ (result * (1 - result))  # a large open document is a risk
