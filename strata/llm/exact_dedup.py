@@ -63,7 +63,10 @@ def find_copies(docs: DataFrame, identifier=F.xxhash64) -> DataFrame:
         .groupBy("doc_id", "text_sha256", "recipe").agg(F.count(F.lit(1)).alias("copies"))
     )
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    rows = recipes.join(groups, "recipe").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    # With a key besides the recipe both sides are shuffled for the join, which
+    # lets adaptive execution split the rows of a very large group.
+    key = F.xxhash64("recipe")
+    rows = recipes.withColumn("key", key).join(groups.withColumn("key", key), ["key", "recipe"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return rows.select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),

@@ -71,5 +71,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         .where("asked = digest")
         .groupBy("host", "path").agg(F.max("match").alias("match")))
     verdict = F.when(F.col("match.blocks"), "block").when(~F.col("match.blocks"), "allow").otherwise(default)
-    return parts.join(decided, ["host", "path"], "left").select(
+    # The extra key has both sides shuffled for the join (unless one is small),
+    # so that adaptive execution can split the rows of a very common URL.
+    key = F.xxhash64("host", "path")
+    return parts.withColumn("key", key).join(decided.withColumn("key", key), ["key", "host", "path"], "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"))
