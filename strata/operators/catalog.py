@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ EXPECTED_DATASETS = (
     ("gold", "gold_by_category"),
 )
 
-# A snapshot data file: '<dataset>/dt=<date>/run_id=<id>/<file>'.
-_DATA_FILE = r"^[^/]+/dt=[^/]+/run_id=[^/]+/[^/]+$"
+# A snapshot data file: '<dataset>/dt=<date>/run_id=<id>/<file>', with a folder
+# for the attempt where the lake writes one.
+_DATA_FILE = r"^[^/]+/dt=[^/]+/run_id=[^/]+/(attempt=[^/]+/)?[^/]+$"
 # Any path segment that is hidden or temporary ('_temporary', '.crc', ...).
 _HIDDEN_SEGMENT = r"(^|/)[_.]"
 
@@ -71,8 +73,10 @@ def list_lake_objects(spark: SparkSession, lake_root: str, layers: tuple[str, ..
         base = f"{lake_root.rstrip('/')}/{layer}"
         try:
             files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-        except Exception:  # a layer folder that does not exist yet
-            continue
+        except AnalysisException as exc:
+            if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                raise
+            continue  # a layer that does not exist yet
         local = base.split("://", 1)[-1]
         rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(local) + "/", "")
         frames.append(

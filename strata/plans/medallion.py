@@ -149,7 +149,7 @@ def run_medallion(
         record.status = "success"
     except Exception as exc:  # logged to the run ledger, then re-raised
         record.status = "failed"
-        record.error_message = f"{type(exc).__name__}: {exc}"[:2000]
+        record.error_message = f"{type(exc).__name__}: {exc}"
         raise
     finally:
         record.ended_at = ctx.now + dt.timedelta(seconds=time.monotonic() - t0)
@@ -172,10 +172,16 @@ def load_serving(lake: Lake, serving: ServingStore, run_id: str, dataset: str =
 
 
 def rebuild_serving(lake: Lake, serving: ServingStore, dataset: str = "demo") -> DataFrame:
-    """Empty the serving tables and reload each from the lake's latest
-    committed run of its dataset. Returns ``(table_name, row_count)``."""
+    """Empty the serving tables and reload them from the newest run that
+    committed all of their datasets, so they never mix runs. Without such a
+    run the tables stay as they are and an error is raised. Returns
+    ``(table_name, row_count)``."""
+    run = lake.latest_complete_run(list(_serving_sources(dataset).values()))
+    if run is None:
+        raise LookupError(f"no run of {dataset} has committed both silver and gold")
+
     def reload(table: str, layer: str, ds: str) -> tuple[str, int]:
-        serving.replace_all(table, lake.read_latest(layer, ds))
+        serving.replace_all(table, lake.read_runs(layer, ds, [run]))
         return table, serving.read(table).count()
 
     counts = run_all([partial(reload, table, layer, ds) for table, (layer, ds) in _serving_sources(dataset).items()])

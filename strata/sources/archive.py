@@ -4,47 +4,18 @@ an all-text staging table, with no cleaning."""
 from __future__ import annotations
 
 import json
-import re
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..context import RunContext
-
-
-def safe_identifier(name: str) -> str:
-    """Archive header rule: every character outside [0-9a-zA-Z_] becomes
-    '_', outer '_' removed, lower case; empty becomes 'column'; a leading
-    digit gets a '_' prefix."""
-    s = re.sub(r"[^0-9a-zA-Z_]", "_", name).strip("_").lower()
-    if not s:
-        return "column"
-    if s[0].isdigit():
-        return "_" + s
-    return s
-
-
-def unique_identifiers(names: list[str]) -> list[str]:
-    """The k-th use of a name (k >= 2) becomes ``name_k``, counting k up
-    while that name is taken."""
-    out: list[str] = []
-    uses: dict[str, int] = {}
-    for n in names:
-        uses[n] = uses.get(n, 0) + 1
-        if uses[n] == 1 and n not in out:
-            out.append(n)
-            continue
-        k = max(uses[n], 2)
-        while f"{n}_{k}" in out:
-            k += 1
-        out.append(f"{n}_{k}")
-    return out
+from ..functions.names import ARCHIVE_NAMES, renamed
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Rename columns by the archive header rule (names only; no data pass)."""
-    return df.toDF(*unique_identifiers([safe_identifier(c) for c in df.columns]))
+    return df.toDF(*renamed(df.sparkSession, df.columns, ARCHIVE_NAMES))
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:

@@ -3,19 +3,22 @@ dataset, each committed by a manifest written last.
 
 Layout under one root (any Hadoop-compatible file system)::
 
-    <root>/<layer>/<dataset>/dt=<date>/run_id=<run>/part-*.parquet
+    <root>/<layer>/<dataset>/dt=<date>/run_id=<run>/attempt=<id>/part-*.parquet
     <root>/_manifests/m_layer=<layer>/m_dataset=<dataset>/m_dt=<date>/m_run=<run>/part-*.json
 
-A snapshot is written straight into its run folder with ``overwrite``, so a
-retried run replaces its own files and never touches other runs. Readers only
-see runs that have a manifest, and they read the run folders they resolved,
-so no listing of the whole dataset is needed.
+Every attempt at a snapshot writes a folder of its own inside the run's, and
+the manifest names the folder that counts. So a rerun that fails leaves the
+committed snapshot as it was, and one that succeeds replaces it with its
+manifest. Readers only see runs that have a manifest and read the folders it
+names; folders of other attempts may be removed at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +57,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[str, str] = {}  # this session's last attempt by run folder
 
     # -------------------------------------------------------------- paths
 
@@ -77,7 +81,10 @@ class Lake:
         in the same pass as the write."""
         obs = Observation(f"{layer}_{dataset}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in (metrics or {}).items()]
-        df.observe(obs, *exprs).write.mode("overwrite").parquet(self.run_path(layer, dataset, ctx.run_date, ctx.run_id))
+        folder = self.run_path(layer, dataset, ctx.run_date, ctx.run_id)
+        attempt = f"{folder}/attempt={uuid.uuid4()}"
+        df.observe(obs, *exprs).write.parquet(attempt)
+        self._attempts[folder] = attempt
         got = obs.get
         return {k: int(got.get(k) or 0) for k in ["rows", *(metrics or {})]}
 
@@ -95,7 +102,7 @@ class Lake:
             (
                 layer, dataset, ctx.run_date, ctx.run_id,
                 (src.get("database"), src.get("schema"), src.get("table"), src.get("query")),
-                columns, int(count), ctx.now, [self.run_path(layer, dataset, ctx.run_date, ctx.run_id)],
+                columns, int(count), ctx.now, [self._attempts[self.run_path(layer, dataset, ctx.run_date, ctx.run_id)]],
             )
             for dataset, (columns, count) in datasets.items()
         ]
@@ -118,15 +125,21 @@ class Lake:
         path = f"{self.root}/_manifests"
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(path)
-        except Exception:  # no manifest written yet
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        except AnalysisException as exc:
+            if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                raise
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)  # no manifest written yet
 
     def read_runs(self, layer: str, dataset: str, runs: list[snap.RunRef]) -> DataFrame | None:
         """Rows of the given runs, with ``snapshot_dt`` and ``run_id`` taken
         from each file's folder; None if no runs."""
         if not runs:
             return None
-        paths = [self.run_path(layer, dataset, r.dt, r.run_id) for r in runs]
+        wanted = {(r.dt, r.run_id) for r in runs}
+        named = self.manifests().where((F.col("layer") == layer) & (F.col("dataset") == dataset)
+                                       & F.col("run_id").isin(*{r.run_id for r in runs}))
+        paths = [p for m in named.select("dt", "run_id", "destinations").collect() if (m["dt"], m["run_id"]) in wanted
+                 for p in m["destinations"]]
         df = self.spark.read.parquet(*paths)
         path = F.col("_metadata.file_path")
         return df.withColumns(
@@ -167,20 +180,23 @@ class Lake:
     )) -> dict[str, DataFrame]:
         """The six gold rollups of one committed run: the newest run that has
         all of them, so a reader never mixes datasets from different runs."""
-        runs = snap.committed_runs(self.manifests(), "gold")
+        run = self.latest_complete_run([("gold", name) for name in datasets])
+        return {name: self.read_runs("gold", name, [run]) for name in datasets} if run else {}
+
+    def latest_complete_run(self, datasets: list[tuple[str, str]]) -> snap.RunRef | None:
+        """The newest run that has committed all of the (layer, dataset)
+        pairs."""
+        wanted = F.array(*(F.lit(f"{layer}/{name}") for layer, name in datasets))
         complete = (
-            runs.where(F.col("dataset").isin(*datasets))
+            snap.committed_runs(self.manifests())
+            .where(F.array_contains(wanted, F.concat_ws("/", "layer", "dataset")))
             .groupBy("dt", "run_id")
-            .agg(F.count_distinct("dataset").alias("_n"), F.max("exported_at").alias("exported_at"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("exported_at").alias("exported_at"))
             .where(F.col("_n") == len(datasets))
             .orderBy(F.col("dt").desc(), F.col("exported_at").desc(), F.col("run_id").desc())
-            .limit(1)
-            .collect()
+            .first()
         )
-        if not complete:
-            return {}
-        ref = [snap.RunRef(complete[0]["dt"], complete[0]["run_id"])]
-        return {name: self.read_runs("gold", name, ref) for name in datasets}
+        return snap.RunRef(complete["dt"], complete["run_id"]) if complete else None
 
     def partitions(self, layer: str, dataset: str) -> DataFrame:
         return snap.partition_dates(self.manifests(), layer, dataset)
@@ -188,5 +204,5 @@ class Lake:
     def read_uncommitted_run(self, layer: str, dataset: str, ctx: RunContext) -> DataFrame:
         """The context run's own snapshot before its manifest exists (for the
         checks that guard the commit)."""
-        return self.spark.read.parquet(self.run_path(layer, dataset, ctx.run_date, ctx.run_id))
+        return self.spark.read.parquet(self._attempts[self.run_path(layer, dataset, ctx.run_date, ctx.run_id)])
 

@@ -104,7 +104,7 @@ def find_table(source: RelationalSource, candidates: list[str], schemas: list[st
             folded = [t for t in tables if t.lower() == cand.lower()]
             if folded:
                 return schema, folded[0]
-    listing = "; ".join(f"{s}: {', '.join(sorted(t)[:20])}" for s, t in seen.items())
+    listing = "; ".join(f"{s}: {', '.join(sorted(t))}" for s, t in seen.items())
     raise TableNotFound(f"none of {candidates} found in schemas {schemas}; tables seen: {listing}")
 
 

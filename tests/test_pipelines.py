@@ -15,8 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.context import RunContext
+from strata.functions.names import ARCHIVE_NAMES, renamed
+from strata.operators import uploads
 from strata.plans import ingest, medallion
-from strata.sources.archive import archive_raw, safe_identifier, unique_identifiers
+from strata.sources.archive import archive_raw
 from strata.sources.lake import Lake
 from strata.sources.serving import ServingStore
 from strata.streaming.uploads import run_upload_stream
@@ -84,6 +86,18 @@ def test_latest_read_ignores_uncommitted_newer_run(spark, scratch):
     assert {r.run_id for r in lake.read_latest("bronze", "demo").collect()} == {"run-b"}
 
 
+def test_failed_rerun_leaves_the_good_run(spark, scratch):
+    _, lake, serving = run(spark, scratch)
+    layers = [("bronze", "demo"), ("silver", "demo"), ("gold", "gold_daily")]
+    good = {pair: lake.read_run(*pair, "run-a").count() for pair in layers}
+    with pytest.raises(medallion.CheckFailed):
+        run(spark, scratch, rows=[])
+    again = Lake(spark, f"{scratch}/lake")
+    assert {pair: again.read_run(*pair, "run-a").count() for pair in layers} == good and all(good.values())
+    run(spark, scratch, rows=SALES[:2])
+    assert again.read_run("bronze", "demo", "run-a").count() == 2
+
+
 def test_backfill_keeps_older_silver(spark, scratch):
     _, lake, _ = run(spark, scratch)
     old = sorted(map(tuple, lake.read_run("silver", "demo", "run-a").drop("snapshot_dt", "run_id").collect()), key=repr)
@@ -103,6 +117,23 @@ def test_serving_rebuild_twice_gives_same_counts(spark, scratch):
     assert first == second and first["silver_demo"] == 4
 
 
+def test_rebuild_takes_all_tables_from_one_run(spark, scratch):
+    _, lake, serving = run(spark, scratch)
+    later = RunContext.of("run-later", "2024-04-02T00:00:00+00:00", "2024-04-02")
+    medallion.reprocess(lake.read_run("bronze", "demo", "run-a").drop("snapshot_dt", "run_id"), lake, later, "demo", SOURCE)
+    medallion.rebuild_serving(lake, serving)
+    assert {r[0] for t in medallion.SALES_SERVING for r in serving.read(t).select("_pipeline_run_id").collect()} == {"run-a"}
+
+
+def test_unreadable_manifests_are_an_error(spark, scratch):
+    _, lake, serving = run(spark, scratch)
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/other/_manifests")
+    before = serving.read("silver_demo").count()
+    with pytest.raises(Exception):
+        medallion.rebuild_serving(Lake(spark, f"{scratch}/other"), serving)
+    assert serving.read("silver_demo").count() == before > 0
+
+
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # Made-up uploads: two good files, one header-only file, one copy.
 UPLOADS = [
@@ -137,6 +168,41 @@ def test_ingest_runs_once_and_retries_failures(spark, scratch):
     assert runs == {"run-a": "etl_csv_upload_to_reporting", "run-b": "etl_csv_upload_to_reporting", "run-c": "etl_csv_upload_to_reporting"}
 
 
+def upload_tables(serving):
+    return {t: sorted(map(str, serving.read(t).collect()))
+            for t in ("csv_upload_events", "csv_quality_metrics", "csv_clean_rows")}
+
+
+def test_replayed_ingest_changes_nothing(spark, scratch):
+    objs = spark.createDataFrame(UPLOADS, OBJ_SCHEMA)
+    lake, serving = Lake(spark, f"{scratch}/lake"), ServingStore(spark, f"{scratch}/serving")
+    first = sorted(map(tuple, ingest.ingest_uploads(objs, lake, serving, CTX).collect()))
+    stored, silver = upload_tables(serving), lake.read_run("silver", "csv_upload", CTX.run_id).count()
+    for listed in (objs, objs.where("source_key != 'incoming/c.csv'")):  # a file may be gone by then
+        assert sorted(map(tuple, ingest.ingest_uploads(listed, lake, serving, CTX).collect())) == first
+        assert upload_tables(serving) == stored
+        assert lake.read_run("silver", "csv_upload", CTX.run_id).count() == silver == 3
+
+
+def test_versions_of_one_key_in_one_batch(spark, scratch):
+    versions = [("csv_upload/a.csv", "bad", 9, T0, "a\n1,2\n"),
+                ("csv_upload/a.csv", "v1", 9, T0 + dt.timedelta(hours=1), "a,b\n1,x\n2,y\n"),
+                ("csv_upload/a.csv", "v2", 9, T0 + dt.timedelta(hours=2), "c\nz\n")]
+    lake, serving = Lake(spark, f"{scratch}/lake"), ServingStore(spark, f"{scratch}/serving")
+    events = ingest.ingest_uploads(spark.createDataFrame(versions, OBJ_SCHEMA), lake, serving, CTX).collect()
+    assert {r.etag: (r.status, r.row_count) for r in events} == {"bad": ("failed", 0), "v1": ("success", 2), "v2": ("success", 1)}
+    rows = sorted((r.source_etag, r.row_json) for r in serving.read("csv_clean_rows").collect())
+    assert rows == [("v1", '{"a":1,"b":"x"}'), ("v1", '{"a":2,"b":"y"}'), ("v2", '{"c":"z"}')]
+
+
+def test_duplicates_are_equal_typed_values(spark):
+    text = "n,k\n0.0,a\n-0.0,a\n1e999,a\n,a\n1.0,a\n1,a\n"
+    _, rows, metrics = uploads.clean_uploads(spark.createDataFrame([("u.csv", "e", 9, T0, text)], OBJ_SCHEMA))
+    kept = [r.row_json for r in rows.orderBy("row_number").collect()]
+    assert kept == ['{"n":0.0,"k":"a"}', '{"n":null,"k":"a"}', '{"n":null,"k":"a"}', '{"n":1.0,"k":"a"}']
+    assert metrics.first().duplicate_rows == 2
+
+
 def test_ingest_with_nothing_pending_writes_nothing(spark, scratch):
     objs = spark.createDataFrame(UPLOADS[:1], OBJ_SCHEMA)
     lake, serving = Lake(spark, f"{scratch}/lake"), ServingStore(spark, f"{scratch}/serving")
@@ -179,10 +245,9 @@ def test_archive_round_trip(spark, scratch):
     assert all(r[0] == "id" for r in parsed if not r[0].isdigit())
 
 
-def test_safe_identifiers():
-    names = [safe_identifier(n) for n in ["A  B", "2024 Sales", "%%", "a", "a_2", "A"]]
-    assert names == ["a__b", "_2024_sales", "column", "a", "a_2", "a"]
-    assert unique_identifiers(names) == ["a__b", "_2024_sales", "column", "a", "a_2", "a_3"]
+def test_archive_names(spark):
+    names = ["A  B", "2024 Sales", "%%", "a", "a_2", "A"]
+    assert renamed(spark, names, ARCHIVE_NAMES) == ["a__b", "_2024_sales", "column", "a", "a_2", "a_3"]
 
 
 def test_read_all_gold_takes_one_complete_run(spark, scratch):
