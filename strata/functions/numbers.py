@@ -40,14 +40,14 @@ def non_negative_double(c: Column | str) -> Column:
 def whole_number(c: Column | str) -> Column:
     """Text holding a whole number as a bigint ('3.0' counts, '2.5' does not).
 
-    Digit strings are cast exactly; other decimal forms go through a double
-    and must have no fractional part and fit 64 bits.
+    Digits are cast exactly, also before a fraction of zeros. Numbers with an
+    exponent go through a decimal. What does not fit 64 bits is null.
     """
     s = strip(c)
-    d = s.try_cast("double")
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).when(
-        s.rlike(DECIMAL_PATTERN) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint")
-    )
+    digits = F.regexp_replace(F.regexp_replace(s, r"\.0*$", ""), r"^([+-]?)$", "$10")
+    scaled = s.try_cast("decimal(38,12)")
+    return F.when(s.rlike(DECIMAL_PATTERN), F.when(digits.rlike(INTEGER_PATTERN), digits.try_cast("bigint")).when(
+        s.rlike("[eE]") & (scaled == F.floor(scaled)), scaled.try_cast("bigint")))
 
 
 def non_negative_whole(c: Column | str) -> Column:
@@ -57,13 +57,14 @@ def non_negative_whole(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str, scale: int = 6) -> Column:
-    """Sum of a double column that does not depend on row order or
-    partitioning: values are added as ``decimal(38, scale)`` and the exact
-    total is converted to double once. If any value is infinite, NaN or too
-    large for that decimal, or the total overflows, the plain double sum is
-    used instead (so infinity still propagates)."""
+    """Sum of a double column that keeps every digit and, for amounts of up to
+    ``scale`` decimals, does not depend on row order.
+
+    Each value is split into a decimal, added exactly, and what that leaves
+    over, added as a double. Infinite, NaN and very large values are all left
+    over. Decimals of 28 digits cannot overflow their sum below ten billion
+    rows of the largest value."""
     col = F.col(c) if isinstance(c, str) else c
-    dec = col.try_cast(f"decimal(38,{scale})")
-    unexact = F.count_if(col.isNotNull() & dec.isNull())
-    total = F.try_sum(dec)
-    return F.when((unexact == 0) & total.isNotNull(), total.cast("double")).otherwise(F.sum(col).cast("double"))
+    part = F.coalesce(col.try_cast(f"decimal(28,{scale})"), F.lit(0).cast(f"decimal(28,{scale})"))
+    whole = F.sum(F.when(col.isNotNull(), part)).cast("double")
+    return whole + F.sum(col - part.cast("double"))

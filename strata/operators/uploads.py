@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import UPLOAD_NAMES, safe_names
 from ..functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ..functions.text import strip
 from ..context import reliable_checkpoint
@@ -28,13 +29,15 @@ UPLOAD_PREFIX = "csv_upload/"
 # Cell texts that mean "no value" once stripped (also the empty text).
 NA_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#N/A", "#NA")
 
-# One CSV record: runs of unquoted text and complete quoted sections, up to a
-# line end outside quotes. Empty lines produce no match.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
-# One field, preceded by the separator (a separator is prepended to every
-# record): a complete quoted field ending at a separator or the end, else raw
-# text. ``{s}`` is the escaped separator.
-_FIELD = r'{s}("[^"]*+(?:""[^"]*+)*+"(?={s}|\z)|[^{s}]*+)'
+# One field. Only a quote at its very start opens a quoted part, which may hold
+# separators and line ends and lasts to the next single quote or the end of the
+# file; what follows it up to the separator belongs to the field. Any other
+# quote is text (19" rack). ``{s}`` is the escaped separator.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^{s}\r\n]*+)?+|[^"{s}\r\n][^{s}\r\n]*+)?+'
+# One record: fields up to a line end. Empty lines give no match.
+_RECORD = r"(?=[^\r\n])" + _FIELD + "(?:{s}" + _FIELD + ")*+"
+# The quoted part of a field and what follows it.
+_QUOTED = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)(?:"(.*+))?+\z'
 
 
 # ------------------------------------------------------------------ listing
@@ -109,28 +112,30 @@ def prioritize(pending: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
 
-def _field_pattern(sep: str) -> str:
+def _pattern(template: str, sep: str) -> str:
     if len(sep) != 1 or sep in '"\r\n':
         raise ValueError(f"separator must be one character other than a quote or line end: {sep!r}")
-    return _FIELD.format(s=re.escape(sep))
+    return template.replace("{s}", re.escape(sep))
 
 
 def _fields(record: Column, sep: str = ",") -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(_field_pattern(sep)), 1), _unquote)
+    """A record's fields; each is preceded by a separator once one is put
+    before the record."""
+    pattern = _pattern("{s}(" + _FIELD + ")", sep)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(pattern), 1), _unquote)
 
 
 # Columns that identify and describe one uploaded file version.
 FILE_COLUMNS = ("source_key", "etag", "source_size", "source_last_modified")
 
-# Parsed files are joined to their records by broadcast up to this many
-# files; beyond it the join shuffles and adaptive execution splits a file
+# Per-file tables are joined to records by broadcast up to this many files and
+# columns together; beyond it the join shuffles and adaptive execution splits a file
 # that holds an outsized share of the records.
-FILE_BROADCAST_LIMIT = 100_000
+BROADCAST_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -141,14 +146,16 @@ class ParsedUploads:
     files: DataFrame
     lines: DataFrame
     file_count: int
+    column_count: int
 
     @property
     def small(self) -> bool:
-        """Whether the per-file tables are small enough to broadcast."""
-        return self.file_count <= FILE_BROADCAST_LIMIT
+        """Whether tables with a row per file and column are small enough to
+        broadcast."""
+        return self.column_count <= BROADCAST_LIMIT
 
 
-def split_text(objects: DataFrame) -> DataFrame:
+def split_text(objects: DataFrame, sep: str = ",") -> DataFrame:
     """One row per CSV record text of every file, in file order.
 
     ``line`` 0 is the header line and 1..n the data records; ``record`` is
@@ -160,7 +167,7 @@ def split_text(objects: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     exploded = objects.select(
-        *FILE_COLUMNS, F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_pos", "record")
+        *FILE_COLUMNS, F.posexplode_outer(F.regexp_extract_all(text, F.lit(_pattern(_RECORD, sep)), 0)).alias("_pos", "record")
     )
     return exploded.select(*FILE_COLUMNS, F.col("_pos").cast("bigint").alias("line"), "record")
 
@@ -174,7 +181,7 @@ def parse_fields(records: DataFrame, sep: str = ",") -> DataFrame:
 def split_records(objects: DataFrame, sep: str = ",") -> DataFrame:
     """One row per CSV record of every file with its ``fields``: the two
     steps above in one pass."""
-    return parse_fields(split_text(objects), sep)
+    return parse_fields(split_text(objects, sep), sep)
 
 
 def summarize_files(lines: DataFrame) -> DataFrame:
@@ -218,9 +225,10 @@ def parse_and_materialize(objects: DataFrame, sep: str = ",") -> ParsedUploads:
     number, split the fields there (in parallel even when one file holds a
     large share of all records) and checkpoint the records; then checkpoint
     the per-file summary."""
-    lines = materialize(parse_fields(split_text(spread(objects)).repartition("source_key", "line"), sep))
+    lines = materialize(parse_fields(split_text(spread(objects), sep).repartition("source_key", "line"), sep))
     files = materialize(summarize_files(lines))
-    return ParsedUploads(files, lines, files.count())
+    size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.greatest(F.size("header"), F.lit(1))), F.lit(0))).first()
+    return ParsedUploads(files, lines, *size)
 
 
 def parseable(files: DataFrame) -> DataFrame:
@@ -254,49 +262,22 @@ def records(parsed: ParsedUploads, files: DataFrame | None = None) -> DataFrame:
 # ------------------------------------------------------------------ header names
 
 
-def _base_name(raw: Column, position: Column) -> Column:
-    s = F.regexp_replace(F.regexp_replace(F.lower(raw), "[^a-z0-9]+", "_"), "^_+|_+$", "")
-    return (
-        F.when(s == "", F.concat(F.lit("col_"), position.cast("string")))
-        .when(s.rlike("^[0-9]"), F.concat(F.lit("col_"), s))
-        .otherwise(s)
-    )
-
-
-def unique_names(bases: Column) -> Column:
-    """Make an array of names unique in order: the k-th use of a name
-    (k >= 2) becomes ``name_k``, counting k up while that name is taken."""
-    n = F.size(bases)
-
-    def step(acc: Column, i: Column) -> Column:
-        b = F.element_at(bases, i + 1)
-        uses = F.size(F.filter(F.slice(bases, 1, i + 1), lambda x: x == b))
-        start = F.greatest(uses, F.lit(2))
-        candidates = F.transform(F.sequence(start, start + n), lambda k: F.concat(b, F.lit("_"), k.cast("string")))
-        free = F.filter(candidates, lambda c: ~F.array_contains(acc, c))
-        chosen = F.when((uses == 1) & ~F.array_contains(acc, b), b).otherwise(F.element_at(free, 1))
-        return F.concat(acc, F.array(chosen))
-
-    empty = F.array().cast("array<string>")
-    return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), empty, step)).otherwise(empty)
-
-
 def column_names(header: Column) -> Column:
     """Safe, unique column names for a header: lower case, each run of
     characters outside a-z/0-9 becomes '_', outer '_' removed, empty names
     become ``col_<position>``, a leading digit gets ``col_``, repeats get
     ``_2``, ``_3``..."""
-    bases = F.transform(header, lambda h, i: _base_name(h, i))
-    return unique_names(bases)
+    return safe_names(header, UPLOAD_NAMES)
 
 
 def header_names(files: DataFrame) -> DataFrame:
     """One row per header position of every file with a header line."""
     with_header = files.where(F.col("header").isNotNull())
-    named = with_header.select("source_key", "header", column_names(F.col("header")).alias("_names"))
-    exploded = named.select("source_key", "_names", F.posexplode("header").alias("position", "raw_name"))
+    named = with_header.select("source_key", "etag", "header", column_names(F.col("header")).alias("_names"))
+    exploded = named.select("source_key", "etag", "_names", F.posexplode("header").alias("position", "raw_name"))
     return exploded.select(
         "source_key",
+        "etag",
         F.col("position").cast("int").alias("position"),
         "raw_name",
         F.element_at("_names", F.col("position") + 1).alias("column_name"),
@@ -329,7 +310,7 @@ def infer_types(cell_rows: DataFrame) -> DataFrame:
     is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
     is_num = v.rlike(DECIMAL_PATTERN)
     is_bool = F.lower(v).isin("true", "false")
-    agg = cell_rows.groupBy("source_key", "position").agg(
+    agg = cell_rows.groupBy("source_key", "etag", "position").agg(
         F.count_if(present).alias("_n"),
         F.count_if(present & ~is_int).alias("_not_int"),
         F.count_if(present & ~is_num).alias("_not_num"),
@@ -342,16 +323,16 @@ def infer_types(cell_rows: DataFrame) -> DataFrame:
         .when(F.col("_not_bool") == 0, "boolean")
         .otherwise("string")
     )
-    return agg.select("source_key", "position", kind.alias("inferred_type"))
+    return agg.select("source_key", "etag", "position", kind.alias("inferred_type"))
 
 
 def column_types(files: DataFrame, cell_rows: DataFrame, small: bool = False) -> DataFrame:
     """Per parseable file and column: position, name and inferred type.
     With ``small`` (few files) the inferred types are broadcast to the
     header names instead of both being shuffled."""
-    names = header_names(parseable(files)).select("source_key", "position", "column_name")
+    names = header_names(parseable(files)).select("source_key", "etag", "position", "column_name")
     types = broadcast_when(infer_types(cell_rows), small)
-    return names.join(types, ["source_key", "position"], "left").withColumn(
+    return names.join(types, ["source_key", "etag", "position"], "left").withColumn(
         "inferred_type", F.coalesce(F.col("inferred_type"), F.lit("double"))
     )
 
@@ -359,7 +340,7 @@ def column_types(files: DataFrame, cell_rows: DataFrame, small: bool = False) ->
 def file_schemas(files: DataFrame, cell_rows: DataFrame, small: bool = False) -> DataFrame:
     """Per parseable file: ordered column names and inferred types."""
     cols = column_types(files, cell_rows, small)
-    return cols.groupBy("source_key").agg(
+    return cols.groupBy("source_key", "etag").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("columns")
     )
 
@@ -383,12 +364,24 @@ def _json_value(value: Column, kind: Column) -> Column:
     return F.coalesce(F.when(value.isNotNull(), typed), F.lit("null"))
 
 
+def _typed_value(value: Column, kind: Column) -> Column:
+    """Text that is the same for equal typed values (0.0 and -0.0, 1 and 1.0
+    in a column of decimals), null only for null cells."""
+    number = value.try_cast("double") + F.lit(0.0)
+    return (
+        F.when(kind == "bigint", value.try_cast("bigint").cast("string"))
+        .when(kind == "double", number.cast("string"))
+        .when(kind == "boolean", F.lower(value))
+        .otherwise(value)
+    )
+
+
 def typed_records(recs: DataFrame, schemas: DataFrame, small: bool = False) -> DataFrame:
     """Records with ``row_json`` (typed values by column name, in header
-    order, explicit nulls), ``null_cells`` and ``all_null``. With ``small``
+    order, explicit nulls), ``values`` (to tell equal rows), ``null_cells`` and ``all_null``. With ``small``
     (few files) the per-file schemas are broadcast, so records are not
     shuffled by file."""
-    joined = recs.join(broadcast_when(schemas, small), "source_key", "inner")
+    joined = recs.join(broadcast_when(schemas, small), ["source_key", "etag"], "inner")
     stripped = F.transform(F.transform("cells", strip), lambda c: F.when(~null_cell(c), c))
     joined = joined.withColumn("_vals", stripped)
 
@@ -405,6 +398,7 @@ def typed_records(recs: DataFrame, schemas: DataFrame, small: bool = False) -> D
         "source_last_modified",
         "record_number",
         json.alias("row_json"),
+        F.transform("columns", lambda c, i: _typed_value(F.element_at(F.col("_vals"), i + 1), c["inferred_type"])).alias("values"),
         nulls.cast("bigint").alias("null_cells"),
         (nulls == F.size("columns")).alias("all_null"),
     )
@@ -425,8 +419,9 @@ def clean(typed: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFra
         # Keep all-null records as data; they then count as duplicates of
         # each other instead of as dropped rows.
         typed = typed.withColumn("all_null", F.lit(False))
-    groups = typed.groupBy("source_key", "etag", "row_json", "all_null").agg(
+    groups = typed.groupBy("source_key", "etag", "values", "all_null").agg(
         F.min("record_number").alias("first_record"),
+        F.min_by("row_json", "record_number").alias("row_json"),
         F.count(F.lit(1)).alias("_copies"),
         F.first("null_cells").alias("null_cells"),
         F.first("source_last_modified").alias("source_last_modified"),
@@ -497,7 +492,7 @@ def column_profile(parsed: ParsedUploads, relative_error: float = 0.02) -> DataF
     or column is combined map-side."""
     cell_rows = cells(records(parsed))
     v = F.col("value")
-    stats = cell_rows.groupBy("source_key", "position").agg(
+    stats = cell_rows.groupBy("source_key", "etag", "position").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(v.isNull()).alias("null_cells"),
         F.approx_count_distinct(v, relative_error).alias("distinct_estimate"),
@@ -505,7 +500,7 @@ def column_profile(parsed: ParsedUploads, relative_error: float = 0.02) -> DataF
         F.max(F.length(v)).alias("max_length"),
     )
     cols = column_types(parsed.files, cell_rows, parsed.small)
-    joined = cols.join(broadcast_when(stats, parsed.small), ["source_key", "position"], "left")
+    joined = cols.join(broadcast_when(stats, parsed.small), ["source_key", "etag", "position"], "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "source_key",

@@ -492,7 +492,7 @@ def csv_upload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_header_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.header_names(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)).files)
+    return uploads.header_names(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)).files).drop("etag")
 
 
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:

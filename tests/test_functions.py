@@ -90,3 +90,25 @@ def test_phone_digits(spark):
     # Invented phone numbers.
     got = one_col(spark, ["+84 (90) 123-0042", "090.555.0024", "n/a", None], S.digits_and_plus)
     assert got == ["+84901230042", "0905550024", "", None]
+
+
+def test_sums_keep_small_and_infinite_values(spark):
+    from strata.functions.numbers import exact_sum
+
+    def total(values):
+        return spark.createDataFrame([(v,) for v in values], "v double").select(exact_sum("v")).first()[0]
+
+    assert total([1e-7] * 10) == pytest.approx(1e-6, rel=1e-12)
+    assert total([0.1] * 10) == 1.0
+    assert total([1e30, 0.25, None]) == 1e30 and total([1.5, float("inf")]) == float("inf")
+    assert total([None]) is None
+
+
+def test_whole_numbers_keep_all_digits(spark):
+    from strata.functions.numbers import whole_number
+
+    texts = ["9007199254740993.0", "9223372036854775807.0", "9223372036854775808.0", "3.", ".0", "2.5", "1.2e+03", "12e-1",
+             "-0.0", "+7.00", "x", None]
+    got = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+           .orderBy("i").select(whole_number("t")).collect()]
+    assert got == [9007199254740993, 9223372036854775807, None, 3, 0, None, 1200, None, 0, 7, None, None]

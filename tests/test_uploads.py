@@ -301,7 +301,7 @@ def test_shuffled_file_joins_give_the_same_rows(spark, objects, monkeypatch):
         return sorted(map(tuple, rows.drop("source_last_modified").collect())), sorted(map(tuple, metrics.collect()))
 
     broadcast = snapshot(uploads.clean_uploads(objects))
-    monkeypatch.setattr(uploads, "FILE_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(uploads, "BROADCAST_LIMIT", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert not uploads.parse_and_materialize(objects).small
