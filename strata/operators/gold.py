@@ -139,14 +139,18 @@ def gold_by_category(measured: DataFrame, ctx: RunContext) -> DataFrame:
     return _keyed_rollup(measured, ctx, "category", count_col)
 
 
-def build_gold(silver: DataFrame, ctx: RunContext) -> dict[str, DataFrame]:
-    """The six rollups of one silver snapshot."""
+# The rollups of one run, by dataset name.
+ROLLUPS = {
+    "gold_daily": gold_daily,
+    "gold_weekly": gold_weekly,
+    "gold_monthly": gold_monthly,
+    "gold_yearly": gold_yearly,
+    "gold_by_region": gold_by_region,
+    "gold_by_category": gold_by_category,
+}
+
+
+def build_gold(silver: DataFrame, ctx: RunContext, names: tuple[str, ...] = tuple(ROLLUPS)) -> dict[str, DataFrame]:
+    """The rollups of one silver snapshot, all six unless some are named."""
     m = with_measures(silver, ctx)
-    return {
-        "gold_daily": gold_daily(m, ctx),
-        "gold_weekly": gold_weekly(m, ctx),
-        "gold_monthly": gold_monthly(m, ctx),
-        "gold_yearly": gold_yearly(m, ctx),
-        "gold_by_region": gold_by_region(m, ctx),
-        "gold_by_category": gold_by_category(m, ctx),
-    }
+    return {name: ROLLUPS[name](m, ctx) for name in names}

@@ -73,7 +73,8 @@ def silver_sales_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _gold(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return latest_gold(spark, tables_dir, current_context(spark))[name]
+        ctx = current_context(spark)
+        return gold.build_gold(latest_silver(spark, tables_dir, ctx), ctx, (name,))[name]
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} rollup of the latest committed sales snapshot."
