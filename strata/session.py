@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with
 # partition coalescing toward 128 MB shuffle partitions and skew-join
-# splitting, 256 MB scan splits, Arrow for pandas transfers. The shuffle
-# partition count itself is left to the cluster's configuration.
+# splitting, 256 MB scan splits, Arrow for pandas transfers, checkpoints removed
+# once nothing refers to them. The shuffle partition count itself is left to the
+# cluster's configuration.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -180,7 +180,7 @@ class ServingStore:
         self.create_if_missing(table)
         rows = conform(df, spec.schema, dict(spec.defaults))
         (
-            rows.sortWithinPartitions(*spec.sort_cols)
+            rows.sortWithinPartitions(spec.run_col, *spec.sort_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(spec.run_col)
@@ -192,7 +192,7 @@ class ServingStore:
         spec = self.specs[table]
         rows = conform(df, spec.schema, dict(spec.defaults))
         (
-            rows.sortWithinPartitions(*spec.sort_cols)
+            rows.sortWithinPartitions(spec.run_col, *spec.sort_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(spec.run_col)
