@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,3 +181,25 @@ def table_row_counts(spark: SparkSession, catalog: dict[str, DataFrame], expecte
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+LAYERS = ("bronze", "silver", "gold")
+RUN_STATUSES = ("running", "success", "failed")
+
+
+def metadata_checks(listing: DataFrame, manifests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Violations of the rules for lake metadata: allowed layers and run
+    statuses (exact text, null offends) and one listing row per object."""
+
+    def outside(column: str, allowed: tuple[str, ...]) -> Column:
+        return F.count_if(~F.coalesce(F.col(column).isin(*allowed), F.lit(False)))
+
+    copies = listing.groupBy("bucket_name", "object_key").agg((F.count(F.lit(1)) - 1).alias("extra"))
+    found = {
+        "object_layer": listing.agg(outside("bucket_name", LAYERS)),
+        "object_unique": copies.agg(F.coalesce(F.sum("extra"), F.lit(0))),
+        "manifest_layer": manifests.agg(outside("layer", LAYERS)),
+        "run_status": runs.agg(outside("status", RUN_STATUSES)),
+    }
+    return reduce(DataFrame.union, (df.toDF("violations").select(F.lit(rule).alias("rule"), "violations")
+                                    for rule, df in found.items()))

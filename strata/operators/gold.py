@@ -101,42 +101,43 @@ def gold_daily(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -
     return _time_rollup(measured, ctx, {"order_date": F.col("order_date")}, by)
 
 
-def gold_weekly(measured: DataFrame, ctx: RunContext) -> DataFrame:
+def gold_weekly(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """Per ISO week: label 'YYYY-Www' and the week's Monday."""
     d = F.col("order_date")
-    return _time_rollup(measured, ctx, {"year_week": iso_year_week(d), "week_start": week_start(d)})
+    return _time_rollup(measured, ctx, {"year_week": iso_year_week(d), "week_start": week_start(d)}, by)
 
 
-def gold_monthly(measured: DataFrame, ctx: RunContext) -> DataFrame:
+def gold_monthly(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     d = F.col("order_date")
-    return _time_rollup(measured, ctx, {"year_month": year_month(d), "month_start": month_start(d)})
+    return _time_rollup(measured, ctx, {"year_month": year_month(d), "month_start": month_start(d)}, by)
 
 
-def gold_yearly(measured: DataFrame, ctx: RunContext) -> DataFrame:
+def gold_yearly(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """Per calendar year (2024-12-30 is in 2024, whatever its ISO week)."""
-    return _time_rollup(measured, ctx, {"year": F.year(F.col("order_date"))})
+    return _time_rollup(measured, ctx, {"year": F.year(F.col("order_date"))}, by)
 
 
-def _keyed_rollup(measured: DataFrame, ctx: RunContext, key: str, count_col: Column | None) -> DataFrame:
+def _keyed_rollup(measured: DataFrame, ctx: RunContext, key: str, count_col: Column | None,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     if key not in measured.columns:
         schema = f"{key} string, order_count bigint, total_revenue double, avg_order_value double, total_quantity bigint"
         empty = measured.sparkSession.createDataFrame([], schema)
         return _stamp(empty.withColumn("report_date", F.lit(ctx.run_date)), ctx)
-    agg = measured.where(F.col(key).isNotNull()).groupBy(key).agg(*_base(count_col))
+    agg = measured.where(F.col(key).isNotNull()).groupBy(*by, key).agg(*_base(count_col))
     return _stamp(agg.withColumn("report_date", F.lit(ctx.run_date)), ctx)
 
 
-def gold_by_region(measured: DataFrame, ctx: RunContext) -> DataFrame:
+def gold_by_region(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """Base measures per region over all dates, stamped with the run date."""
-    return _keyed_rollup(measured, ctx, "region", None)
+    return _keyed_rollup(measured, ctx, "region", None, by)
 
 
-def gold_by_category(measured: DataFrame, ctx: RunContext) -> DataFrame:
+def gold_by_category(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """As :func:`gold_by_region` per category, but ``order_count`` counts only
     rows with an id (all rows when there is no id column); the average still
     divides by all rows."""
     count_col = F.count(F.col("id")) if "id" in measured.columns else None
-    return _keyed_rollup(measured, ctx, "category", count_col)
+    return _keyed_rollup(measured, ctx, "category", count_col, by)
 
 
 # The rollups of one run, by dataset name.
@@ -150,7 +151,9 @@ ROLLUPS = {
 }
 
 
-def build_gold(silver: DataFrame, ctx: RunContext, names: tuple[str, ...] = tuple(ROLLUPS)) -> dict[str, DataFrame]:
-    """The rollups of one silver snapshot, all six unless some are named."""
+def build_gold(silver: DataFrame, ctx: RunContext, names: tuple[str, ...] = tuple(ROLLUPS),
+               by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The rollups of one silver snapshot, all six unless some are named.
+    ``by`` adds leading group columns, to roll up several snapshots at once."""
     m = with_measures(silver, ctx)
-    return {name: ROLLUPS[name](m, ctx) for name in names}
+    return {name: ROLLUPS[name](m, ctx, by) for name in names}

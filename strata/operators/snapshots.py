@@ -116,14 +116,9 @@ def read_run(snapshots: DataFrame, manifests: DataFrame, run_id: str | None, lay
 def committed_rows(snapshots: DataFrame, manifests: DataFrame, layer: str = "bronze", dataset: str = "demo",
                    date_col: str = SNAPSHOT_DATE, run_col: str = SNAPSHOT_RUN) -> DataFrame:
     """Rows of every committed run. A semi join against the committed runs,
-    which are counted first and broadcast up to ``RUN_BROADCAST_LIMIT``: every
-    run is a heavy key of the snapshot table, so a shuffled join would put a
-    whole run into one task."""
-    runs = committed_runs(manifests, layer, dataset).select(
-        F.col("dt").alias("_m_dt"), F.col("run_id").alias("_m_run")
-    )
-    if runs.count() <= RUN_BROADCAST_LIMIT:
-        runs = F.broadcast(runs)
+    which are broadcast up to ``RUN_BROADCAST_LIMIT``."""
+    runs = small_side(committed_runs(manifests, layer, dataset).select(
+        F.col("dt").alias("_m_dt"), F.col("run_id").alias("_m_run")))
     cond = (F.col(date_col) == F.col("_m_dt")) & (F.col(run_col) == F.col("_m_run"))
     return snapshots.join(runs, cond, "left_semi")
 
@@ -176,13 +171,28 @@ def snapshot_delta(snapshots: DataFrame, manifests: DataFrame, layer: str = "bro
     )
 
 
+def run_sequence(manifests: DataFrame, layer: str = "bronze", dataset: str = "demo") -> DataFrame:
+    """Every committed run, oldest first (date, then export time with missing
+    times first, then run id): seq from 1, snapshot_dt, run_id, exported_at,
+    and previous_run_id, previous_dt and next_exported_at of its neighbours.
+    The window covers one row per run."""
+    order = Window.orderBy(F.col("dt").asc(), F.col("exported_at").asc_nulls_first(), F.col("run_id").asc())
+    return committed_runs(manifests, layer, dataset).select(
+        F.row_number().over(order).alias("seq"),
+        F.col("dt").alias(SNAPSHOT_DATE),
+        F.col("run_id").alias(SNAPSHOT_RUN),
+        "exported_at",
+        F.lag("run_id").over(order).alias("previous_run_id"),
+        F.lag("dt").over(order).alias("previous_dt"),
+        F.lead("exported_at").over(order).alias("next_exported_at"),
+    )
 
-def run_sequence(manifests: DataFrame, layer: str = "bronze", dataset: str = "demo") -> list[RunRef]:
-    """Every committed run, oldest first (date, then export time with
-    missing times first, then run id). Reads manifests only."""
-    runs = committed_runs(manifests, layer, dataset)
-    order = [F.col("dt").asc(), F.col("exported_at").asc_nulls_first(), F.col("run_id").asc()]
-    return [RunRef(r["dt"], r["run_id"], r["exported_at"]) for r in runs.orderBy(*order).collect()]
+
+def small_side(runs: DataFrame) -> DataFrame:
+    """A table with one row per run, marked for broadcast after counting it:
+    every run is a heavy key, so a shuffled join would put whole runs into
+    single tasks."""
+    return F.broadcast(runs) if runs.count() <= RUN_BROADCAST_LIMIT else runs
 
 
 def snapshot_changes(snapshots: DataFrame, manifests: DataFrame, columns: tuple[str, ...], layer: str = "bronze",
@@ -201,17 +211,8 @@ def snapshot_changes(snapshots: DataFrame, manifests: DataFrame, columns: tuple[
     per run) then give every count, so no two snapshots are joined and a key
     with many rows is combined map-side.
     """
-    spark = snapshots.sparkSession
-    runs = run_sequence(manifests, layer, dataset)
-    seq_rows = [
-        (i + 1, r.dt, r.run_id, runs[i - 1].run_id if i > 0 else None) for i, r in enumerate(runs)
-    ]
-    seq = spark.createDataFrame(seq_rows, "seq int, snapshot_dt date, run_id string, previous_run_id string")
-    seq_side = F.broadcast(seq) if len(seq_rows) <= RUN_BROADCAST_LIMIT else seq
-    on = (F.col(SNAPSHOT_DATE) == F.col("_s_dt")) & (F.col(SNAPSHOT_RUN) == F.col("_s_run"))
-    tagged = snapshots.join(
-        seq_side.select(F.col("seq"), F.col("snapshot_dt").alias("_s_dt"), F.col("run_id").alias("_s_run")), on, "inner"
-    )
+    runs = small_side(run_sequence(manifests, layer, dataset))
+    tagged = snapshots.join(runs.select("seq", SNAPSHOT_DATE, SNAPSHOT_RUN), [SNAPSHOT_DATE, SNAPSHOT_RUN])
     cols = [c for c in columns if c in snapshots.columns]
     version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
     roles = F.array(
@@ -237,7 +238,7 @@ def snapshot_changes(snapshots: DataFrame, manifests: DataFrame, columns: tuple[
         F.count_if(keyed & new & old & ~differs).alias("unchanged_ids"),
     )
     counts = ["row_count", "null_key_rows", "added_ids", "removed_ids", "changed_ids", "unchanged_ids"]
-    joined = seq_side.join(per_run, seq_side["seq"] == per_run["pair"], "left")
+    joined = runs.join(per_run, F.col("seq") == F.col("pair"), "left")
     return joined.select(
         "run_id", "snapshot_dt", "previous_run_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],

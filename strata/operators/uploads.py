@@ -304,7 +304,8 @@ def infer_types(cell_rows: DataFrame) -> DataFrame:
     """Per file and position: 'bigint' if every non-null cell is a signed
     digit string within 64 bits, else 'double' if every one is a decimal or
     scientific number, else 'boolean' if every one is true/false in any case,
-    else 'string'; a column without values is 'double'."""
+    else 'string'; a column without values is 'double'. ``filled`` tells
+    whether it has any."""
     v = F.col("value")
     present = v.isNotNull()
     is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
@@ -323,17 +324,19 @@ def infer_types(cell_rows: DataFrame) -> DataFrame:
         .when(F.col("_not_bool") == 0, "boolean")
         .otherwise("string")
     )
-    return agg.select("source_key", "etag", "position", kind.alias("inferred_type"))
+    return agg.select("source_key", "etag", "position", kind.alias("inferred_type"), (F.col("_n") > 0).alias("filled"))
 
 
 def column_types(files: DataFrame, cell_rows: DataFrame, small: bool = False) -> DataFrame:
-    """Per parseable file and column: position, name and inferred type.
+    """Per parseable file and column: position, name, inferred type and
+    whether the column has any value.
     With ``small`` (few files) the inferred types are broadcast to the
     header names instead of both being shuffled."""
     names = header_names(parseable(files)).select("source_key", "etag", "position", "column_name")
     types = broadcast_when(infer_types(cell_rows), small)
-    return names.join(types, ["source_key", "etag", "position"], "left").withColumn(
-        "inferred_type", F.coalesce(F.col("inferred_type"), F.lit("double"))
+    return names.join(types, ["source_key", "etag", "position"], "left").withColumns(
+        {"inferred_type": F.coalesce(F.col("inferred_type"), F.lit("double")),
+         "filled": F.coalesce(F.col("filled"), F.lit(False))}
     )
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import RunContext, current_context
-from ..operators import catalog, checks, gold, lookup, snapshots, uploads
+from ..operators import catalog, checks, gold, history, lookup, snapshots, upload_reports, uploads
 from ..operators.silver import EXTRACTED_AT, RUN_ID, SOURCE_TABLE, to_silver
-from ..sources.tables import SALES_SOURCE_COLUMNS, read_table
+from ..sources.tables import SALES_SOURCE_COLUMNS, read_table, table_path
 from . import monitoring, reports
 from .params import get_param
 
@@ -573,3 +573,106 @@ def csv_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded file and column: name, inferred type, cells, nulls,
     estimated distinct values and value lengths."""
     return uploads.column_profile(uploads.parse_and_materialize(_listed_objects(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- several snapshots
+
+
+def _silver_of_runs(spark: SparkSession, tables_dir: str, ctx: RunContext) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows of every committed run with the run's number, and the runs."""
+    snaps, mans = sales_tables(spark, tables_dir)
+    runs = snapshots.run_sequence(mans, BRONZE_LAYER, SALES_DATASET)
+    rows = snaps.join(snapshots.small_side(runs.select("seq", "snapshot_dt", "run_id")), ["snapshot_dt", "run_id"])
+    return to_silver(as_bronze(rows, ("seq",)), ctx, keep=("seq",)), runs
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state an order had in the committed snapshots, and from when
+    until when it held."""
+    silver, runs = _silver_of_runs(spark, tables_dir, current_context(spark))
+    return history.order_versions(silver, runs, SALES_SOURCE_COLUMNS)
+
+
+def snapshot_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed snapshot, sales dated before the previous snapshot that
+    the previous snapshot lacked."""
+    return history.late_rows(*_silver_of_runs(spark, tables_dir, current_context(spark)))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by first order month: how many order again, and their spend."""
+    return history.cohort_retention(silver_sales_clean(spark, tables_dir))
+
+
+def metadata_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the rules for lake layers, listed objects and run states."""
+    return checks.metadata_checks(*(read_table(spark, tables_dir, name)
+                                    for name in ("lake_listing", "snapshot_manifests", "pipeline_runs")))
+
+
+def lake_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and commit the silver and gold datasets that committed bronze
+    snapshots lack; returns what was built."""
+    from . import medallion
+
+    snaps, mans = sales_tables(spark, tables_dir)
+    lake, _ = sales_lake(spark, tables_dir, "repair")
+    return medallion.repair_gaps(as_bronze(snaps, ("snapshot_dt", "run_id")), mans, lake, current_context(spark),
+                                 SALES_DATASET, SALES_SOURCE)
+
+
+def serving_latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every committed run into the serving tables, then report the
+    headline KPIs of the latest run from them."""
+    from . import medallion
+
+    ctx = current_context(spark)
+    snaps, mans = sales_tables(spark, tables_dir)
+    keep = ("run_id", "snapshot_dt")
+    _, serving = sales_lake(spark, tables_dir, "history")
+    committed = snapshots.committed_rows(snaps, mans, BRONZE_LAYER, SALES_DATASET)
+    medallion.load_history(to_silver(as_bronze(committed, keep), ctx, keep=keep), serving, ctx)
+    latest = snapshots.newest_runs(mans, BRONZE_LAYER, SALES_DATASET)
+    if not latest:
+        return spark.createDataFrame([], "run_id string, total_revenue double, total_orders bigint, avg_order_value double")
+    return reports.headline_kpis(serving.read("gold_demo_daily", latest[0].run_id), latest[0].run_id)
+
+
+# ---------------------------------------------------------------- recurring uploads
+
+
+def upload_retry_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest again the uploads that failed before or changed since."""
+    from .ingest import retry_uploads
+
+    lake, serving = sales_lake(spark, tables_dir, "upload-retries")
+    events = retry_uploads(_upload_objects(spark, tables_dir), lake, serving, current_context(spark),
+                           read_table(spark, tables_dir, "upload_events"))
+    return events.select("source_key", "etag", "reason", "status", "row_count", "duplicate_rows", "dropped_rows",
+                         "error_message")
+
+
+def current_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every version of recurring upload files through the ingest, then
+    return the clean rows of each file's newest good version."""
+    from ..streaming.uploads import run_version_stream
+    from .ingest import current_rows
+
+    lake, serving = sales_lake(spark, tables_dir, "upload-versions")
+    progress = _workspace(spark, tables_dir, "upload-versions") + "/progress"
+    run_version_stream(spark, table_path(tables_dir, "upload_versions"), lake, serving, current_context(spark),
+                       progress).awaitTermination()
+    return current_rows(serving)
+
+
+def upload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of column names and types from one version of a file to the next."""
+    versions = read_table(spark, tables_dir, "upload_versions")
+    return upload_reports.schema_drift(versions.where(F.lower("source_key").endswith(".csv")))
+
+
+def uploaded_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per month and region from uploaded order files; files
+    with the same content count once."""
+    _, rows, _ = uploads.clean_uploads(_listed_objects(spark, tables_dir).dropDuplicates(["etag"]))
+    return upload_reports.order_revenue(rows)

@@ -19,9 +19,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..context import RunContext
+from ..context import RunContext, reliable_checkpoint
 from ..operators import checks, gold
 from ..operators.silver import EXTRACTED_AT, RUN_ID, SOURCE_TABLE, to_silver
+from ..operators.snapshots import RunRef, committed_runs, rows_of_runs
 from ..sources.lake import Lake
 from ..sources.serving import SALES_SERVING, ServingStore
 from .parallel import run_all
@@ -62,7 +63,7 @@ def log_pipeline_run(serving: ServingStore, record: RunRecord, ctx: RunContext)
     run id)."""
     spec = serving.specs["pipeline_runs"]
     df = serving.spark.createDataFrame([record.row(ctx.now)], spec.schema)
-    serving.append("pipeline_runs", df)
+    serving.append("pipeline_runs", df, ctx.run_id)
 
 
 def _fail_on(violations: dict[str, int], what: str) -> None:
@@ -84,6 +85,35 @@ def stamp_extract(extract: DataFrame, ctx: RunContext, source_table: str) -> Dat
     )
 
 
+def commit_silver(silver: DataFrame, lake: Lake, ctx: RunContext, dataset: str, source: dict | None,
+                  allow_empty: bool = False) -> int:
+    """Write a silver snapshot, check it and commit it; returns its rows."""
+    missing_lineage, rules = checks.layer_check_metrics(silver)
+    counts = lake.write_observed(silver, "silver", dataset, ctx, rules)
+    _fail_on({"not_empty": int(counts["rows"] == 0 and not allow_empty), "lineage_columns": missing_lineage,
+              **{k: counts[k] for k in rules}}, "silver")
+    lake.commit("silver", dataset, ctx, silver.columns, counts["rows"], source)
+    return counts["rows"]
+
+
+def commit_gold(silver: DataFrame, lake: Lake, ctx: RunContext, source: dict | None,
+                names: tuple[str, ...] = gold.GOLD_DATASETS) -> dict[str, int]:
+    """Write the named rollups of a silver snapshot side by side, check them
+    and commit them together; returns the rows of each."""
+
+    def write(name: str, df: DataFrame):
+        rules = checks.gold_check_metrics(name, df)
+        return name, rules, lake.write_observed(df, "gold", name, ctx, rules)
+
+    rows, violations = {}, {}
+    for name, rules, got in run_all([partial(write, n, df) for n, df in gold.build_gold(silver, ctx, names).items()]):
+        rows[name] = got["rows"]
+        violations.update({k: got[k] for k in rules})
+    _fail_on(violations, "gold")
+    lake.commit_many("gold", {name: (None, n) for name, n in rows.items()}, ctx, source)
+    return rows
+
+
 def run_medallion(
     extract: DataFrame,
     lake: Lake,
@@ -120,26 +150,8 @@ def run_medallion(
         silver = to_silver(written, ctx, rename=rename)
         for t in transforms:
             silver = silver.transform(t)
-        missing_lineage, rules = checks.layer_check_metrics(silver)
-        counts = lake.write_observed(silver, "silver", dataset, ctx, rules)
-        record.counts["rows_silver"] = counts["rows"]
-        _fail_on({"not_empty": int(counts["rows"] == 0), "lineage_columns": missing_lineage,
-                  **{k: counts[k] for k in rules}}, "silver")
-        silver_back = lake.read_uncommitted_run("silver", dataset, ctx)
-        lake.commit("silver", dataset, ctx, silver_back.columns, counts["rows"], source)
-
-        bundle = gold.build_gold(silver_back, ctx)
-
-        def write_gold(name: str, df: DataFrame):
-            rules = checks.gold_check_metrics(name, df)
-            return name, rules, lake.write_observed(df, "gold", name, ctx, rules)
-
-        gold_rows, violations = {}, {}
-        for name, rules, got in run_all([partial(write_gold, n, df) for n, df in bundle.items()]):
-            gold_rows[name] = got["rows"]
-            violations.update({k: got[k] for k in rules})
-        _fail_on(violations, "gold")
-        lake.commit_many("gold", {name: (None, n) for name, n in gold_rows.items()}, ctx, source)
+        record.counts["rows_silver"] = commit_silver(silver, lake, ctx, dataset, source)
+        gold_rows = commit_gold(lake.read_uncommitted_run("silver", dataset, ctx), lake, ctx, source)
         record.counts["rows_gold_daily"] = gold_rows["gold_daily"]
         record.counts["rows_gold_region"] = gold_rows["gold_by_region"]
         record.counts["rows_gold_category"] = gold_rows["gold_by_category"]
@@ -166,11 +178,66 @@ def load_serving(lake: Lake, serving: ServingStore, run_id: str, dataset: str =
     """Append one committed run's silver and gold datasets to the serving
     tables, creating missing tables."""
     run_all([
-        partial(lambda t, layer, ds: serving.append(t, lake.read_run(layer, ds, run_id)), table, layer, ds)
+        partial(lambda t, layer, ds: serving.append(t, lake.read_run(layer, ds, run_id), run_id), table, layer, ds)
         for table, (layer, ds) in _serving_sources(dataset).items()
     ])
 
 
+def load_history(silver: DataFrame, serving: ServingStore, ctx: RunContext) -> None:
+    """Load many runs into the serving tables at once. ``silver`` holds the
+    cleaned rows of all runs with their run_id and snapshot_dt; every table is
+    written by one job whatever the number of runs."""
+    by = ("run_id", "snapshot_dt")
+    silver = reliable_checkpoint(silver)
+    frames = {"demo": silver, **gold.build_gold(silver, ctx, by=by)}
+
+    def load(table: str, df: DataFrame) -> None:
+        stamps = {RUN_ID: F.col("run_id"), **({"report_date": F.col("snapshot_dt")} if "report_date" in df.columns else {})}
+        serving.append(table, df.withColumns(stamps))
+
+    run_all([partial(load, table, frames[ds]) for table, (_, ds) in SALES_SERVING.items()])
+
+
+def missing_datasets(manifests: DataFrame, dataset: str = "demo") -> DataFrame:
+    """Silver and gold datasets (layer, dataset, dt, run_id) that committed
+    bronze runs lack."""
+    keys = ["layer", "dataset", "dt", "run_id"]
+    needed = F.array(*(F.struct(F.lit(layer).alias("layer"), F.lit(name).alias("dataset"))
+                       for layer, name in _serving_sources(dataset).values()))
+    wanted = committed_runs(manifests, "bronze", dataset).select("dt", "run_id", F.inline(needed))
+    return wanted.select(*keys).join(committed_runs(manifests).select(*keys), keys, "left_anti")
+
+
+def repair_gaps(bronze: DataFrame, manifests: DataFrame, lake: Lake, ctx: RunContext, dataset: str = "demo",
+                source: dict | None = None) -> DataFrame:
+    """Build the silver and gold that committed bronze runs lack, under each
+    run's own date and id. ``bronze`` holds the rows of all runs with their
+    snapshot_dt and run_id; ``manifests`` adds to those of ``lake``. Snapshots
+    already committed stay as they are. Runs are built one after another, each
+    from its own rows only. Returns one row per dataset built."""
+    columns = ["layer", "dataset", "dt", "run_id", "exported_at"]
+    known = manifests.select(*columns).union(lake.manifests().select(*columns))
+    gaps = missing_datasets(known, dataset).groupBy("dt", "run_id").agg(
+        F.collect_set(F.struct("layer", "dataset")).alias("missing")).orderBy("dt", "run_id")
+    built = []
+    for gap in gaps.collect():
+        run = RunContext(gap["run_id"], ctx.now, gap["dt"])
+        missing = {tuple(m) for m in gap["missing"]}
+        rows = rows_of_runs(bronze, [RunRef(run.run_date, run.run_id)]).drop("snapshot_dt", "run_id")
+        silver = to_silver(rows, run)
+        if ("silver", dataset) in missing:
+            count = commit_silver(silver, lake, run, dataset, source, allow_empty=True)
+            built.append(("silver", dataset, run.run_date, run.run_id, count))
+            silver = lake.read_uncommitted_run("silver", dataset, run)
+        else:
+            silver = reliable_checkpoint(silver)
+        names = tuple(name for name in gold.GOLD_DATASETS if ("gold", name) in missing)
+        if names:
+            counts = commit_gold(silver, lake, run, source, names)
+            built += [("gold", name, run.run_date, run.run_id, n) for name, n in counts.items()]
+    return lake.spark.createDataFrame(built, "layer string, dataset string, dt date, run_id string, row_count bigint")
+
+
 def rebuild_serving(lake: Lake, serving: ServingStore, dataset: str = "demo") -> DataFrame:
     """Empty the serving tables and reload them from the newest run that
     committed all of their datasets, so they never mix runs. Without such a
@@ -192,12 +259,7 @@ def reprocess(bronze_rows: DataFrame, lake: Lake, ctx: RunContext, dataset: str
     """Backfill: rebuild silver from an older bronze snapshot under the
     context's run id and date. Earlier silver snapshots are untouched.
     Returns the new committed silver snapshot."""
-    silver = to_silver(bronze_rows, ctx)
-    missing_lineage, rules = checks.layer_check_metrics(silver)
-    counts = lake.write_observed(silver, "silver", dataset, ctx, rules)
-    _fail_on({"not_empty": int(counts["rows"] == 0), "lineage_columns": missing_lineage,
-              **{k: counts[k] for k in rules}}, "silver")
-    lake.commit("silver", dataset, ctx, silver.columns, counts["rows"], source)
+    commit_silver(to_silver(bronze_rows, ctx), lake, ctx, dataset, source)
     return lake.read_run("silver", dataset, ctx.run_id).drop("snapshot_dt", "run_id")
 
 

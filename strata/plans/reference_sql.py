@@ -379,7 +379,7 @@ LEFT JOIN (SELECT region_code, max(region_name) AS region_name FROM region_codes
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every job whose result SQL can state."""
-    return {**_read_only_sql(), **PIPELINE_SQL}
+    return {**_read_only_sql(), **PIPELINE_SQL, **HISTORY_SQL}
 
 
 def _read_only_sql() -> dict[str, str]:
@@ -559,3 +559,57 @@ PIPELINE_SQL = {
     "priced_sales_run": PRICED_SALES_RUN_SQL,
     "raw_sales_archive": RAW_SALES_ARCHIVE_SQL,
 }
+
+# Cleaned rows of every committed bronze run, with the run's number.
+_RUNS_SILVER = f"""runs AS (
+  SELECT dt, run_id, exported_at, row_number() OVER (ORDER BY dt, exported_at, run_id) AS seq
+  FROM ({COMMITTED_RUNS_SQL}) c WHERE layer = 'bronze' AND dataset = 'demo'),
+silver AS ({silver_of("SELECT r.seq, s.* FROM sales_snapshots s JOIN runs r ON s.snapshot_dt = r.dt AND s.run_id = r.run_id", "seq")})"""
+
+ORDER_VERSION_HISTORY_SQL = f"""WITH {_RUNS_SILVER},
+states AS (SELECT DISTINCT seq, {_ROW_COLS} FROM silver),
+islands AS (SELECT *, seq - row_number() OVER (PARTITION BY {_ROW_COLS} ORDER BY seq) AS island FROM states),
+stretches AS (SELECT {_ROW_COLS}, min(seq) AS a, max(seq) AS b FROM islands GROUP BY {_ROW_COLS}, island)
+SELECT {_ROW_COLS}, f.run_id AS first_run_id, l.run_id AS last_run_id, f.exported_at AS valid_from, n.exported_at AS valid_to
+FROM (SELECT s.*, a AS fa, b AS lb FROM stretches s) s JOIN runs f ON f.seq = fa JOIN runs l ON l.seq = lb
+LEFT JOIN runs n ON n.seq = lb + 1"""
+
+SNAPSHOT_LATE_ROWS_SQL = f"""WITH {_RUNS_SILVER},
+late AS (
+  SELECT s.seq, s.id, s.value, s.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM silver o WHERE o.seq = s.seq - 1 AND o.id = s.id) AS is_new
+  FROM silver s JOIN runs p ON p.seq = s.seq - 1 WHERE s.order_date < p.dt)
+SELECT r.run_id, r.dt, p.run_id AS previous_run_id,
+  CASE WHEN p.seq IS NOT NULL THEN count_if(l.is_new) END AS late_rows,
+  CASE WHEN p.seq IS NOT NULL THEN coalesce(sum(l.value) FILTER (WHERE l.is_new), 0) END AS late_revenue,
+  CASE WHEN p.seq IS NOT NULL THEN count(*) FILTER (WHERE l.seq IS NOT NULL AND l.id IS NULL) END AS no_id_rows
+FROM runs r LEFT JOIN runs p ON p.seq = r.seq - 1 LEFT JOIN late l ON l.seq = r.seq
+GROUP BY r.run_id, r.dt, p.run_id, p.seq"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _with_silver("""SELECT strftime(first_month, '%Y-%m') AS cohort_month,
+  strftime(order_date, '%Y-%m') AS activity_month,
+  CAST(date_diff('month', first_month, date_trunc('month', any_value(order_date))) AS INTEGER) AS months_since,
+  count(DISTINCT customer_email) AS customers, any_value(cohort_size) AS cohort_size,
+  count(DISTINCT customer_email) / any_value(cohort_size) AS retention_rate, coalesce(sum(value), 0) AS revenue
+FROM (SELECT customer_email AS email, date_trunc('month', min(order_date)) AS first_month,
+        count(*) OVER (PARTITION BY date_trunc('month', min(order_date))) AS cohort_size
+      FROM silver WHERE order_date IS NOT NULL AND customer_email IS NOT NULL GROUP BY 1) c
+JOIN silver ON customer_email = email AND order_date IS NOT NULL GROUP BY first_month, activity_month""")
+
+METADATA_RULE_CHECKS_SQL = """SELECT 'object_layer' AS rule, count(*) AS violations FROM lake_listing
+WHERE coalesce(bucket_name, '') NOT IN ('bronze', 'silver', 'gold')
+UNION ALL SELECT 'object_unique', (SELECT count(*) FROM lake_listing)
+  - (SELECT count(*) FROM (SELECT DISTINCT bucket_name, object_key FROM lake_listing))
+UNION ALL SELECT 'manifest_layer', count(*) FROM snapshot_manifests WHERE coalesce(layer, '') NOT IN ('bronze', 'silver', 'gold')
+UNION ALL SELECT 'run_status', count(*) FROM pipeline_runs WHERE coalesce(status, '') NOT IN ('running', 'success', 'failed')"""
+
+SERVING_LATEST_KPIS_SQL = _report(GOLD_DAILY_BODY, f"""SELECT (SELECT run_id FROM ({LATEST_BRONZE_RUN_SQL})) AS run_id,
+  sum(total_revenue) AS total_revenue, CAST(sum(order_count) AS BIGINT) AS total_orders, avg(avg_order_value) AS avg_order_value
+FROM g""")
+
+HISTORY_SQL = {
+    "order_version_history": ORDER_VERSION_HISTORY_SQL,
+    "snapshot_late_rows": SNAPSHOT_LATE_ROWS_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "metadata_rule_checks": METADATA_RULE_CHECKS_SQL,
+    "serving_latest_kpis": SERVING_LATEST_KPIS_SQL,
+}

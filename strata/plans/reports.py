@@ -124,3 +124,11 @@ def grain_totals(bundle: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def headline_kpis(daily: DataFrame, run_id: str) -> DataFrame:
+    """The three headline KPIs of one run's daily rollup in one row."""
+    return daily.agg(
+        F.lit(run_id).alias("run_id"), exact_sum("total_revenue").alias("total_revenue"),
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("total_orders"),
+        (exact_sum("avg_order_value", 12) / F.count("avg_order_value")).alias("avg_order_value"))

@@ -2,16 +2,18 @@
 query, plus the append-only ledgers (runs, upload events, quality metrics,
 clean upload rows).
 
-Each table is partitioned by the id of the run that loaded it, and a load
-overwrites only its own run partition (dynamic partition overwrite). A
-replayed run therefore replaces its rows instead of duplicating them, and
-other runs' rows are never rewritten. Rows are sorted by the table's time key
-within each file so Parquet min/max statistics skip row groups for time
-filters.
+Each table is partitioned by time (months, or years for coarse rollups) and
+by the id of the run that loaded it. A load overwrites only partitions of its
+own runs (dynamic partition overwrite), so a replayed run replaces its rows
+instead of duplicating them, and other runs' rows are never rewritten. Where a
+run had rows in a period before and has none now, an empty marker row takes
+their place, which readers skip. Rows are sorted by the table's key within each
+file so Parquet min/max statistics skip row groups.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from dataclasses import dataclass
 
@@ -25,11 +27,18 @@ _DISTINCT = "unique_customers bigint, unique_regions bigint, unique_categories b
 _STAMP = "_pipeline_run_id string, _gold_processed_at timestamp"
 
 
+# Partition column with the period of a row, and the flag of marker rows.
+PERIOD = "period"
+EMPTIED = "_emptied"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     schema: T.StructType
     run_col: str
     sort_cols: tuple[str, ...]
+    time_col: str
+    period_chars: int = 7  # of an ISO date: 7 for months, 4 for years
     defaults: tuple[tuple[str, object], ...] = ()
 
 
@@ -54,21 +63,22 @@ def _build_specs() -> dict[str, TableSpec]:
             ),
             "_pipeline_run_id",
             ("_silver_processed_at",),
-            (("_pipeline_run_id", ""), ("_source_table", "Demo")),
+            "_silver_processed_at",
+            defaults=(("_pipeline_run_id", ""), ("_source_table", "Demo")),
         ),
-        "gold_demo_daily": TableSpec(_schema(f"order_date date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("order_date",)),
+        "gold_demo_daily": TableSpec(_schema(f"order_date date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("order_date",), "order_date"),
         "gold_demo_weekly": TableSpec(
-            _schema(f"year_week string, week_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_week", "week_start")
+            _schema(f"year_week string, week_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_week", "week_start"), "week_start", 4
         ),
         "gold_demo_monthly": TableSpec(
-            _schema(f"year_month string, month_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_month", "month_start")
+            _schema(f"year_month string, month_start date, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year_month", "month_start"), "month_start", 4
         ),
-        "gold_demo_yearly": TableSpec(_schema(f"year int, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year",)),
+        "gold_demo_yearly": TableSpec(_schema(f"year int, {_BASE}, {_DISTINCT}, {_STAMP}"), "_pipeline_run_id", ("year",), "year", 4),
         "gold_demo_by_region": TableSpec(
-            _schema(f"region string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("region", "report_date")
+            _schema(f"region string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("region", "report_date"), "report_date"
         ),
         "gold_demo_by_category": TableSpec(
-            _schema(f"category string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("category", "report_date")
+            _schema(f"category string, {_BASE}, report_date date, {_STAMP}"), "_pipeline_run_id", ("category", "report_date"), "report_date"
         ),
         "pipeline_runs": TableSpec(
             _schema(
@@ -78,6 +88,7 @@ def _build_specs() -> dict[str, TableSpec]:
             ),
             "run_id",
             ("started_at",),
+            "started_at",
         ),
         "csv_clean_rows": TableSpec(
             _schema(
@@ -86,6 +97,7 @@ def _build_specs() -> dict[str, TableSpec]:
             ),
             "pipeline_run_id",
             ("source_key", "row_number"),
+            "processed_at",
         ),
         "csv_quality_metrics": TableSpec(
             _schema(
@@ -94,6 +106,7 @@ def _build_specs() -> dict[str, TableSpec]:
             ),
             "pipeline_run_id",
             ("processed_at", "source_key"),
+            "processed_at",
         ),
         "csv_upload_events": TableSpec(
             _schema(
@@ -103,6 +116,16 @@ def _build_specs() -> dict[str, TableSpec]:
             ),
             "pipeline_run_id",
             ("source_key", "etag", "processed_at"),
+            "processed_at",
+        ),
+        "csv_upload_versions": TableSpec(
+            _schema(
+                "pipeline_run_id string, source_key string, version_id string, etag string, modified_micros bigint, "
+                "processed_at timestamp"
+            ),
+            "pipeline_run_id",
+            ("source_key", "modified_micros"),
+            "processed_at",
         ),
     }
 
@@ -168,43 +191,64 @@ class ServingStore:
 
     def create_if_missing(self, table: str) -> None:
         """Create an empty table with its serving schema."""
-        if self.exists(table):
-            return
-        spec = self.specs[table]
-        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").partitionBy(spec.run_col).parquet(self.path(table))
+        if not self.exists(table):
+            self._write(table, self.spark.createDataFrame([], self.specs[table].schema), "static")
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows, replacing whatever earlier loads of the same run ids
-        wrote (idempotent replay)."""
+    def _write(self, table: str, df: DataFrame, mode: str, markers: DataFrame | None = None) -> None:
         spec = self.specs[table]
-        self.create_if_missing(table)
-        rows = conform(df, spec.schema, dict(spec.defaults))
+        period = F.coalesce(F.col(spec.time_col).cast("string").substr(1, spec.period_chars), F.lit("undated"))
+        rows = conform(df, spec.schema, dict(spec.defaults)).withColumns(
+            {PERIOD: period, EMPTIED: F.lit(None).cast("boolean")})
+        if markers is not None:
+            rows = rows.unionByName(markers, allowMissingColumns=True)
         (
-            rows.sortWithinPartitions(spec.run_col, *spec.sort_cols)
+            rows.sortWithinPartitions(PERIOD, spec.run_col, *spec.sort_cols)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.run_col)
+            .option("partitionOverwriteMode", mode)
+            .partitionBy(PERIOD, spec.run_col)
             .parquet(self.path(table))
         )
 
+    def append(self, table: str, df: DataFrame, run_id: str | None = None) -> None:
+        """Append rows, replacing whatever earlier loads of the same runs
+        wrote (idempotent replay). ``run_id`` names the one run that ``df``
+        holds; without it the runs are looked up in ``df``."""
+        run = self.specs[table].run_col
+        self.create_if_missing(table)
+        stored = self._stored(table).select(PERIOD, run)
+        if run_id is None:
+            stored = stored.join(df.select(run).distinct(), run, "left_semi")
+        else:
+            stored = stored.where(F.col(run) == run_id)
+        self._write(table, df, "dynamic", stored.distinct().withColumn(EMPTIED, F.lit(True)))
+
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Empty the table and load ``df`` (used by a rebuild)."""
-        spec = self.specs[table]
-        rows = conform(df, spec.schema, dict(spec.defaults))
-        (
-            rows.sortWithinPartitions(spec.run_col, *spec.sort_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(spec.run_col)
-            .parquet(self.path(table))
-        )
+        self._write(table, df, "static")
+
+    def _stored(self, table: str) -> DataFrame:
+        schema = T.StructType([*self.specs[table].schema.fields, T.StructField(PERIOD, T.StringType()),
+                               T.StructField(EMPTIED, T.BooleanType())])
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, run_id: str | None = None, since: dt.date | None = None) -> DataFrame:
+        """A table's rows, of one run if given, and only from the month (or
+        year) that holds ``since`` on. Both prune partitions."""
         spec = self.specs[table]
         if not self.exists(table):
             return self.spark.createDataFrame([], spec.schema)
-        df = self.spark.read.schema(spec.schema).parquet(self.path(table))
-        return df.select(*[f.name for f in spec.schema.fields])
+        rows = self._stored(table).where(F.col(EMPTIED).isNull())
+        if run_id is not None:
+            rows = rows.where(F.col(spec.run_col) == run_id)
+        if since is not None:
+            rows = rows.where((F.col(PERIOD) >= since.isoformat()[:spec.period_chars]) & (F.col(PERIOD) != "undated"))
+        return rows.select(*spec.schema.names)
+
+    def latest_run(self) -> str | None:
+        """The run that was loaded into the silver table last, for reports
+        that count one run only."""
+        newest = F.max_by("_pipeline_run_id", F.struct("_silver_processed_at", "_pipeline_run_id"))
+        return self.read("silver_demo").agg(newest).first()[0]
 
     def catalog(self) -> dict[str, DataFrame]:
         """The tables that exist, by name."""
