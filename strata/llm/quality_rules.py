@@ -3,7 +3,8 @@ bands.
 
 Natural prose compresses within a narrow band that widens with the length of
 the text. Text far above its band repeats itself; text far below it is close
-to random (encoded data, key material). The ratio is taken over the whole
+to random (Base64 data, key material). Hexadecimal digits compress about as
+well as prose, so this does not tell them apart. The ratio is taken over the whole
 document and over each full chunk of fixed size, so a repetitive or random
 passage inside a long sound text shows up too.
 """
@@ -23,32 +24,45 @@ MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 
+# Share by which a band's floor sinks for each further byte a letter takes.
+WIDE_FLOOR = 0.1
+
 
 @dataclass(frozen=True)
 class Band:
     """Allowed ratio of raw to compressed bytes for texts below ``below``
-    bytes (None: any length)."""
+    bytes (None: any length), for letters of one byte each."""
 
     below: int | None
     lowest: float
     highest: float
 
+    def holds(self, ratio: float, letter_bytes: float) -> bool:
+        """Scripts with thousands of characters carry more in each byte than
+        an alphabet does, so the floor sinks as letters take more bytes."""
+        return self.lowest * (1 - WIDE_FLOOR * (letter_bytes - 1)) <= ratio <= self.highest
+
 
 @dataclass(frozen=True)
 class CompressionLimits:
     """Bands by length for whole documents, one band for chunks, and the
-    compression level they are meant for. A compressed text carries a few
-    bytes of frame, so short texts have a lower floor."""
+    compression level they are meant for. The floors lie between random
+    letters and digits, which compress up to 1.45 times, and prose. A compressed
+    text carries its frame and code table, so short texts have a lower floor."""
 
     bands: tuple[Band, ...] = (
-        Band(256, 0.4, 3.0),
-        Band(1024, 1.0, 3.2),
-        Band(16 * 1024, 1.2, 3.5),
-        Band(256 * 1024, 1.3, 4.0),
-        Band(None, 1.3, 5.0),
+        Band(128, 1.05, 3.0),
+        Band(192, 1.09, 3.0),
+        Band(256, 1.15, 3.0),
+        Band(384, 1.27, 3.2),
+        Band(512, 1.33, 3.2),
+        Band(1024, 1.39, 3.2),
+        Band(16 * 1024, 1.5, 3.5),
+        Band(256 * 1024, 1.5, 4.0),
+        Band(None, 1.5, 5.0),
     )
     chunk_bytes: int = 8192
-    chunk_band: Band = Band(None, 1.2, 4.5)
+    chunk_band: Band = Band(None, 1.5, 4.5)
     # Share of a document's full chunks that may lie outside the chunk band.
     stray_chunks: float = 0.2
     level: int = 3
@@ -82,6 +96,14 @@ def repeated_window_words(words: list[bytes], window: int = WINDOW_WORDS) -> int
     return int(np.count_nonzero(np.cumsum(steps)[:-1]))
 
 
+def bytes_per_letter(data: bytes) -> float:
+    """UTF-8 bytes per code point; 1 for the empty text."""
+    if data.isascii():
+        return 1.0
+    starts = np.count_nonzero(np.frombuffer(data, np.int8) >= -64)  # all but continuation bytes
+    return len(data) / max(starts, 1)
+
+
 def compression(data: bytes, limits: CompressionLimits, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of stray chunks, and whether both are
     within the limits. The empty text has ratio 0."""
@@ -89,10 +111,10 @@ def compression(data: bytes, limits: CompressionLimits, packer: zstandard.ZstdCo
     band = next(b for b in limits.bands if b.below is None or len(data) < b.below)
     size, stray, full = limits.chunk_bytes, 0, len(data) // limits.chunk_bytes
     for i in range(full):
-        part = size / len(packer.compress(data[i * size:(i + 1) * size]))
-        stray += not limits.chunk_band.lowest <= part <= limits.chunk_band.highest
+        chunk = data[i * size:(i + 1) * size]
+        stray += not limits.chunk_band.holds(size / len(packer.compress(chunk)), bytes_per_letter(chunk))
     share = stray / full if full else 0.0
-    return ratio, share, band.lowest <= ratio <= band.highest and share <= limits.stray_chunks
+    return ratio, share, band.holds(ratio, bytes_per_letter(data)) and share <= limits.stray_chunks
 
 
 def measure(text: str | None, limits: CompressionLimits, packer: zstandard.ZstdCompressor) -> tuple:

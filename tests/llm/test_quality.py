@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -56,6 +58,38 @@ def test_compression_bands():
     assert not quality_rules.compression(mixed, limits, packer)[2]
 
 
+def within_bands(text: str | bytes) -> bool:
+    data = text.encode() if isinstance(text, str) else text
+    return quality_rules.compression(data, quality_rules.DEFAULT_LIMITS, zstandard.ZstdCompressor(level=3))[2]
+
+
+def invented_text(draw: random.Random, letters: str, size: int) -> str:
+    """Made-up words over an alphabet, some more common than others."""
+    words = ["".join(draw.choices(letters, range(len(letters), 0, -1), k=draw.randint(2, 9))) for _ in range(2000)]
+    text = " ".join(draw.choices(words, [1 / (i + 5) for i in range(2000)], k=size))
+    return text.encode()[:size].decode(errors="ignore")
+
+
+@pytest.mark.parametrize("size", [120, 180, 240, 370, 500, 1000, 1600, 8000, 60_000, 540_000])
+def test_encoded_text_is_rejected(size):
+    draw = random.Random(size)  # random data made up for the test, not real keys or files
+    assert not within_bands(base64.encodebytes(draw.randbytes(size))[:size])
+    keys = " ".join("".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(3, 10)))
+                    for _ in range(size // 4))
+    assert not within_bands(keys[:size])
+    assert within_bands(invented_text(draw, "etaoinshrdlucmfwypvbgk", size))
+    # Thousands of characters, drawn one by one: the least compressible writing there is.
+    signs = [chr(c) for c in draw.sample(range(0x4E00, 0x9FA5), 4000)]
+    assert within_bands("".join(draw.choices(signs, [(i + 12) ** -1.15 for i in range(4000)], k=size // 3)))
+
+
+def test_encoded_passage_is_rejected():
+    draw = random.Random(6)
+    sound = invented_text(draw, "etaoinshrdlucmfwypvbgk", 60_000).encode()
+    assert within_bands(sound)
+    assert not within_bands(sound + base64.encodebytes(draw.randbytes(30_000)))
+
+
 def test_model_on_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
