@@ -24,8 +24,10 @@ MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 
-# Share by which a band's floor sinks for each further byte a letter takes.
+# Shares by which a band's floor sinks and its ceiling rises for each further
+# byte a letter takes.
 WIDE_FLOOR = 0.1
+WIDE_CEILING = 0.6
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,11 @@ class Band:
     highest: float
 
     def holds(self, ratio: float, letter_bytes: float) -> bool:
-        """Scripts with thousands of characters carry more in each byte than
-        an alphabet does, so the floor sinks as letters take more bytes."""
-        return self.lowest * (1 - WIDE_FLOOR * (letter_bytes - 1)) <= ratio <= self.highest
+        """Letters of more bytes widen the band both ways. The same text in an
+        alphabet of two or three bytes a letter compresses more times; scripts
+        with thousands of characters carry more in each byte."""
+        wider = letter_bytes - 1
+        return self.lowest * (1 - WIDE_FLOOR * wider) <= ratio <= self.highest * (1 + WIDE_CEILING * wider)
 
 
 @dataclass(frozen=True)

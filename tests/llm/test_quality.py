@@ -90,6 +90,16 @@ def test_encoded_passage_is_rejected():
     assert not within_bands(sound + base64.encodebytes(draw.randbytes(30_000)))
 
 
+@pytest.mark.parametrize("first", [0x430, 0x915, 0xE01], ids=["Cyrillic", "Devanagari", "Thai"])
+@pytest.mark.parametrize("size", [700, 3000, 12_000, 60_000, 300_000])
+def test_bands_fit_other_scripts(first, size):
+    latin = "etaoinshrdlucmfwypvbgk"
+    other = str.maketrans(latin, "".join(chr(first + i) for i in range(len(latin))))
+    text = invented_text(random.Random(size), latin, size)
+    assert within_bands(text) and within_bands(text.translate(other))
+    assert not within_bands((text[:60] * (size // 60)).translate(other))
+
+
 def test_model_on_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
