@@ -4,9 +4,13 @@ bands.
 Natural prose compresses within a narrow band that widens with the length of
 the text. Text far above its band repeats itself; text far below it is close
 to random (Base64 data, key material). Hexadecimal digits compress about as
-well as prose, so this does not tell them apart. The ratio is taken over the whole
-document and over each full chunk of fixed size, so a repetitive or random
-passage inside a long sound text shows up too.
+well as prose, so this does not tell them apart.
+
+The ratio is taken over the whole document and over chunks of fixed size, the
+last of which ends with the text, so a repetitive or random passage inside a
+long sound text shows up too. Tolerated are passages that fill less than about
+half of each chunk they touch, and stray chunks up to a twentieth of all: none
+in texts below 20 chunks.
 """
 
 from __future__ import annotations
@@ -67,8 +71,8 @@ class CompressionLimits:
     )
     chunk_bytes: int = 8192
     chunk_band: Band = Band(None, 1.5, 4.5)
-    # Share of a document's full chunks that may lie outside the chunk band.
-    stray_chunks: float = 0.2
+    # Share of a document's chunks that may lie outside the chunk band.
+    stray_chunks: float = 0.05
     level: int = 3
 
 
@@ -113,11 +117,14 @@ def compression(data: bytes, limits: CompressionLimits, packer: zstandard.ZstdCo
     within the limits. The empty text has ratio 0."""
     ratio = len(data) / len(packer.compress(data))
     band = next(b for b in limits.bands if b.below is None or len(data) < b.below)
-    size, stray, full = limits.chunk_bytes, 0, len(data) // limits.chunk_bytes
-    for i in range(full):
-        chunk = data[i * size:(i + 1) * size]
+    size, stray = limits.chunk_bytes, 0
+    starts = list(range(0, len(data) - size + 1, size))
+    if starts and len(data) % size:
+        starts.append(len(data) - size)
+    for start in starts:
+        chunk = data[start:start + size]
         stray += not limits.chunk_band.holds(size / len(packer.compress(chunk)), bytes_per_letter(chunk))
-    share = stray / full if full else 0.0
+    share = stray / len(starts) if starts else 0.0
     return ratio, share, band.holds(ratio, bytes_per_letter(data)) and share <= limits.stray_chunks
 
 

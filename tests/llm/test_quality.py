@@ -90,6 +90,14 @@ def test_encoded_passage_is_rejected():
     assert not within_bands(sound + base64.encodebytes(draw.randbytes(30_000)))
 
 
+@pytest.mark.parametrize("junk", ["x", "the same sentence once more. "], ids=["character", "sentence"])
+@pytest.mark.parametrize("sound, stray", [(84_000, 16_000), (12_000, 6_000)], ids=["two chunks", "the rest"])
+def test_repetitive_passage_is_rejected(junk, sound, stray):
+    text = invented_text(random.Random(8), "etaoinshrdlucmfwypvbgk", sound)
+    assert within_bands(text)
+    assert not within_bands(text + (junk * stray)[:stray])
+
+
 @pytest.mark.parametrize("first", [0x430, 0x915, 0xE01], ids=["Cyrillic", "Devanagari", "Thai"])
 @pytest.mark.parametrize("size", [700, 3000, 12_000, 60_000, 300_000])
 def test_bands_fit_other_scripts(first, size):
