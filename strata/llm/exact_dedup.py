@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..context import reliable_checkpoint
+from .row_ids import with_unique_ids
 from .texts import whole_text
 
 # White space other than a single space, which becomes one space.
@@ -75,7 +76,11 @@ def find_copies(docs: DataFrame, identifier=F.xxhash64) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns. Ids must be unique:
-    rows that share the id of a kept document stay with it."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("id"))
-    return docs.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k.id"), "left_semi")
+    """One row of each group of equal texts, with all its columns. Ids may
+    repeat or be null."""
+
+    def drop(rows: DataFrame) -> DataFrame:
+        kept = find_copies(rows).where("kept").select(F.col("doc_id").alias("id"))
+        return rows.alias("d").join(kept.alias("k"), F.expr("d.doc_id = k.id"), "left_semi")
+
+    return with_unique_ids(docs, drop)

@@ -19,8 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..context import reliable_checkpoint
+from .row_ids import with_unique_ids
 from .texts import whole_text, word_count
 
 # Weights given to the sources in the order of their names, over and over.
@@ -159,7 +161,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
              max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mix itself: the columns of ``docs``, each row as often as it is
-    taken. Ids must be unique."""
-    taken = mix_sources(docs, weights, max_repeats).where("copies > 0")
-    repeated = taken.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.alias("d").join(repeated.alias("t"), F.expr("d.doc_id <=> t.id")).select("d.*")
+    taken. Ids may repeat or be null."""
+
+    def take(rows: DataFrame) -> DataFrame:
+        # Groups are sorted by id in pandas, which cannot order structs.
+        key = F.col("doc_id")
+        if isinstance(rows.schema["doc_id"].dataType, StructType):
+            key = key.cast("string")
+        taken = mix_sources(rows.withColumn("doc_id", key), weights, max_repeats).where("copies > 0")
+        repeated = taken.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        return rows.alias("d").join(repeated.alias("t"), key == F.col("t.id")).select("d.*")
+
+    return with_unique_ids(docs, take)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..context import reliable_checkpoint
 from .components import connected_components
+from .row_ids import with_unique_ids
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
@@ -213,7 +214,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with
-    all its columns. Ids must be unique."""
-    kept = near_duplicates(docs, shingle).where("doc_id <=> component_id").select(F.col("doc_id").alias("id"))
-    return docs.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k.id"), "left_semi")
+    """One row of each component, one with the smallest doc_id, with all its
+    columns. Ids may repeat or be null."""
+
+    def drop(rows: DataFrame) -> DataFrame:
+        kept = near_duplicates(rows, shingle).where("doc_id = component_id").select(F.col("doc_id").alias("id"))
+        return rows.alias("d").join(kept.alias("k"), F.expr("d.doc_id = k.id"), "left_semi")
+
+    return with_unique_ids(docs, drop)

@@ -40,6 +40,21 @@ def test_dropping_copies_keeps_columns(documents, no_documents):
     assert exact_dedup.find_copies(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays(documents):
+    rows = documents.union(documents.where("doc_id > 90 OR doc_id IS NULL")).union(
+        documents.where("doc_id < 75").selectExpr("CAST(NULL AS bigint)", "text", "source", "id", "copy"))
+    groups, prints = defaultdict(list), defaultdict(list)
+    near = components_by_force(sorted({expected_print(r.text) for r in rows.collect()}))
+    for r in rows.collect():
+        groups[squeezed(r.text)].append(r.doc_id)
+        prints[near[expected_print(r.text)]].append(r.doc_id)
+    for stage, found in ((exact_dedup.drop_copies, groups), (simhash.drop_near_copies, prints)):
+        kept = stage(rows)
+        assert kept.schema == rows.schema
+        lowest = [min((i for i in ids if i is not None), default=None) for ids in found.values()]
+        assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, lowest))
+
+
 def expected_print(text: str | None) -> int:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     if not words:

@@ -70,6 +70,20 @@ def test_mix(documents, no_documents, group_rows):
     assert mixing.take_mix(no_documents).columns == documents.columns
 
 
+def test_mix_of_repeated_and_missing_ids(documents):
+    rows = documents.union(documents.where("doc_id > 70")).union(
+        documents.selectExpr("CAST(NULL AS bigint)", "text", "source", "id", "copy"))
+    targets = {r.source: r.target for r in mixing.mix_sources(rows).collect()}
+    mix = mixing.take_mix(rows)
+    assert mix.schema == rows.schema
+    have, taken = Counter(map(tuple, rows.collect())), Counter(map(tuple, mix.collect()))
+    assert all(n <= 3 * have[row] for row, n in taken.items())
+    words = lambda row: len((row[1] or "").split())
+    for source, target in targets.items():
+        off = abs(sum(n * words(row) for row, n in taken.items() if row[2] == source) - target)
+        assert off <= max(words(row) for row in have if row[2] == source)
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "http://Example.COM/en/x?q", "https://www.example.com/en/", "http://a.b.example.com/en/",
             "http://example.com", "http://notexample.com/en/", "ftp://x.net/fr/?a", "http://x.net/frog", "http://net/es/#a",
