@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ..context import checkpoint_dir
 from ..sources.tables import read_table
-from . import bpe, chat, exact_dedup, mixing, quality_model, quality_rules, sharding, simhash, token_files, url_filter
+from . import (bpe, chat, exact_dedup, filter_audit, mixing, packing, quality_model, quality_rules, sharding, simhash,
+               token_files, url_filter)
 
 SHARDS = 24
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -97,3 +99,18 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = token_files.read_token_files(spark, folder, tokenizer)
     return stored.select("doc_id", "start", bpe.token_count(F.col("ids")).alias("n_tokens"),
                          F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes at each place of every filter order,
+    by source."""
+    steps = filter_audit.audit_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return steps.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost",
+                        "toxic_lost", "shapley")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training
+    sequences."""
+    pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER_FILE), digests=True)
+    return packing.place_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
