@@ -2,19 +2,22 @@
 
 A source whose target is 1.4 times its size wants 1.4 copies of each document:
 one for all, and a second one with probability 0.4. Rounding each document on
-its own would miss the target by chance. Pivotal rounding lets two documents
-play for their joint probability mass until one of them is settled at none or
-one; the other goes on with what is left. Every document keeps its expected
-copies, yet the sum stays put.
-
-Large sources play in bounded groups of documents of similar size; the one
-document that each group leaves unsettled moves up and plays for its whole
-source. Every round is drawn many times, and the draw that comes nearest to the
-wanted words counts.
+its own would miss the target by chance. Pivotal rounding pairs them instead:
+from the longest down, each document plays against all shorter ones together.
+Probability moves between the two sides at random until the document is settled
+at none or one, and so that the expected words of both sides stay the same in
+sum. Every document keeps its expected copies exactly, whatever its length, and
+what a long one brings too much, the shorter ones bring less.
+
+Large sources play in bounded groups. Each leaves its shortest document
+unsettled; these residuals play again in groups, level by level, until a source
+is down to one group, which settles all.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -37,11 +40,6 @@ GROUP_ROWS = 5_000
 # Source tables up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_SOURCES = 100_000
 
-# Draws of each round.
-DRAWS = 64
-
-_SETTLED = 1e-9
-
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
                    max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -68,93 +66,71 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     )
 
 
-def play(chance: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Play documents against each other in their order. All chances but at
-    most one end as 0 or 1."""
-    chance, champion = chance.copy(), -1
-    for i, p in enumerate(chance):
-        if not _SETTLED < p < 1 - _SETTLED:
+def play(chance: np.ndarray, draws: np.ndarray, sizes: np.ndarray, settled: int) -> np.ndarray:
+    """Settle the first documents, which are the longest, at 0 or 1 by their
+    even draws from [0, 1)."""
+    chance = chance.astype(float)
+    for i in range(settled):
+        p = chance[i]
+        chance[i] = draws[i] < p
+        others = chance[i + 1:]
+        if not 0 < p < 1 or not sizes[i] or not len(others):
             continue
-        if champion < 0:
-            champion = i
-            continue
-        q = chance[champion]
-        if p + q < 1:  # one gets all of it, the other none
-            stays, settled, goes_on = p + q, 0.0, q / (p + q)
-        else:  # one gets a whole copy, the other the rest
-            stays, settled, goes_on = p + q - 1, 1.0, (1 - q) / (2 - p - q)
-        winner, loser = (champion, i) if draws[i] < goes_on else (i, champion)
-        chance[loser], chance[winner] = settled, stays
-        champion = winner if _SETTLED < stays < 1 - _SETTLED else -1
-    return np.where(np.abs(chance - chance.round()) <= _SETTLED, chance.round(), chance)
-
-
-def settle(group: pd.DataFrame, last: bool = False) -> pd.DataFrame:
-    """Settle the documents of a group so that they bring about
-    ``owed`` words beyond their whole copies. One may stay unsettled, except in
-    the last round."""
+        # What each of the others can give if this one is taken, and take if not.
+        room = np.minimum(others / (1 - p), (1 - others) / p)
+        words = room @ sizes[i + 1:]
+        if words:
+            others += (p - chance[i]) * min(sizes[i] / words, 1) * room
+            np.clip(others, 0, 1, out=others)
+    return chance
+
+
+def settle(group: pd.DataFrame) -> pd.DataFrame:
+    """Settle a group's documents, all but the shortest if its source has more
+    groups."""
     group = group.sort_values(["size", "doc_id", "draw"], ascending=False, ignore_index=True)
     chance, draws, sizes = (group[c].to_numpy(float) for c in ("chance", "draw", "size"))
-    owed = group["owed"].iloc[0] if last else sizes @ chance
-    best, least = chance, np.inf
-    for turn in range(DRAWS):
-        drawn = (draws * (turn + 1)) % 1
-        if turn % 2:  # in random order, so that small documents can make up for a large one
-            order = np.argsort(drawn, kind="stable")
-            result = np.empty_like(chance)
-            result[order] = play(chance[order], drawn[order[::-1]])
-        else:
-            result = play(chance, drawn)
-        if last:
-            result = np.where(drawn < result, 1.0, 0.0)
-        off = abs(result @ sizes - owed) + sizes @ (result * (1 - result))  # a large open document is a risk
-        if off < least:
-            best, least = result, off
-    return group.assign(chance=best)
-
-
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
-                max_repeats: float = MAX_REPEATS, group_rows: int = GROUP_ROWS) -> DataFrame:
+    settled = len(group) - (group["parts"].iloc[0] > 1)
+    return group.assign(chance=play(chance, draws, sizes, settled), settled=np.arange(len(group)) < settled)
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_repeats: float = MAX_REPEATS,
+                group_rows: int = GROUP_ROWS, seed: int = 0) -> DataFrame:
     """One row per input row: doc_id, source, size (words), source_size,
     target (both of its source) and copies, how often the mix takes it.
 
     No document is taken more than ``max_repeats`` times, rounded up. Reruns
-    agree. A null source is a source of its own, a null text has no words, and
-    a source without words has target 0 and no copies.
+    agree; another ``seed`` gives another mix. A null source is a source of its
+    own, a null text has no words, and a source without words has target 0 and
+    no copies.
     """
     sized = reliable_checkpoint(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
-    # Two size classes for each doubling.
-    sized = sized.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 2).cast("int"))
-    classes = reliable_checkpoint(
-        sized.groupBy("source", "size_class").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")))
-    targets = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
-    # Neighbouring classes share a group while they fit; a full class is split.
-    larger = Window.partitionBy("source").orderBy(F.desc("size_class"))
-    plan = reliable_checkpoint(
-        classes.withColumn("band", F.floor((F.sum("rows").over(larger) - F.col("rows")) / group_rows)).alias("c")
-        .join(targets.alias("t"), F.expr("c.source <=> t.source"))
-        .select("c.source", "size_class", "source_size", "target", "band",
-                F.ceil(F.col("rows") / group_rows).alias("parts")))
-    if plan.count() <= BROADCAST_SOURCES:
+    sources = reliable_checkpoint(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / group_rows).alias("parts")))
+    plan = source_targets(sources, weights, max_repeats).alias("t").join(
+        sources.alias("s"), F.expr("s.source <=> t.source")).select("t.*", "s.parts")
+    groups, most = sources.agg(F.count(F.lit(1)), F.max("parts")).first()
+    if groups <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    players = (
-        sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source AND d.size_class = p.size_class"))
-        .select("doc_id", "d.source", "size", "source_size", "target", "band",
-                F.pmod(F.xxhash64("doc_id", "size"), "parts").alias("part"),
-                F.floor(factor).cast("int").alias("whole"), (factor - F.floor(factor)).alias("chance")))
     # An even draw from [0, 1) that a document gets again in every rerun.
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "size", "source"), 11) / F.lit(float(1 << 53))
-    players = players.withColumn("draw", draw)
-    played = reliable_checkpoint(
-        players.groupBy("source", "band", "part").applyInPandas(lambda group: settle(group), players.schema))
-    unsettled = (F.col("chance") > 0) & (F.col("chance") < 1)
-    # What the settled copies and all whole copies leave to the last round.
-    fixed = F.col("whole") + F.when(unsettled, 0.0).otherwise(F.col("chance"))
-    owed = played.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * fixed)).alias("owed"))
-    last = played.where(unsettled).alias("l").join(owed.alias("o"), F.expr("l.source <=> o.source")).select("l.*", "owed")
-    last = last.groupBy("source").applyInPandas(lambda group: settle(group, last=True), last.schema).drop("owed")
-    return played.where(~unsettled).union(last).select(
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "size", "d.source", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    players = sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select(
+        "doc_id", "d.source", "size", "source_size", "target", F.floor(factor).cast("int").alias("whole"),
+        (factor - F.floor(factor)).alias("chance"), draw.alias("draw"), "parts",
+        F.pmod(F.xxhash64("doc_id", "size"), "parts").alias("part"), F.lit(False).alias("settled"))
+    done = []
+    while True:
+        played = players.groupBy("source", "part").applyInPandas(settle, players.schema)
+        if (most or 1) == 1:
+            break
+        # The document that each part leaves unsettled plays on the next level.
+        played = reliable_checkpoint(played)
+        done.append(played.where("settled"))
+        most = -(-most // group_rows)
+        players = played.where("NOT settled").withColumns(
+            {"parts": F.ceil(F.col("parts") / group_rows), "part": F.floor(F.col("part") / group_rows)})
+    return reduce(DataFrame.union, done, played).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..context import reliable_checkpoint
+from .token_files import BYTE_NAMES
 
 SEQUENCE_TOKENS = 2048
 
@@ -47,6 +48,9 @@ SIZE_GROUPS = 96
 # white space, and starts anew between a letter or digit and a punctuation mark.
 _PIECE = re.compile("[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \t\r\n.,:;!?])|[^ \t\r\n]+")
 
+# Pieces that the tokenizer only puts in lower case, and then leaves whole.
+_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 # Pieces a task remembers, and the longest remembered.
 REMEMBERED = 1_000_000
 REMEMBERED_CHARS = 32
@@ -63,7 +67,12 @@ class _PieceIds(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if _WORD.fullmatch(piece):
+            named = piece.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+            ids = [t.id for t in self.tokenizer.model.tokenize(named)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = np.array(ids, "<u4").tobytes()
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()

@@ -44,7 +44,7 @@ _WORD = re.compile(f" ?[{_LETTERS}]+")
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the
 # others as the characters from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
 # Pieces a task remembers, and the longest remembered.
 REMEMBERED = 1_000_000
@@ -67,7 +67,7 @@ class PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if _WORD.fullmatch(piece):
-            named = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+            named = piece.encode().decode("latin-1").translate(BYTE_NAMES)
             ids = [t.id for t in self.tokenizer.model.tokenize(named)]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids

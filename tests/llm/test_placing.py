@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,35 @@ def test_mix(documents, no_documents, group_rows):
     assert mixing.take_mix(no_documents).columns == documents.columns
 
 
+@pytest.mark.parametrize("sizes", [[1000] + [10] * 60, [900, 40, 30, 5, 0], [7] * 9, [2**i for i in range(12)]])
+def test_every_document_gets_its_chance(sizes):
+    draws = np.random.default_rng(3).random((4000, len(sizes)))
+    sizes = np.sort(np.array(sizes, float))[::-1]
+    taken = np.array([mixing.play(np.full(len(sizes), 0.4), d, sizes, len(sizes)) for d in draws])
+    assert set(np.unique(taken)) <= {0.0, 1.0}
+    assert np.abs(taken.mean(axis=0) - 0.4).max() < 0.04  # five standard deviations
+    # What the shorter documents can make up for doesn't count as a miss.
+    owed = 0.4 * sizes.sum()
+    tail = max(s * 0.6 - 0.4 * sizes[i + 1:].sum() for i, s in enumerate(sizes))
+    assert np.abs(taken @ sizes - owed).max() <= 2 * max(tail, sizes[sizes > 0].min())
+
+
+def test_long_documents_of_large_sources_get_their_chance(spark):
+    # 400 sources of 30 equal sizes: each is a trial, played on several levels.
+    sizes = [300, 100, *range(3, 31)]
+    rows = [(s * 100 + i, " ".join(["w"] * n), f"{s:03}") for s in range(400) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix_sources(docs, weights=(1.0, 2.0), group_rows=4).collect()
+    wanted = {0: 2 / 3, 1: 4 / 3}
+    for odd, copies in wanted.items():
+        own = [r for r in mixed if int(r.source) % 2 == odd]
+        for size in (300, 100, 30, 3):
+            taken = [r.copies for r in own if r["size"] == size]
+            assert len(taken) == 200 and abs(sum(taken) / 200 - copies) < 0.17  # five standard deviations
+        total = sum(r["size"] * r.copies for r in own)
+        assert abs(total / (200 * sum(sizes)) - copies) < 0.05
+
+
 def test_mix_of_repeated_and_missing_ids(documents):
     rows = documents.union(documents.where("doc_id > 70")).union(
         documents.selectExpr("CAST(NULL AS bigint)", "text", "source", "id", "copy"))
