@@ -20,9 +20,14 @@ from .texts import whole_text
 # White space other than a single space, which becomes one space.
 _IRREGULAR_SPACE = r"[\t-\r][\x20\t-\r]*| [\x20\t-\r]+"
 
-# A chunk ends at the first sentence end after 512 characters; text without
-# one (and the rest of a text) is cut at 4,096 characters.
-CHUNK = r"(?s).{512,4095}?[.!?;:] |.{1,4096}"
+# Letters that come up every hundred characters or so in the texts of their
+# script, for texts without punctuation.
+_SELDOM = "jqxzJQXZ0" "фщэ" "ξψ" "ظغ" "ףץ" "ठढ" "ฆฐ" "ぬメ" "大上中" "서로"
+
+# From 512 characters on, a chunk ends at the first sentence end, or if none
+# comes before 2,048, at the first such letter. A text without either (and the
+# rest of a text) is cut at 4,096 characters.
+CHUNK = f"(?s).{{512,2047}}?(?:[.!?;:] |[。！？；：।؟])|.{{512,4095}}?[{_SELDOM}]|.{{1,4096}}"
 
 
 def normalized(text: Column) -> Column:

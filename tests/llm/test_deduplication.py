@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -127,3 +128,15 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 99), (7, 7), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
     assert got == {**{i: 0 for i in range(61)}, 99: 99, 100: 99}
+
+
+@pytest.mark.parametrize("alphabet", [
+    "的一是不了人我在有他这中大来上国。，", "的一是不了人我在有他这中大来上国个到说们为子和你地出道也时年得就那要下以生会自着去之过家学对可",
+    "etaoinshrdlucmfwypvbgkjqxz     ", "if (x == y) { return call(a, b); }", "оеаинтсрвлкмдпуяыьгзбчйхжшюцщэфъ    ",
+])
+def test_an_inserted_character_changes_few_chunks(spark, alphabet):
+    draw = random.Random(1)
+    text = "".join(draw.choice(alphabet) for _ in range(40_000))  # made-up text of that script
+    docs = spark.createDataFrame([(0, text), (1, text[:5000] + "+" + text[5000:])], "doc_id bigint, text string")
+    before, after = ({c.id for c in r.chunks} for r in exact_dedup.chunk_lists(docs).orderBy("doc_id").collect())
+    assert len(before) >= 8 and len(before & after) >= 0.8 * len(before)
