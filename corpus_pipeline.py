@@ -53,11 +53,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table. Results are kept in the
-    session's checkpoint folder."""
+    """Apply all stages to the documents table. The last result is kept in the
+    session's checkpoint folder, each other one until the next is written.
+
+    Texts and ids may be null and rows may repeat; without documents the result
+    has no rows. A document comes as often as the mix takes it.
+    """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            _remove(spark, f"{folder}/{number - 1}")
     return docs
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
