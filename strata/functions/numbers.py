@@ -38,16 +38,25 @@ def non_negative_double(c: Column | str) -> Column:
 
 
 def whole_number(c: Column | str) -> Column:
-    """Text holding a whole number as a bigint ('3.0' counts, '2.5' does not).
-
-    Digits are cast exactly, also before a fraction of zeros. Numbers with an
-    exponent go through a decimal. What does not fit 64 bits is null.
-    """
+    """Text holding a whole number as a bigint ('3.0' and '2.5e1' count, '2.5'
+    and '1e-13' do not). Digits are cast exactly; an exponent only moves the
+    decimal point. What does not fit 64 bits is null."""
     s = strip(c)
     digits = F.regexp_replace(F.regexp_replace(s, r"\.0*$", ""), r"^([+-]?)$", "$10")
-    scaled = s.try_cast("decimal(38,12)")
     return F.when(s.rlike(DECIMAL_PATTERN), F.when(digits.rlike(INTEGER_PATTERN), digits.try_cast("bigint")).when(
-        s.rlike("[eE]") & (scaled == F.floor(scaled)), scaled.try_cast("bigint")))
+        s.rlike("[eE]"), _scaled_whole(s)))
+
+
+def _scaled_whole(number: Column) -> Column:
+    """The whole number that a number with an exponent stands for, else null."""
+    part = lambda i: F.regexp_extract(number, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE](.+)$", i)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + part(4).try_cast("int")
+    # Past 20 added zeros only zero itself still fits 64 bits.
+    before = F.rpad(F.substring(digits, F.lit(1), F.greatest(point, F.lit(0))), F.least(point, F.length(digits) + 20), "0")
+    after = F.when(point > 0, F.substring(digits, point + 1, F.length(digits))).otherwise(digits)
+    return F.when(digits.rlike("^0+$"), F.lit(0).cast("bigint")).when(
+        after.rlike("^0*$"), F.concat(part(1), F.lit("0"), before).try_cast("bigint"))
 
 
 def non_negative_whole(c: Column | str) -> Column:

@@ -112,3 +112,15 @@ def test_whole_numbers_keep_all_digits(spark):
     got = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
            .orderBy("i").select(whole_number("t")).collect()]
     assert got == [9007199254740993, 9223372036854775807, None, 3, 0, None, 1200, None, 0, 7, None, None]
+
+
+def test_whole_numbers_with_exponents(spark):
+    cases = {
+        "1e-13": None, "3.0000000000001e0": None, "2.5e1": 25, "25e-1": None, "250E-1": 25, "1.2e+03": 1200, "0e-99": 0,
+        "0.00e999999999999": 0, "1e999999999999": None, "-4e2": -400, "9223372036854775807e0": 2**63 - 1, "1e19": None,
+        ".5e1": 5, "5.e0": 5, "0.000000000000000000000000000001e31": 10, "e5": None, "12000000000000000000000e-21": 12,
+    }
+    from strata.functions import whole_number
+
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", whole_number("t").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == cases

@@ -5,20 +5,29 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
+import time
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from strata.context import RunContext
 from strata.operators import upload_reports, uploads
 from strata.plans import ingest
 from strata.sources.lake import Lake
 from strata.sources.serving import ServingStore
-from strata.streaming.uploads import run_version_stream
+from strata.streaming.uploads import run_upload_stream, run_version_stream
 
 from .test_uploads import py_clean
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "source_key string, etag string, source_size bigint, source_last_modified timestamp, content string"
 
+SCHEMA_NAMES = [field.split()[0] for field in SCHEMA.split(", ")]
+OBJECT_FIELDS = pa.schema(zip(SCHEMA_NAMES, (pa.string(), pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.string())))
+
 # Made-up versions: (key, version, hours, content); equal contents share an etag.
 VERSIONS = [
     ("u/a.csv", "v1", 0, "Order ID,Qty,Note\n1,2,x\n3,4,\n"),
@@ -118,3 +127,70 @@ def test_order_revenue_matches_brute_force(spark):
     _, clean, _ = uploads.clean_uploads(spark.createDataFrame(rows, SCHEMA))
     got = {(r.year_month, r.region): (r.order_count, r.total_revenue) for r in upload_reports.order_revenue(clean).collect()}
     assert got == want == {("2024-01", "North"): (3, 1244.5), ("2024-01", None): (1, 0.0), ("2023-12", "South"): (1, 100.0)}
+
+
+def test_second_sweep_takes_only_what_failed(spark, scratch):
+    # Made-up files: one was corrected since it failed, one is still broken.
+    rows = [("good.csv", "a\n1\n"), ("bad.csv", "a\n1,2\n"), ("new.csv", "a\n1\n")]
+    objects = spark.createDataFrame([(k, f"etag-{k}", len(t), T0, t) for k, t in rows], SCHEMA)
+    failed = [(k, f"etag-{k}", 1, T0, "failed", 0, 0, 0, T0, "old", "x") for k in ("good.csv", "bad.csv")]
+    serving, lake = ServingStore(spark, f"{scratch}/s"), Lake(spark, f"{scratch}/l")
+    history = spark.createDataFrame(failed, serving.specs["csv_upload_events"].schema)
+    ctx = RunContext.of("run-1", "2024-03-31T12:00:00+00:00")
+    sweep = lambda **k: {(r.source_key, r.status) for r in ingest.retry_uploads(objects, lake, serving, ctx, history, **k).collect()}
+    assert sweep() == {("good.csv", "success"), ("bad.csv", "failed")}
+    assert sweep() == {("bad.csv", "failed")}
+    assert sweep(first_wait=dt.timedelta(hours=1)) == set()
+    assert serving.read("csv_upload_events").count() == 3
+    later = RunContext.of("run-2", "2024-03-31T14:30:00+00:00")
+    # Three attempts so far: the wait has grown to four hours.
+    events = ingest.ledger_events(serving, None, history)
+    due = lambda hours: ingest.due_retries(objects, events, later.now_literal(), dt.timedelta(hours=hours)).count()
+    assert (due(1), due(0.5)) == (0, 1)
+
+
+def test_failed_parse_is_logged(spark, scratch, monkeypatch):
+    def broken(_):
+        raise OSError("unreadable")
+
+    monkeypatch.setattr(uploads, "parse_and_materialize", broken)
+    serving = ServingStore(spark, f"{scratch}/s")
+    objects = spark.createDataFrame([("a.csv", "e", 1, T0, "a\n1\n")], SCHEMA)
+    with pytest.raises(OSError):
+        ingest.ingest_uploads(objects, Lake(spark, f"{scratch}/l"), serving, RunContext.of("r", "2024-03-31T12:00:00+00:00"))
+    run = serving.read("pipeline_runs").first()
+    assert (run.run_id, run.status) == ("r", "failed") and "unreadable" in run.error_message
+
+
+def test_running_stream_loads_a_corrected_file(spark, scratch):
+    """A made-up broken file is corrected in its place, which the file stream
+    alone would never see."""
+
+    def write(key: str, text: str) -> None:
+        row = [(key, f"etag-{len(text)}", len(text), T0.replace(tzinfo=None), text)]
+        table = pa.Table.from_pylist([dict(zip(SCHEMA_NAMES, r)) for r in row], OBJECT_FIELDS)
+        os.makedirs(f"{scratch}/feed", exist_ok=True)
+        pq.write_table(table, f"{scratch}/.{key}")
+        os.replace(f"{scratch}/.{key}", f"{scratch}/feed/{key}.parquet")
+
+    write("bad.csv", "a\n1,2\n")
+    write("good.csv", "a\n1\n")
+    serving = ServingStore(spark, f"{scratch}/s")
+    query = run_upload_stream(spark, f"{scratch}/feed", Lake(spark, f"{scratch}/l"), serving, RunContext.of("s", "2024-03-31T12:00:00+00:00"),
+                              f"{scratch}/progress", available_now=False, every="1 second", sweep_seconds=1)
+
+    def wait_for(expected: list[tuple[str, str]]) -> None:
+        until = time.monotonic() + 120
+        while time.monotonic() < until and query.isActive:
+            found = sorted((r.source_key, r.status) for r in serving.read("csv_upload_events").collect())
+            if found == expected:
+                return
+            time.sleep(1)
+        raise AssertionError((found, query.exception()))
+
+    try:
+        wait_for([("bad.csv", "failed"), ("good.csv", "success")])
+        write("bad.csv", "a,b\n1,2\n")
+        wait_for([("bad.csv", "failed"), ("bad.csv", "success"), ("good.csv", "success")])
+    finally:
+        query.stop()
