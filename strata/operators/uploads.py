@@ -122,11 +122,13 @@ def _pattern(template: str, sep: str) -> str:
     return template.replace("{s}", re.escape(sep))
 
 
-def _fields(record: Column, sep: str = ",") -> Column:
+def record_fields(record: Column, sep: str = ",", bare_nulls: bool = False) -> Column:
     """A record's fields; each is preceded by a separator once one is put
-    before the record."""
+    before the record. With ``bare_nulls`` an empty field is null unless it is
+    quoted."""
     pattern = _pattern("{s}(" + _FIELD + ")", sep)
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(pattern), 1), _unquote)
+    value = (lambda f: F.when(f != "", _unquote(f))) if bare_nulls else _unquote
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(pattern), 1), value)
 
 
 # Columns that identify and describe one uploaded file version.
@@ -175,7 +177,7 @@ def split_text(objects: DataFrame, sep: str = ",") -> DataFrame:
 def parse_fields(records: DataFrame, sep: str = ",") -> DataFrame:
     """Record texts (from :func:`split_text`) split into ``fields`` at
     ``sep`` (one character), quotes removed and doubled quotes undone."""
-    return records.select(*FILE_COLUMNS, "line", _fields(F.col("record"), sep).alias("fields"))
+    return records.select(*FILE_COLUMNS, "line", record_fields(F.col("record"), sep).alias("fields"))
 
 
 def split_records(objects: DataFrame, sep: str = ",") -> DataFrame:
@@ -225,7 +227,12 @@ def parse_and_materialize(objects: DataFrame, sep: str = ",") -> ParsedUploads:
     number, split the fields there (in parallel even when one file holds a
     large share of all records) and checkpoint the records; then checkpoint
     the per-file summary."""
-    lines = materialize(parse_fields(split_text(spread(objects), sep).repartition("source_key", "line"), sep))
+    return summarize(parse_fields(split_text(spread(objects), sep).repartition("source_key", "line"), sep))
+
+
+def summarize(lines: DataFrame) -> ParsedUploads:
+    """Checkpoint split records and their per-file summary."""
+    lines = materialize(lines)
     files = materialize(summarize_files(lines))
     size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.greatest(F.size("header"), F.lit(1))), F.lit(0))).first()
     return ParsedUploads(files, lines, *size)
@@ -477,7 +484,11 @@ def clean_uploads(objects: DataFrame, drop_empty: bool = True, sep: str = ",") -
     (with ``row_json``) and one metrics row per parseable file. With
     ``drop_empty`` false all-null records are kept as rows.
     """
-    parsed = parse_and_materialize(objects, sep)
+    return clean_parsed(parse_and_materialize(objects, sep), drop_empty)
+
+
+def clean_parsed(parsed: ParsedUploads, drop_empty: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As :func:`clean_uploads` for files that are parsed already."""
     recs = records(parsed)
     cell_rows = cells(recs)
     schemas = file_schemas(parsed.files, cell_rows, parsed.small)

@@ -539,6 +539,19 @@ def raw_sales_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_raw(extract, root, "demo", ctx, SALES_SOURCE)
 
 
+def archive_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the latest source snapshot as one CSV file, then rebuild a
+    bronze snapshot from that file alone; returns the restored rows."""
+    from ..sources import archive
+
+    ctx = current_context(spark)
+    folder = archive.archive_folder(_workspace(spark, tables_dir, "restore"), SALES_DATASET, ctx)
+    extract = latest_bronze(spark, tables_dir).select(*SALES_SOURCE_COLUMNS)
+    archive.write_archive(extract, folder, ctx, SALES_SOURCE, single_file=True)
+    lake, _ = sales_lake(spark, tables_dir, "restore")
+    return archive.restore_archive(folder, lake, SALES_DATASET, ctx, {"id": "bigint"})
+
+
 def upload_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.upload_failure_reasons(_ledger(spark, tables_dir, "upload_events"))
 
