@@ -95,26 +95,37 @@ def _time_rollup(measured: DataFrame, ctx: RunContext, keys: dict[str, Column],
     return _stamp(grouped.agg(*_base(), *_distinct(cols)), ctx)
 
 
+def row_keys(name: str) -> dict[str, Column]:
+    """The key columns of a rollup, from a row with its order date."""
+    d = F.col("order_date")
+    return {
+        "gold_daily": lambda: {"order_date": d},
+        "gold_weekly": lambda: {"year_week": iso_year_week(d), "week_start": week_start(d)},
+        "gold_monthly": lambda: {"year_month": year_month(d), "month_start": month_start(d)},
+        "gold_yearly": lambda: {"year": F.year(d)},
+        "gold_by_region": lambda: {"region": F.col("region")},
+        "gold_by_category": lambda: {"category": F.col("category")},
+    }[name]()
+
+
 def gold_daily(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """Base and distinct measures per order date. ``by`` adds leading group
     columns (for example a snapshot's run id)."""
-    return _time_rollup(measured, ctx, {"order_date": F.col("order_date")}, by)
+    return _time_rollup(measured, ctx, row_keys("gold_daily"), by)
 
 
 def gold_weekly(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """Per ISO week: label 'YYYY-Www' and the week's Monday."""
-    d = F.col("order_date")
-    return _time_rollup(measured, ctx, {"year_week": iso_year_week(d), "week_start": week_start(d)}, by)
+    return _time_rollup(measured, ctx, row_keys("gold_weekly"), by)
 
 
 def gold_monthly(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
-    d = F.col("order_date")
-    return _time_rollup(measured, ctx, {"year_month": year_month(d), "month_start": month_start(d)}, by)
+    return _time_rollup(measured, ctx, row_keys("gold_monthly"), by)
 
 
 def gold_yearly(measured: DataFrame, ctx: RunContext, by: tuple[str, ...] = ()) -> DataFrame:
     """Per calendar year (2024-12-30 is in 2024, whatever its ISO week)."""
-    return _time_rollup(measured, ctx, {"year": F.year(F.col("order_date"))}, by)
+    return _time_rollup(measured, ctx, row_keys("gold_yearly"), by)
 
 
 def _keyed_rollup(measured: DataFrame, ctx: RunContext, key: str, count_col: Column | None,

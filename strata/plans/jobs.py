@@ -634,6 +634,45 @@ def lake_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  SALES_DATASET, SALES_SOURCE)
 
 
+def _runs_in_order(spark: SparkSession, tables_dir: str) -> list[tuple[RunContext, DataFrame]]:
+    """Committed bronze runs, oldest first, with their rows."""
+    ctx = current_context(spark)
+    snaps, mans = sales_tables(spark, tables_dir)
+    runs = snapshots.run_sequence(mans, BRONZE_LAYER, SALES_DATASET).orderBy("seq").collect()
+    return [(RunContext(r["run_id"], ctx.now, r["snapshot_dt"]),
+             snapshots.rows_of_runs(snaps, [snapshots.RunRef(r["snapshot_dt"], r["run_id"])])) for r in runs]
+
+
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored rollups up to date with one snapshot after another;
+    returns the keys that each changed, with their new values."""
+    from . import refresh
+
+    lake, _ = sales_lake(spark, tables_dir, "refresh")
+    previous = None
+    for run, rows in _runs_in_order(spark, tables_dir):
+        refresh.refresh_gold(as_bronze(rows), previous, lake, run, SALES_SOURCE_COLUMNS, SALES_DATASET, SALES_SOURCE)
+        previous = run.run_id
+    columns = ("run_id", "rollup", "rollup_key", "order_count", "total_revenue", "unique_customers")
+    if previous is None:
+        return spark.createDataFrame([], "run_id string, rollup string, rollup_key string, order_count bigint, "
+                                         "total_revenue double, unique_customers bigint")
+    return lake.read_all_committed("gold", refresh.CHANGES).select(*columns)
+
+
+def incremental_sales_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract new and late sales from one state of the source after another;
+    returns what each extract read, stored and missed."""
+    from . import refresh
+
+    lake, _ = sales_lake(spark, tables_dir, "extracts")
+    found = [(run.run_id, run.run_date, *refresh.extract_new_rows(
+        rows, lake, run, SALES_SOURCE_COLUMNS, SALES_DATASET, source_table="public.Demo").values())
+        for run, rows in _runs_in_order(spark, tables_dir)]
+    return spark.createDataFrame(found, "run_id string, dt date, mark timestamp, read_rows bigint, stored_rows bigint, "
+                                        "late_rows bigint, missed_rows bigint")
+
+
 def serving_latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every committed run into the serving tables, then report the
     headline KPIs of the latest run from them."""

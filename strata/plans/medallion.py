@@ -98,19 +98,25 @@ def commit_silver(silver: DataFrame, lake: Lake, ctx: RunContext, dataset: str,
 
 def commit_gold(silver: DataFrame, lake: Lake, ctx: RunContext, source: dict | None,
                 names: tuple[str, ...] = gold.GOLD_DATASETS) -> dict[str, int]:
-    """Write the named rollups of a silver snapshot side by side, check them
-    and commit them together; returns the rows of each."""
+    """Build the named rollups of a silver snapshot and commit them; returns
+    the rows of each."""
+    rows = write_rollups(gold.build_gold(silver, ctx, names), lake, ctx)
+    lake.commit_many("gold", {name: (None, n) for name, n in rows.items()}, ctx, source)
+    return rows
+
+
+def write_rollups(frames: dict[str, DataFrame], lake: Lake, ctx: RunContext) -> dict[str, int]:
+    """Write rollups side by side and check them; returns the rows of each."""
 
     def write(name: str, df: DataFrame):
         rules = checks.gold_check_metrics(name, df)
         return name, rules, lake.write_observed(df, "gold", name, ctx, rules)
 
     rows, violations = {}, {}
-    for name, rules, got in run_all([partial(write, n, df) for n, df in gold.build_gold(silver, ctx, names).items()]):
+    for name, rules, got in run_all([partial(write, n, df) for n, df in frames.items()]):
         rows[name] = got["rows"]
         violations.update({k: got[k] for k in rules})
     _fail_on(violations, "gold")
-    lake.commit_many("gold", {name: (None, n) for name, n in rows.items()}, ctx, source)
     return rows
 
 
@@ -248,7 +254,7 @@ def rebuild_serving(lake: Lake, serving: ServingStore, dataset: str = "demo") ->
         raise LookupError(f"no run of {dataset} has committed both silver and gold")
 
     def reload(table: str, layer: str, ds: str) -> tuple[str, int]:
-        serving.replace_all(table, lake.read_runs(layer, ds, [run]))
+        serving.replace_all(table, lake.read_run(layer, ds, run.run_id))
         return table, serving.read(table).count()
 
     counts = run_all([partial(reload, table, layer, ds) for table, (layer, ds) in _serving_sources(dataset).items()])

@@ -120,9 +120,12 @@ class Lake:
 
     # -------------------------------------------------------------- reads
 
-    def manifests(self) -> DataFrame:
-        """Every manifest in the lake (empty if none)."""
+    def manifests(self, layer: str | None = None, dataset: str | None = None) -> DataFrame:
+        """The lake's manifests (none if nothing is committed). With a layer and
+        dataset only their own folder is listed."""
         path = f"{self.root}/_manifests"
+        if layer and dataset:
+            path += f"/m_layer={layer}/m_dataset={dataset}"
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(path)
         except AnalysisException as exc:
@@ -130,50 +133,38 @@ class Lake:
                 raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)  # no manifest written yet
 
-    def read_runs(self, layer: str, dataset: str, runs: list[snap.RunRef]) -> DataFrame | None:
-        """Rows of the given runs, with ``snapshot_dt`` and ``run_id`` taken
-        from each file's folder; None if no runs."""
-        if not runs:
-            return None
-        wanted = {(r.dt, r.run_id) for r in runs}
-        named = self.manifests().where((F.col("layer") == layer) & (F.col("dataset") == dataset)
-                                       & F.col("run_id").isin(*{r.run_id for r in runs}))
-        paths = [p for m in named.select("dt", "run_id", "destinations").collect() if (m["dt"], m["run_id"]) in wanted
-                 for p in m["destinations"]]
-        df = self.spark.read.parquet(*paths)
+    def _read(self, manifests: DataFrame) -> DataFrame:
+        """Rows of the snapshots that the manifests name, with ``snapshot_dt``
+        and ``run_id`` taken from each file's folder."""
+        paths = [p for m in manifests.select("destinations").collect() for p in m["destinations"]]
+        if not paths:
+            return self.spark.createDataFrame([], "snapshot_dt date, run_id string")
         path = F.col("_metadata.file_path")
-        return df.withColumns(
+        return self.spark.read.parquet(*paths).withColumns(
             {
                 "snapshot_dt": F.to_date(F.regexp_extract(path, r"/dt=([^/]+)/", 1)),
                 "run_id": F.regexp_extract(path, r"/run_id=([^/]+)/", 1),
             }
         )
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], "snapshot_dt date, run_id string")
+    def _newest(self, manifests: DataFrame) -> DataFrame:
+        return manifests.orderBy(F.desc("dt"), F.desc_nulls_last("exported_at"), F.desc("run_id")).limit(1)
 
     def read_latest(self, layer: str, dataset: str) -> DataFrame:
         """The newest committed run of a dataset, or an empty frame."""
-        runs = snap.newest_runs(self.manifests(), layer, dataset, 1)
-        return self.read_runs(layer, dataset, runs) or self._empty()
+        return self._read(self._newest(self.manifests(layer, dataset)))
 
     def read_as_of(self, layer: str, dataset: str, day: dt.date) -> DataFrame:
         """The newest committed run taken on ``day``; no fallback."""
-        runs = snap.newest_runs(self.manifests(), layer, dataset, 1, day)
-        return self.read_runs(layer, dataset, runs) or self._empty()
+        return self._read(self._newest(self.manifests(layer, dataset).where(F.col("dt") == F.lit(day))))
 
     def read_run(self, layer: str, dataset: str, run_id: str | None) -> DataFrame:
         """One committed run by id, searching all dates."""
-        if not run_id or not run_id.strip():
-            return self._empty()
-        rows = snap.committed_runs(self.manifests(), layer, dataset).where(F.col("run_id") == run_id).collect()
-        runs = [snap.RunRef(r["dt"], r["run_id"]) for r in rows]
-        return self.read_runs(layer, dataset, runs) or self._empty()
+        return self._read(self.manifests(layer, dataset).where((F.col("run_id") == run_id) & (F.trim("run_id") != "")))
 
     def read_all_committed(self, layer: str, dataset: str) -> DataFrame:
-        rows = snap.committed_runs(self.manifests(), layer, dataset).collect()
-        runs = [snap.RunRef(r["dt"], r["run_id"]) for r in rows]
-        return self.read_runs(layer, dataset, runs) or self._empty()
+        """Every committed run of a dataset."""
+        return self._read(self.manifests(layer, dataset))
 
     def read_all_gold(self, datasets: tuple[str, ...] = (
         "gold_daily", "gold_weekly", "gold_monthly", "gold_yearly", "gold_by_region", "gold_by_category",
@@ -181,7 +172,7 @@ class Lake:
         """The six gold rollups of one committed run: the newest run that has
         all of them, so a reader never mixes datasets from different runs."""
         run = self.latest_complete_run([("gold", name) for name in datasets])
-        return {name: self.read_runs("gold", name, [run]) for name in datasets} if run else {}
+        return {name: self.read_run("gold", name, run.run_id) for name in datasets} if run else {}
 
     def latest_complete_run(self, datasets: list[tuple[str, str]]) -> snap.RunRef | None:
         """The newest run that has committed all of the (layer, dataset)
