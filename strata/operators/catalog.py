@@ -132,3 +132,18 @@ def catalog_objects(spark: SparkSession, lake_root: str, checksums: bool = True)
     format, size, time, partition values and the SHA-256 of its bytes (null
     with ``checksums`` false)."""
     return catalog_listing(list_lake_objects(spark, lake_root, checksums=checksums))
+
+
+def orphan_objects(listing: DataFrame) -> DataFrame:
+    """Objects that no committed snapshot needs: 'temporary' ones in a
+    ``_temporary`` folder, and 'uncommitted' ones in a run folder without a
+    manifest of its own. Files outside run folders are nobody's leftovers."""
+    key = F.col("object_key")
+    folder = F.regexp_extract(key, r"(?s)^((?:.*?/)??run_id=[^/]*)/", 1)
+    objects = listing.withColumn("_folder", F.when(folder != "", folder))
+    manifest = key == F.concat("_folder", F.lit("/_manifest.json"))
+    committed = objects.where(manifest).select("bucket_name", "_folder", F.lit(True).alias("_committed")).distinct()
+    reason = F.when(key.rlike(r"(?s)(^|/)_temporary/"), "temporary").when(
+        F.col("_folder").isNotNull() & F.col("_committed").isNull(), "uncommitted")
+    return objects.join(committed, ["bucket_name", "_folder"], "left").withColumn("reason", reason).where("reason IS NOT NULL").select(
+        "bucket_name", "object_key", "reason", "object_size_bytes", "last_modified")

@@ -22,7 +22,7 @@ from ..functions.names import UPLOAD_NAMES, safe_names
 from ..functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ..functions.text import strip
 from ..context import reliable_checkpoint
-from .sequence import dense_number_within, global_row_number
+from .sequence import dense_number_within, global_row_number, total_before
 
 UPLOAD_PREFIX = "csv_upload/"
 
@@ -108,6 +108,16 @@ def prioritize(pending: DataFrame) -> DataFrame:
     return global_row_number(pending, order, "priority")
 
 
+def batch_uploads(prioritized: DataFrame, batches: int) -> DataFrame:
+    """Cut prioritized uploads into ``batch`` 1..n at equal shares of all bytes.
+    No batch exceeds its share by more than its last file; one that a large file
+    spans stays empty. Without any bytes all files are in the first batch."""
+    total = prioritized.agg(F.sum("source_size")).first()[0] or 0
+    placed = total_before(prioritized, "priority", "source_size", "_before")
+    share = F.expr(f"CAST(_before AS DECIMAL(38,0)) * {int(batches)} DIV {int(total) or 1}")
+    return placed.withColumn("batch", (F.least(share, F.lit(batches - 1)) + 1).cast("int")).drop("_before")
+
+
 # ------------------------------------------------------------------ parsing
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import RunContext, current_context
-from ..operators import catalog, checks, gold, history, lookup, snapshots, upload_reports, uploads
+from ..operators import (active_customers, catalog, checks, drift, gold, history, lookup, outages, snapshots, upload_reports,
+                         uploads)
 from ..operators.silver import EXTRACTED_AT, RUN_ID, SOURCE_TABLE, to_silver
 from ..sources.tables import SALES_SOURCE_COLUMNS, read_table, table_path
 from . import monitoring, reports
@@ -245,6 +246,11 @@ def lake_object_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.catalog_listing(read_table(spark, tables_dir, "lake_listing"))
 
 
+def lake_orphan_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What crashed or unfinished runs left in the lake."""
+    return catalog.orphan_objects(read_table(spark, tables_dir, "lake_listing"))
+
+
 def layer_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.layer_inventory(read_table(spark, tables_dir, "lake_listing"))
 
@@ -375,6 +381,15 @@ def time_since_last_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.time_since_last_success(_ledger(spark, tables_dir, "pipeline_runs"), current_context(spark).now)
 
 
+# Uploads are ingested as they arrive; runs without new files aren't logged.
+SCHEDULES = (outages.Schedule("etl_sales_to_lake", 360, True), outages.Schedule("etl_csv_upload_to_reporting", 5, False))
+
+
+def schedule_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each pipeline was down against its schedule."""
+    return outages.find_outages(_ledger(spark, tables_dir, "pipeline_runs"), SCHEDULES, current_context(spark).now)
+
+
 def run_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.run_status_mix(_ledger(spark, tables_dir, "pipeline_runs"))
 
@@ -487,6 +502,15 @@ def upload_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.prioritize(pending_uploads(spark, tables_dir))
 
 
+UPLOAD_BATCHES = 8
+
+
+def upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending uploads in batches of about equal bytes, in processing order."""
+    return uploads.batch_uploads(upload_priority(spark, tables_dir), UPLOAD_BATCHES).select(
+        "source_key", "etag", "source_size", "priority", "batch")
+
+
 def csv_upload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = uploads.parse_and_materialize(_listed_objects(spark, tables_dir))
     return uploads.records(parsed).select("source_key", "etag", "record_number", "header", "cells")
@@ -673,6 +697,28 @@ def incremental_sales_extract(spark: SparkSession, tables_dir: str) -> DataFrame
                                         "late_rows bigint, missed_rows bigint")
 
 
+def snapshot_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each sales field moved from one committed snapshot to the next."""
+    return drift.value_drift(*_silver_of_runs(spark, tables_dir, current_context(spark)))
+
+
+ACTIVE_PERIODS = (7, 30, 90)
+
+
+def rolling_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily rollup with a customer summary per day, then answer how
+    many customers were active in the periods up to each date from those."""
+    from . import medallion
+
+    ctx = current_context(spark)
+    lake, _ = sales_lake(spark, tables_dir, "customers")
+    silver = latest_silver(spark, tables_dir, ctx)
+    daily = {**gold.build_gold(silver, ctx, ("gold_daily",)), "gold_daily_customers": active_customers.daily_customers(silver)}
+    counts = medallion.write_rollups(daily, lake, ctx)
+    lake.commit_many("gold", {name: (None, n) for name, n in counts.items()}, ctx, SALES_SOURCE)
+    return active_customers.active_customers(lake.read_run("gold", "gold_daily_customers", ctx.run_id), ACTIVE_PERIODS)
+
+
 def serving_latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every committed run into the serving tables, then report the
     headline KPIs of the latest run from them."""
