@@ -368,20 +368,15 @@ def file_schemas(files: DataFrame, cell_rows: DataFrame, small: bool = False) ->
 # ------------------------------------------------------------------ cleaning
 
 
-def _json_value(value: Column, kind: Column) -> Column:
-    """JSON text of one typed cell; null cells give 'null'."""
-    as_double = value.try_cast("double")
-    double_text = F.when(~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf"))), as_double.cast("string"))
+def _json_value(typed: Column, kind: Column) -> Column:
+    """JSON text of one typed cell (:func:`_typed_value`). Null cells and numbers
+    that JSON lacks give 'null'."""
     # JSON string literal of the text: the one element of a JSON array.
-    wrapped = F.to_json(F.array(value))
-    string_json = wrapped.substr(F.lit(2), F.length(wrapped) - 2)
-    typed = (
-        F.when(kind == "bigint", value.try_cast("bigint").cast("string"))
-        .when(kind == "double", double_text)
-        .when(kind == "boolean", F.when(F.lower(value) == "true", "true").otherwise("false"))
-        .otherwise(string_json)
-    )
-    return F.coalesce(F.when(value.isNotNull(), typed), F.lit("null"))
+    wrapped = F.to_json(F.array(typed))
+    text = wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+    number = F.when(~typed.isin("NaN", "Infinity", "-Infinity"), typed)
+    return F.coalesce(F.when(typed.isNotNull(), F.when(kind == "string", text).when(kind == "double", number).otherwise(typed)),
+                      F.lit("null"))
 
 
 def _typed_value(value: Column, kind: Column) -> Column:
@@ -397,40 +392,40 @@ def _typed_value(value: Column, kind: Column) -> Column:
 
 
 def typed_records(recs: DataFrame, schemas: DataFrame, small: bool = False) -> DataFrame:
-    """Records with ``row_json`` (typed values by column name, in header
-    order, explicit nulls), ``values`` (to tell equal rows), ``null_cells`` and ``all_null``. With ``small``
-    (few files) the per-file schemas are broadcast, so records are not
-    shuffled by file."""
+    """Records with ``values`` (the text of each typed value, in header order),
+    ``null_cells`` and ``all_null``. With ``small`` (few files) the per-file
+    schemas are broadcast, so records are not shuffled by file."""
     joined = recs.join(broadcast_when(schemas, small), ["source_key", "etag"], "inner")
     stripped = F.transform(F.transform("cells", strip), lambda c: F.when(~null_cell(c), c))
     joined = joined.withColumn("_vals", stripped)
-
-    def entry(col: Column, i: Column) -> Column:
-        v = F.element_at(F.col("_vals"), i + 1)
-        return F.concat(F.lit('"'), col["column_name"], F.lit('":'), _json_value(v, col["inferred_type"]))
-
-    parts = F.transform("columns", entry)
-    json = F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
     nulls = F.size(F.filter("columns", lambda col, i: F.element_at(F.col("_vals"), i + 1).isNull()))
     return joined.select(
         "source_key",
         "etag",
         "source_last_modified",
         "record_number",
-        json.alias("row_json"),
         F.transform("columns", lambda c, i: _typed_value(F.element_at(F.col("_vals"), i + 1), c["inferred_type"])).alias("values"),
         nulls.cast("bigint").alias("null_cells"),
         (nulls == F.size("columns")).alias("all_null"),
     )
 
 
-def clean(typed: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFrame]:
+def row_json(values: Column, columns: Column) -> Column:
+    """A row as JSON: typed values by column name, in header order, explicit
+    nulls."""
+    entry = lambda col, i: F.concat(F.lit('"'), col["column_name"], F.lit('":'), _json_value(F.element_at(values, i + 1), col["inferred_type"]))
+    return F.concat(F.lit("{"), F.array_join(F.transform(columns, entry), ","), F.lit("}"))
+
+
+def clean(typed: DataFrame, schemas: DataFrame, small: bool = False, drop_empty: bool = True) -> tuple[DataFrame, DataFrame]:
     """Drop all-null records, keep the first of exact duplicates, number the
     kept rows 1..n per file in file order.
 
-    One grouping on the typed row (all-null records included, flagged)
+    One grouping on the typed values (all-null records included, flagged)
     yields every count; it is checkpointed so numbering and counting read it
-    once. Returns ``(rows, per_file_counts)``: rows are ``source_key,
+    once. It only keeps numbers beside its keys, so it runs as a hash
+    aggregation; the JSON of a kept row is made afterwards, from its values.
+    Returns ``(rows, per_file_counts)``: rows are ``source_key,
     source_etag, source_last_modified, row_number, row_json``; counts are per
     file ``raw_rows, dropped_rows, duplicate_rows, cleaned_rows,
     null_cells``.
@@ -441,7 +436,6 @@ def clean(typed: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFra
         typed = typed.withColumn("all_null", F.lit(False))
     groups = typed.groupBy("source_key", "etag", "values", "all_null").agg(
         F.min("record_number").alias("first_record"),
-        F.min_by("row_json", "record_number").alias("row_json"),
         F.count(F.lit(1)).alias("_copies"),
         F.first("null_cells").alias("null_cells"),
         F.first("source_last_modified").alias("source_last_modified"),
@@ -449,12 +443,12 @@ def clean(typed: DataFrame, drop_empty: bool = True) -> tuple[DataFrame, DataFra
     groups = materialize(groups)
     kept = groups.where(~F.col("all_null"))
     numbered = dense_number_within(kept, ["source_key", "etag"], "first_record", "row_number")
-    rows = numbered.select(
+    rows = numbered.join(broadcast_when(schemas, small), ["source_key", "etag"]).select(
         "source_key",
         F.col("etag").alias("source_etag"),
         "source_last_modified",
         "row_number",
-        "row_json",
+        row_json(F.col("values"), F.col("columns")).alias("row_json"),
     )
     empty, copies = F.col("all_null"), F.col("_copies")
     counts = groups.groupBy("source_key", "etag").agg(
@@ -503,7 +497,7 @@ def clean_parsed(parsed: ParsedUploads, drop_empty: bool = True) -> tuple[DataFr
     cell_rows = cells(recs)
     schemas = file_schemas(parsed.files, cell_rows, parsed.small)
     typed = typed_records(recs, schemas, parsed.small)
-    rows, counts = clean(typed, drop_empty)
+    rows, counts = clean(typed, schemas, parsed.small, drop_empty)
     return parsed.files, rows, quality_metrics(parsed.files, counts)
 
 

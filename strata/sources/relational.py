@@ -18,7 +18,7 @@ class RelationalSource(Protocol):
 
     def read_table(self, schema: str, table: str) -> DataFrame: ...
 
-    def read_query(self, sql: str) -> DataFrame: ...
+    def read_query(self, sql: str, schema: str | None = None) -> DataFrame: ...
 
 
 class JdbcSource:
@@ -61,7 +61,8 @@ class JdbcSource:
                 )
         return reader.load()
 
-    def read_query(self, sql: str) -> DataFrame:
+    def read_query(self, sql: str, schema: str | None = None) -> DataFrame:
+        """The database resolves names; a query names other schemas itself."""
         return self._reader().option("query", sql).load()
 
 
@@ -80,9 +81,15 @@ class CatalogSource:
     def read_table(self, schema: str, table: str) -> DataFrame:
         return self._tables[schema][table]
 
-    def read_query(self, sql: str) -> DataFrame:
-        for tables in self._tables.values():
-            for name, df in tables.items():
+    def read_query(self, sql: str, schema: str | None = None) -> DataFrame:
+        """Run a query over the tables of one schema, or of all if no two of
+        them share a name."""
+        chosen = [schema] if schema else list(self._tables)
+        names = [name for s in chosen for name in self._tables[s]]
+        if repeated := sorted({n for n in names if names.count(n) > 1}):
+            raise ValueError(f"name the schema of the query: {', '.join(repeated)} is in several")
+        for s in chosen:
+            for name, df in self._tables[s].items():
                 df.createOrReplaceTempView(name)
         return self.spark.sql(sql)
 
@@ -120,7 +127,7 @@ def extract_table(source: RelationalSource, candidates: list[str], schemas: list
     return stamp(source.read_table(schema, table), ctx, f"{schema}.{table}")
 
 
-def extract_query(source: RelationalSource, sql: str, ctx: RunContext) -> DataFrame:
+def extract_query(source: RelationalSource, sql: str, ctx: RunContext, schema: str | None = None) -> DataFrame:
     """Extract with a caller's query, so filters and joins run in the
     source; lineage names the source table 'query'."""
-    return stamp(source.read_query(sql), ctx, "query")
+    return stamp(source.read_query(sql, schema), ctx, "query")

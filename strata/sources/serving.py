@@ -201,8 +201,10 @@ class ServingStore:
             {PERIOD: period, EMPTIED: F.lit(None).cast("boolean")})
         if markers is not None:
             rows = rows.unionByName(markers, allowMissingColumns=True)
+        # Rows of a period and run meet in one task, or several of full size, so a
+        # load leaves few files in each folder.
         (
-            rows.sortWithinPartitions(PERIOD, spec.run_col, *spec.sort_cols)
+            rows.hint("rebalance", PERIOD, spec.run_col).sortWithinPartitions(PERIOD, spec.run_col, *spec.sort_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", mode)
             .partitionBy(PERIOD, spec.run_col)

@@ -193,3 +193,23 @@ def test_orphans(spark):
     listing = spark.createDataFrame(rows, "bucket_name string, object_key string, object_size_bytes bigint, last_modified timestamp")
     got = {(r.bucket_name, r.object_key): r.reason for r in orphan_objects(listing).collect()}
     assert got == {("b", k): reason for k, reason in keys.items() if reason} | {("c", "d/run_id=1/a"): "uncommitted"}
+
+
+def test_queries_keep_schemas_apart(spark):
+    from strata.sources.relational import CatalogSource, extract_query
+
+    source = CatalogSource(spark, {"a": {"orders": spark.range(1)}, "b": {"orders": spark.range(5)}})
+    ctx = RunContext.of("r", NOW)
+    assert [extract_query(source, "SELECT * FROM orders", ctx, s).count() for s in "ab"] == [1, 5]
+    with pytest.raises(ValueError):
+        extract_query(source, "SELECT * FROM orders", ctx)
+
+
+def test_a_load_leaves_one_file_per_period(spark, scratch):
+    from strata.sources.serving import ServingStore
+
+    serving = ServingStore(spark, scratch)
+    rows = spark.range(200, numPartitions=8).selectExpr("date_add(DATE'2024-01-01', CAST(id % 60 AS INT)) AS order_date", "id AS order_count",
+                                                        "'r' AS _pipeline_run_id")
+    serving.append("gold_demo_daily", rows, "r")
+    assert len(serving.read("gold_demo_daily").inputFiles()) <= 3 and serving.read("gold_demo_daily").count() == 200
