@@ -71,7 +71,7 @@ def token_count(ids: Column) -> Column:
 
 
 def tokenize_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """One row per document: doc_id, its packed token ids, and the bytes that
-    decoding them gives back."""
+    """One row per input row: doc_id, its packed token ids, and the bytes that
+    decoding them gives back. Ids may be null or repeat."""
     encoded = docs.select("doc_id", encode(F.col("text"), rank_file).alias("ids"))
     return encoded.select("doc_id", "ids", decode(F.col("ids"), rank_file).alias("decoded"))

@@ -127,7 +127,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
 
     ``labels`` has doc_id and quality (0 or 1) for some documents; those not
     held out train the model. Only the text decides a score, so empty and null
-    texts all get the same one. Rows with a null id or label never train.
+    texts all get the same one. Rows with a null id or label never train; a
+    document whose label is repeated trains as often.
     """
     measured = reliable_checkpoint(
         docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), statistics(F.col("text")).alias("stats")))

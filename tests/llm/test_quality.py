@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -114,7 +115,25 @@ def test_model_on_held_out_documents(spark, data_root):
     scored = quality_model.score_documents(docs, labels)
     assert scored.count() == docs.count()
     right = scored.where("held_out").join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
-    assert right.first()[0] > 0.9
+    assert right.first()[0] > 0.95  # always answering 1 gives 0.85
+
+
+def test_model_equals_a_direct_computation(spark):
+    draw, k = np.random.default_rng(1), len(quality_model.STATISTICS)
+    mixing = draw.normal(size=(2, k, k)) / 3
+    rows = [draw.normal(size=(n, k)) @ mixing[label] + label for label, n in enumerate((80, 120))]
+    frame = spark.createDataFrame([(r.tolist(), label) for label, own in enumerate(rows) for r in own] + [([9.0] * k, None)],
+                                  "stats array<double>, label int")
+    tested, logs = draw.normal(size=(30, k)), []
+    for own in rows:
+        covariance = np.cov(own.T, bias=True)
+        spread = np.diag(covariance.diagonal() + 1e-3)
+        shrunk = 0.9 * covariance + 0.1 * spread + 1e-3 * np.eye(k)
+        off = tested - own.mean(axis=0)
+        distance = np.einsum("ij,jk,ik->i", off, np.linalg.inv(shrunk), off)
+        logs.append(np.log((len(own) + 1) / 202) - 0.5 * np.linalg.slogdet(shrunk)[1] - 0.5 * distance)
+    want = 1 / (1 + np.exp(logs[0] - logs[1]))
+    assert quality_model.fit(frame).probabilities(tested) == pytest.approx(want, abs=1e-8)
 
 
 def test_scores_of_odd_documents(spark, documents, no_documents):

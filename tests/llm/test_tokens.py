@@ -18,7 +18,7 @@ def test_pieces_make_up_the_text(texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
-def test_round_trip(documents, texts, tokenizer_dir, name):
+def test_round_trip(documents, no_documents, texts, tokenizer_dir, name):
     path = os.path.join(tokenizer_dir, name)
     with open(path, "rb") as f:
         encoding = bpe._encoding(f.read(), bpe.SPLIT_PATTERN)
@@ -27,6 +27,9 @@ def test_round_trip(documents, texts, tokenizer_dir, name):
         assert cut == encoding.encode_ordinary(text)
     rows = bpe.tokenize_documents(documents, path).collect()
     assert sorted(bytes(r.decoded) for r in rows) == sorted((r.text or "").encode() for r in documents.collect())
+    want = sorted((str(r.doc_id), encoding.encode_ordinary(r.text or "")) for r in documents.collect())
+    assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in rows) == want
+    assert bpe.tokenize_documents(no_documents, path).collect() == []
 
 
 def test_token_files(spark, documents, no_documents, tokenizer_dir, scratch):
