@@ -10,6 +10,7 @@ come from :mod:`strata.plans.params`.
 from __future__ import annotations
 
 import datetime as dt
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from ..sources.tables import SALES_SOURCE_COLUMNS, read_table, table_path
 from . import monitoring, reports
 from .params import get_param
 
+if TYPE_CHECKING:
+    from ..sources.serving import ServingStore
+
 BRONZE_LAYER = "bronze"
 SALES_DATASET = "demo"
 
@@ -719,17 +723,32 @@ def rolling_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_customers.active_customers(lake.read_run("gold", "gold_daily_customers", ctx.run_id), ACTIVE_PERIODS)
 
 
-def serving_latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every committed run into the serving tables, then report the
-    headline KPIs of the latest run from them."""
+def _serve_history(spark: SparkSession, tables_dir: str, name: str) -> tuple[ServingStore, DataFrame]:
+    """Serving tables that hold every committed run, and the manifests."""
     from . import medallion
 
     ctx = current_context(spark)
     snaps, mans = sales_tables(spark, tables_dir)
     keep = ("run_id", "snapshot_dt")
-    _, serving = sales_lake(spark, tables_dir, "history")
+    _, serving = sales_lake(spark, tables_dir, name)
     committed = snapshots.committed_rows(snaps, mans, BRONZE_LAYER, SALES_DATASET)
     medallion.load_history(to_silver(as_bronze(committed, keep), ctx, keep=keep), serving, ctx)
+    return serving, mans
+
+
+def serving_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every committed run into the serving tables, then merge the small
+    files that these loads leave. One row per table with its rows and the files
+    that readers open before and after."""
+    from .medallion import compact_serving
+
+    return compact_serving(_serve_history(spark, tables_dir, "compaction")[0])
+
+
+def serving_latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every committed run into the serving tables, then report the
+    headline KPIs of the latest run from them."""
+    serving, mans = _serve_history(spark, tables_dir, "history")
     latest = snapshots.newest_runs(mans, BRONZE_LAYER, SALES_DATASET)
     if not latest:
         return spark.createDataFrame([], "run_id string, total_revenue double, total_orders bigint, avg_order_value double")

@@ -204,6 +204,18 @@ def load_history(silver: DataFrame, serving: ServingStore, ctx: RunContext) -> N
     run_all([partial(load, table, frames[ds]) for table, (_, ds) in SALES_SERVING.items()])
 
 
+def compact_serving(serving: ServingStore) -> DataFrame:
+    """Merge the small files of the sales tables. Returns ``(table_name,
+    row_count, files_before, files_after)``."""
+
+    def compact(table: str) -> tuple[str, int, int, int]:
+        before, after = serving.compact(table)
+        return table, serving.read(table).count(), before, after
+
+    found = run_all([partial(compact, table) for table in SALES_SERVING])
+    return serving.spark.createDataFrame(found, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def missing_datasets(manifests: DataFrame, dataset: str = "demo") -> DataFrame:
     """Silver and gold datasets (layer, dataset, dt, run_id) that committed
     bronze runs lack."""

@@ -9,6 +9,9 @@ instead of duplicating them, and other runs' rows are never rewritten. Where a
 run had rows in a period before and has none now, an empty marker row takes
 their place, which readers skip. Rows are sorted by the table's key within each
 file so Parquet min/max statistics skip row groups.
+
+Every run leaves a file in every period it has rows of. ``compact`` merges them
+into a copy with few files, which readers then use; see ``merged_files``.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from .merged_files import Merge, MergedFiles, file_sizes, folder_values, is_one_of
+
 _BASE = "order_count bigint, total_revenue double, avg_order_value double, total_quantity bigint"
 _DISTINCT = "unique_customers bigint, unique_regions bigint, unique_categories bigint"
 _STAMP = "_pipeline_run_id string, _gold_processed_at timestamp"
@@ -226,6 +231,9 @@ class ServingStore:
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Empty the table and load ``df`` (used by a rebuild)."""
+        merged = self._merged(table)
+        if (last := merged.newest()).number:
+            merged.record(Merge(last.number + 1))  # the loaded files hold all rows too
         self._write(table, df, "static")
 
     def _stored(self, table: str) -> DataFrame:
@@ -233,13 +241,59 @@ class ServingStore:
                                T.StructField(EMPTIED, T.BooleanType())])
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _merged(self, table: str) -> MergedFiles:
+        spec = self.specs[table]
+        return MergedFiles(self.spark, f"{self.root}/_merged/{table}", spec.schema, PERIOD, spec.run_col)
+
+    def _current(self, table: str) -> DataFrame:
+        """All rows with their period: merged ones, and those of runs loaded
+        since the merge."""
+        columns = [*self.specs[table].schema.names, PERIOD]
+        stored, merged = self._stored(table), self._merged(table)
+        loaded = stored.where(F.col(EMPTIED).isNull()).select(*columns)
+        last = merged.newest()
+        if not last.merges:
+            return loaded
+        rows = merged.rows(last).select(*columns)
+        if runs := merged.runs_since(last, stored):
+            newer = is_one_of(self.specs[table].run_col, runs)
+            rows = rows.where(~newer).union(loaded.where(newer))
+        return rows
+
+    def compact(self, table: str) -> tuple[int, int]:
+        """Merge the files of every period that was loaded since the last time,
+        and return how many files readers open before and after. Afterwards a
+        period has one file, and one more for every full 64 MB. A run that is
+        loaded meanwhile counts as newer than the merge."""
+        if not self.exists(table):
+            return 0, 0
+        merged = self._merged(table)
+        last = merged.newest()
+        sizes = file_sizes(self.spark, self.path(table))
+        runs = {folder_values(f)[1] for f in sizes.keys() - last.files}
+        loaded = {f: size for f, size in sizes.items() if folder_values(f)[1] in runs}
+        kept = merged.sizes(last)
+        before = len(loaded) + len(kept)
+        if not loaded:
+            return before, before
+        files: dict[str, list[int]] = {folder_values(f)[0]: [] for f in loaded}
+        for period, size in [(folder_values(f)[0], size) for f, size in loaded.items()] + [
+                (folder_values(f)[1], size) for f, size in kept.items()]:
+            if period in files:
+                files[period].append(size)
+        rows = self._current(table).where(F.col(PERIOD).isin(list(files)))
+        name = merged.write(rows, files, list(self.specs[table].sort_cols))
+        now = Merge(last.number + 1, {**last.merges, **dict.fromkeys(files, name)}, frozenset(sizes))
+        merged.record(now)
+        return before, len(merged.sizes(now))
+
     def read(self, table: str, run_id: str | None = None, since: dt.date | None = None) -> DataFrame:
         """A table's rows, of one run if given, and only from the month (or
         year) that holds ``since`` on. Both prune partitions."""
         spec = self.specs[table]
         if not self.exists(table):
             return self.spark.createDataFrame([], spec.schema)
-        rows = self._stored(table).where(F.col(EMPTIED).isNull())
+        rows = self._current(table)
         if run_id is not None:
             rows = rows.where(F.col(spec.run_col) == run_id)
         if since is not None:
