@@ -7,9 +7,9 @@ files, so the files in order hold the documents in order:
   the vocabulary (16 or 32 bits);
 * ``NAME.offsets``: 64-bit numbers, the token at which each document starts,
   and at the end the number of tokens;
-* ``NAME.docs``: the 64-bit document ids.
+* ``NAME.docs``: the 64-bit document ids, 0 for null ones, which come first.
 
-``index.parquet`` lists the files with the number of tokens before each. It is
+``index.parquet`` lists the files with their numbers of tokens and null ids. It is
 written last and names only files of tasks that succeeded, so a lost executor
 leaves at worst some files that nobody reads.
 """
@@ -53,9 +53,7 @@ REMEMBERED_CHARS = 32
 # Bytes of tokens read back and handed to Spark at once.
 READ_BYTES = 8 << 20
 
-NULL_ID = -(1 << 63)
-
-_INDEX = "part int, name string, documents bigint, tokens bigint"
+_INDEX = "part int, name string, documents bigint, null_ids bigint, tokens bigint"
 
 
 class PieceIds(dict):
@@ -100,7 +98,7 @@ def _write_partition(batches: Iterator[pa.RecordBatch], definition: str, folder:
     encoder = _encoder(definition)
     end = np.array([end_id], encoder.dtype).tobytes()
     store, path = pafs.FileSystem.from_uri(folder)
-    at, documents = 0, 0
+    at, documents, null_ids = 0, 0, 0
     with ExitStack() as files:
         tokens, offsets, ids = (files.enter_context(store.open_output_stream(f"{path}/{name}.{kind}"))
                                 for kind in ("tokens", "offsets", "docs"))
@@ -112,14 +110,15 @@ def _write_partition(batches: Iterator[pa.RecordBatch], definition: str, folder:
                 starts.append(at)
                 at += len(packed) // len(end)
             offsets.write(np.array(starts, "<i8").tobytes())
-            ids.write(batch.column(0).fill_null(NULL_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
+            ids.write(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             documents += len(starts)
+            null_ids += batch.column(0).null_count
         offsets.write(np.array([at], "<i8").tobytes())
     if documents:
         yield pa.RecordBatch.from_pylist([{"part": task.partitionId(), "name": name, "documents": documents,
-                                           "tokens": at}],
-                                         pa.schema([("part", pa.int32()), ("name", pa.string()),
-                                                    ("documents", pa.int64()), ("tokens", pa.int64())]))
+                                           "null_ids": null_ids, "tokens": at}],
+                                         pa.schema([("part", pa.int32()), ("name", pa.string()), ("documents", pa.int64()),
+                                                    ("null_ids", pa.int64()), ("tokens", pa.int64())]))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -145,12 +144,12 @@ def read_token_files(spark: SparkSession, folder: str, tokenizer_file: str) -> D
     dtype = id_type(Tokenizer.from_file(tokenizer_file))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     index = spark.read.parquet(f"{folder}/index.parquet")
-    based = index.select("name", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
+    based = index.select("name", "null_ids", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from _read_documents(folder, row["name"], row["base"], dtype)
+                yield from _read_documents(folder, row["name"], row["base"], row["null_ids"], dtype)
 
     return based.repartitionByRange(max(index.count(), 1), "base").mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
@@ -164,7 +163,7 @@ def _mapped(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.frombuffer(f.read_buffer(), dtype)
 
 
-def _read_documents(folder: str, name: str, base: int, dtype: str) -> Iterator[pa.RecordBatch]:
+def _read_documents(folder: str, name: str, base: int, null_ids: int, dtype: str) -> Iterator[pa.RecordBatch]:
     tokens, offsets, docs = (_mapped(folder, f"{name}.{kind}", t)
                              for kind, t in (("tokens", dtype), ("offsets", "<i8"), ("docs", "<i8")))
     first = 0
@@ -172,9 +171,8 @@ def _read_documents(folder: str, name: str, base: int, dtype: str) -> Iterator[p
         # As many documents as fit, one at least.
         last = int(np.searchsorted(offsets, offsets[first] + READ_BYTES // 4, "right")) - 1
         last = min(max(last, first + 1), len(docs))
-        ids = docs[first:last]
         packed = [tokens[offsets[i]:offsets[i + 1]].astype("<u4").tobytes() for i in range(first, last)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(ids), mask=np.array(ids == NULL_ID)), pa.array(base + np.array(offsets[first:last])),
+            [pa.array(np.array(docs[first:last]), mask=np.arange(first, last) < null_ids), pa.array(base + np.array(offsets[first:last])),
              pa.array(packed, pa.binary())], ["doc_id", "start", "ids"])
         first = last

@@ -51,6 +51,14 @@ def test_token_files(spark, documents, no_documents, tokenizer_dir, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none", path).count() == 0
 
 
+def test_token_files_keep_every_id(spark, tokenizer_dir, scratch):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    ids = [None, None, -(1 << 63), -1, 0, 0, (1 << 63) - 1]
+    docs = spark.createDataFrame([(i, "text") for i in reversed(ids)], "doc_id bigint, text string")
+    token_files.write_token_files(docs, scratch, path)
+    assert [r.doc_id for r in token_files.read_token_files(spark, scratch, path).orderBy("start").collect()] == ids
+
+
 def test_remembered_pieces_match_the_library(tokenizer_dir):
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
