@@ -7,7 +7,7 @@ so an interrupted run is simply repeated.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from ..operators import gold
 from ..operators.silver import to_silver
 from ..sources.lake import Lake
 from .medallion import commit_silver, stamp_extract, write_rollups
+from .parallel import run_all
 
 # Lake dataset with the keys that a refresh changed, and their new values.
 CHANGES = "gold_changes"
@@ -46,27 +47,31 @@ def refresh_gold(bronze: DataFrame, previous_run: str | None, lake: Lake, ctx: R
     before = lake.read_run("silver", dataset, previous_run) if previous_run else silver.where("false")
     groups = reliable_checkpoint(changed_groups(before, silver, columns))
 
-    frames, touched = {}, {}
-    for name, rollup in gold.ROLLUPS.items():
+    def refreshed(name: str) -> tuple[DataFrame, DataFrame]:
+        """The keys of a rollup that changed, and its new rows."""
         keys = gold.row_keys(name)
         first = next(iter(keys))  # names the group; a week's Monday only repeats it
-        touched[name] = groups.select(*(e.alias(k) for k, e in keys.items())).where(F.col(first).isNotNull()).distinct()
-        rows = silver.withColumn("_key", keys[first]).join(touched[name].select(F.col(first).alias("_key")), "_key", "left_semi")
-        frames[name] = rollup(rows, ctx)
+        touched = groups.select(*(e.alias(k) for k, e in keys.items())).where(F.col(first).isNotNull()).distinct()
+        rows = silver.withColumn("_key", keys[first]).join(touched.select(F.col(first).alias("_key")), "_key", "left_semi")
+        frame = gold.ROLLUPS[name](rows, ctx)
         if previous_run:
-            stored = lake.read_run("gold", name, previous_run).join(touched[name], list(keys), "left_anti")
-            frames[name] = stored.select(*frames[name].columns).union(frames[name])
-    counts = write_rollups(frames, lake, ctx)
+            stored = lake.read_run("gold", name, previous_run).join(touched, list(keys), "left_anti")
+            frame = stored.select(*frame.columns).union(frame)
+        return touched, frame
 
-    changes = []
-    for name, keys in touched.items():
+    def changes(name: str, keys: DataFrame) -> DataFrame:
         stored = lake.read_uncommitted_run("gold", name, ctx)
         unique = "unique_customers" if "unique_customers" in stored.columns else "CAST(NULL AS BIGINT)"
         lost = "0" if "unique_customers" in stored.columns else "NULL"
-        changes.append(keys.join(stored, keys.columns, "left").selectExpr(
+        return keys.join(stored, keys.columns, "left").selectExpr(
             f"'{name}' AS rollup", f"CAST({keys.columns[0]} AS STRING) AS rollup_key", "COALESCE(order_count, 0L) AS order_count",
-            "COALESCE(total_revenue, 0D) AS total_revenue", f"CAST(COALESCE({unique}, {lost}) AS BIGINT) AS unique_customers"))
-    counts[CHANGES] = lake.write_snapshot(reduce(DataFrame.union, changes), "gold", CHANGES, ctx)
+            "COALESCE(total_revenue, 0D) AS total_revenue", f"CAST(COALESCE({unique}, {lost}) AS BIGINT) AS unique_customers")
+
+    # Planning takes longer than the work where little changed, so rollups are planned side by side.
+    plans = dict(zip(gold.ROLLUPS, run_all([partial(refreshed, name) for name in gold.ROLLUPS])))
+    counts = write_rollups({name: frame for name, (_, frame) in plans.items()}, lake, ctx)
+    changed = run_all([partial(changes, name, touched) for name, (touched, _) in plans.items()])
+    counts[CHANGES] = lake.write_snapshot(reduce(DataFrame.union, changed), "gold", CHANGES, ctx)
     lake.commit_many("gold", {name: (None, n) for name, n in counts.items()}, ctx, source)
 
 
