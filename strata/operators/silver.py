@@ -31,6 +31,9 @@ EXTRACTED_AT = "_extracted_at"
 SILVER_PROCESSED_AT = "_silver_processed_at"
 LINEAGE = (RUN_ID, SOURCE_TABLE, EXTRACTED_AT)
 
+# Rows whose copies one task looks for.
+ROWS_PER_TASK = 200_000
+
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -68,7 +71,20 @@ def _rule(name: str, dtype: str) -> Column:
     return c
 
 
-def to_silver(bronze: DataFrame, ctx: RunContext, keep: tuple[str, ...] = (), rename: dict[str, str] | None = None) -> DataFrame:
+def distinct_rows(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Each row once, nulls being equal.
+
+    Rows are dealt out by their values before they are compared. Few rows have
+    copies, so the task that reads a file split would otherwise hold nearly all
+    of it, which grows with the files. Given the ``count`` of rows (an upper bound
+    will do), there are enough tasks to keep each at ``ROWS_PER_TASK``; without it,
+    the session's usual number."""
+    tasks = [] if count is None else [max(rows.sparkSession.sparkContext.defaultParallelism, count // ROWS_PER_TASK + 1)]
+    return rows.repartition(*tasks, *rows.columns).dropDuplicates()
+
+
+def to_silver(bronze: DataFrame, ctx: RunContext, keep: tuple[str, ...] = (), rename: dict[str, str] | None = None,
+              count: int | None = None) -> DataFrame:
     """Clean a bronze extract into typed silver rows.
 
     Exact duplicate rows (nulls equal) are kept once, before any cleaning, so
@@ -79,9 +95,9 @@ def to_silver(bronze: DataFrame, ctx: RunContext, keep: tuple[str, ...] = (), re
     in deduplication, which then happens within each of their groups.
     ``rename`` maps source column names onto the names the rules know (for
     example ``customer`` to ``customer_email``), so a differently named
-    source gets the same cleaning.
+    source gets the same cleaning. ``count`` is for :func:`distinct_rows`.
     """
-    deduped = bronze.dropDuplicates()
+    deduped = distinct_rows(bronze, count)
     if rename:
         deduped = deduped.withColumnsRenamed(rename)
     types = dict(deduped.dtypes)

@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from strata.operators import silver
 from strata.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -76,3 +77,17 @@ def test_reliable_checkpoint_keeps_rows_and_cuts_lineage(spark):
     text = plan_text(done)
     assert "Range" not in text and "HashAggregate" not in text
     assert not done.is_cached
+
+
+@pytest.mark.parametrize("name", ["snapshot_history_daily_revenue"])
+def test_copies_are_sought_in_tasks_of_bounded_size(spark, sf001, name):
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
+
+
+def test_rows_are_dealt_out_before_copies_are_sought(spark, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([(n or None, "x") for n in range(100)] * 2, "id int, name string")
+    found = silver.distinct_rows(rows, 200)
+    tree = plan_text(found).split("\n\n")[0]  # from the result down to the scan
+    assert 0 < tree.rindex("HashAggregate") < tree.index("Exchange")
+    assert found.rdd.getNumPartitions() == 21 and found.count() == 100
