@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from strata.plans.jobs import serving_compaction
 from strata.sources import merged_files
@@ -94,6 +95,14 @@ def test_large_periods_get_several_files(spark, serving, monkeypatch):
     assert held(serving) == before
 
 
+def test_rows_of_large_periods_are_not_shuffled(serving, monkeypatch):
+    monkeypatch.setattr(merged_files, "FILE_BYTES", 8000)
+    monkeypatch.setattr(DataFrame, "repartition", None)  # any use fails
+    before = held(serving)
+    serving.compact(TABLE)
+    assert held(serving) == before
+
+
 def test_missing_and_empty_tables(spark, scratch):
     store = ServingStore(spark, f"{scratch}/serving")
     assert store.compact(TABLE) == (0, 0)
