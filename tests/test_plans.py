@@ -79,7 +79,7 @@ def test_reliable_checkpoint_keeps_rows_and_cuts_lineage(spark):
     assert not done.is_cached
 
 
-@pytest.mark.parametrize("name", ["snapshot_history_daily_revenue", "kpis_all_runs", "snapshot_late_rows"])
+@pytest.mark.parametrize("name", ["snapshot_history_daily_revenue", "kpis_all_runs", "snapshot_late_rows", "snapshot_value_drift"])
 def test_copies_are_sought_in_tasks_of_bounded_size(spark, sf001, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
 
