@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from .text import strip
 
-# An ISO date, optionally followed by a time of day and a zone.
-_ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+# An ISO date from year 1 on, optionally followed by a time of day and a zone.
+_ISO_DATE_PREFIX = r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 # An ISO timestamp: date, optional time, optional zone.
 _ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 # A zone suffix counts only after a time of day ('2024-01-05' has none).
@@ -24,8 +24,7 @@ def iso_date(c: Column | str) -> Column:
     """Text that starts with a valid ``yyyy-MM-dd`` date, optionally followed
     by a time, as that date; anything else (including 2024-02-30) is null."""
     s = strip(c)
-    day = F.regexp_extract(s, _ISO_DATE_PREFIX, 1)
-    return F.when(s.rlike(_ISO_DATE_PREFIX), F.try_to_date(day, "yyyy-MM-dd"))
+    return F.when(s.rlike(_ISO_DATE_PREFIX), F.substring(s, 1, 10).try_cast("date"))
 
 
 def iso_timestamp_utc(c: Column | str) -> Column:

@@ -26,10 +26,18 @@ CHANGES = "gold_changes"
 
 def changed_groups(before: DataFrame, after: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """(order_date, region, category) of all rows that only one side has, or
-    has more often. Nulls are equal."""
-    sides = before.select(*columns, F.lit(-1).alias("side")).union(after.select(*columns, F.lit(1)))
-    differing = sides.groupBy(*columns).agg(F.sum("side").alias("more")).where("more != 0")
-    return differing.select("order_date", "region", "category").distinct()
+    has more often. Nulls are equal.
+
+    Each group's rows are added up as two 64-bit hashes per row, in halves so that
+    no sum overflows. So whole rows are never shuffled, and unequal groups only look
+    equal if all four sums agree by chance."""
+    nulls = [F.col(c).isNull() for c in columns]  # a hash passes over nulls, wherever they stand
+    hashes = [F.xxhash64(F.lit(salt), *nulls, *columns).alias(f"h{salt}") for salt in (1, 2)]
+    keys = ("order_date", "region", "category")
+    sides = before.select(*keys, F.lit(-1).alias("side"), *hashes).union(after.select(*keys, F.lit(1), *hashes))
+    halves = [half for h in ("h1", "h2") for half in (F.col(h).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    sums = [F.sum(F.col("side") * half) for half in (F.lit(1), *halves)]
+    return sides.groupBy(*keys).agg(F.greatest(*(F.abs(s) for s in sums)).alias("differs")).where("differs != 0").drop("differs")
 
 
 def refresh_gold(bronze: DataFrame, previous_run: str | None, lake: Lake, ctx: RunContext, columns: tuple[str, ...],

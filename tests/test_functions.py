@@ -124,3 +124,21 @@ def test_whole_numbers_with_exponents(spark):
 
     rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", whole_number("t").alias("n")).collect()
     assert {r.t: r.n for r in rows} == cases
+
+
+def test_strip_removes_what_python_strips(spark):
+    from strata.functions.text import strip
+
+    # Every character of the basic plane but the surrogates, around made-up text.
+    found = spark.range(1, 0x10000).where("id NOT BETWEEN 55296 AND 57343").select(
+        F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE").alias("c")).select(
+        "c", strip(F.concat("c", F.lit("a "), "c", F.lit("b "), "c")).alias("s"), strip(F.concat("c", "c")).alias("alone"))
+    for c, s, alone in found.collect():
+        assert (s, alone) == (f"{c}a {c}b {c}".strip(), (c + c).strip()), hex(ord(c))
+
+
+def test_dates_before_year_one_are_null(spark):
+    from strata.functions import as_date
+
+    rows = spark.createDataFrame([("0000-01-01",), ("0001-01-01",), ("2024-02-30",), ("2024-02-29T10:00",)], "d string")
+    assert [str(r[0]) for r in rows.select(as_date("d", "string").cast("string")).collect()] == ["None", "0001-01-01", "None", "2024-02-29"]

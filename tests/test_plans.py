@@ -84,6 +84,26 @@ def test_copies_are_sought_in_tasks_of_bounded_size(spark, sf001, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
 
 
+def test_stripping_is_no_regular_expression(spark):
+    from strata.functions.text import strip
+
+    assert "regexp" not in plan_text(spark.createDataFrame([("x ",)], "s string").select(strip("s")))
+
+
+def test_changed_groups_are_found_without_shuffling_whole_rows(spark):
+    from strata.plans.refresh import changed_groups
+
+    columns = ("order_date", "region", "category", "name", "notes")
+    frame = lambda rows: spark.createDataFrame(rows, "order_date string, region string, category string, name string, notes string")
+    same = [("d", "r", None, "a", None), ("d", "r", None, None, "a")]
+    before = frame([*same, ("d", "moved", "c", "x", None), ("d", "fewer", "c", "x", "y"), ("d", "fewer", "c", "x", "y"), ("gone", "r", "c", "x", "y")])
+    after = frame([*same[::-1], ("d", "moved", "c", None, "x"), ("d", "fewer", "c", "x", "y"), ("new", "r", "c", "x", "y")])
+    found = changed_groups(before, after, columns)
+    assert sorted(map(tuple, found.collect())) == [("d", "fewer", "c"), ("d", "moved", "c"), ("gone", "r", "c"), ("new", "r", "c")]
+    exchanges = [part for part in plan_text(found).split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert exchanges and not any("notes" in part for part in exchanges)
+
+
 def test_rows_are_dealt_out_before_copies_are_sought(spark, monkeypatch):
     monkeypatch.setattr(silver, "ROWS_PER_TASK", 10)
     rows = spark.createDataFrame([(n or None, "x") for n in range(100)] * 2, "id int, name string")
