@@ -8,7 +8,7 @@ pass through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import RunContext
@@ -34,6 +34,10 @@ LINEAGE = (RUN_ID, SOURCE_TABLE, EXTRACTED_AT)
 # Rows whose copies one task looks for.
 ROWS_PER_TASK = 200_000
 
+# How many times as many rows one task may take where more tasks would make
+# those that deal out the rows sort them first.
+MOST_SHARES = 5
+
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -71,15 +75,29 @@ def _rule(name: str, dtype: str) -> Column:
     return c
 
 
+def _tasks(spark: SparkSession, count: int) -> int:
+    """Tasks that look for copies among ``count`` rows.
+
+    Up to a number that Spark's configuration sets, rows are written straight to
+    the files of their tasks. Beyond it, the task that reads a file split holds
+    and sorts all its rows, which takes more memory than somewhat larger shares do."""
+    tasks = count // ROWS_PER_TASK + 1
+    unsorted = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if unsorted < tasks <= MOST_SHARES * unsorted:
+        tasks = unsorted
+    return max(spark.sparkContext.defaultParallelism, tasks)
+
+
 def distinct_rows(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Each row once, nulls being equal.
 
     Rows are dealt out by their values before they are compared. Few rows have
     copies, so the task that reads a file split would otherwise hold nearly all
     of it, which grows with the files. Given the ``count`` of rows (an upper bound
-    will do), there are enough tasks to keep each at ``ROWS_PER_TASK``; without it,
-    the session's usual number."""
-    tasks = [] if count is None else [max(rows.sparkSession.sparkContext.defaultParallelism, count // ROWS_PER_TASK + 1)]
+    will do), there are enough tasks to keep each at ``ROWS_PER_TASK``, or at
+    ``MOST_SHARES`` times that in large tables; without it, the session's usual
+    number."""
+    tasks = [] if count is None else [_tasks(rows.sparkSession, count)]
     return rows.repartition(*tasks, *rows.columns).dropDuplicates()
 
 

@@ -111,3 +111,12 @@ def test_rows_are_dealt_out_before_copies_are_sought(spark, monkeypatch):
     tree = plan_text(found).split("\n\n")[0]  # from the result down to the scan
     assert 0 < tree.rindex("HashAggregate") < tree.index("Exchange")
     assert found.rdd.getNumPartitions() == 21 and found.count() == 100
+
+
+def test_large_tables_are_dealt_out_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([(n or None, "x") for n in range(100)] * 2, "id int, name string")
+    unsorted = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    found = silver.distinct_rows(rows, 20 * unsorted)
+    assert found.rdd.getNumPartitions() == unsorted and found.count() == 100
+    assert silver.distinct_rows(rows, 60 * unsorted).rdd.getNumPartitions() == 6 * unsorted + 1
