@@ -120,3 +120,10 @@ def test_large_tables_are_dealt_out_without_sorting(spark, monkeypatch):
     found = silver.distinct_rows(rows, 20 * unsorted)
     assert found.rdd.getNumPartitions() == unsorted and found.count() == 100
     assert silver.distinct_rows(rows, 60 * unsorted).rdd.getNumPartitions() == 6 * unsorted + 1
+
+
+@pytest.mark.parametrize("name", ["kpis_all_runs", "snapshot_value_drift"])
+def test_many_runs_are_dealt_out_without_sorting(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(silver, "ROWS_PER_TASK", 50)
+    unsorted = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    assert f", {unsorted}), REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
